@@ -57,8 +57,13 @@ def parse_date(c, *formats: str) -> Column:
 
 
 def parse_local_time(c, fmt: str) -> Column:
-    """Parse text to a local time without zone (NULL when it does not parse)."""
-    return F.try_to_timestamp(col(c), F.lit(fmt)).cast("timestamp_ntz")
+    """Parse text to a local time without zone (NULL when it does not parse).
+
+    The tolerant parse decides validity; the exact parse to a zone-less time
+    only runs on text known to parse, so wall-clock times are kept as written.
+    """
+    ok = F.try_to_timestamp(col(c), F.lit(fmt)).isNotNull()
+    return F.when(ok, F.to_timestamp_ntz(col(c), F.lit(fmt)))
 
 
 def calendar_parts(datetime_text) -> dict[str, Column]:
