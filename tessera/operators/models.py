@@ -23,9 +23,10 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
 
 
 def forest_classifier(trees: int = 100, seed: int = 1, depth: int = 10, label: str = "label",
-                      subset: str = "sqrt") -> RandomForestClassifier:
+                      subset: str = "sqrt", min_leaf: int = 1) -> RandomForestClassifier:
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, impurity="gini", seed=seed, labelCol=label,
-                                  featureSubsetStrategy=subset, maxBins=64)
+                                  featureSubsetStrategy=subset, maxBins=32, minInstancesPerNode=min_leaf,
+                                  maxMemoryInMB=1024)
 
 
 def tree_classifier(depth: int = 20, label: str = "label") -> DecisionTreeClassifier:
@@ -34,7 +35,7 @@ def tree_classifier(depth: int = 20, label: str = "label") -> DecisionTreeClassi
 
 def linear_svm(C: float, n: int, label: str = "label") -> LinearSVC:
     """Hinge loss with weight C on the summed errors and 0.5*|w|^2, as MLlib's averaged objective."""
-    return LinearSVC(regParam=1.0 / (C * n), standardization=False, maxIter=500, tol=1e-8, labelCol=label)
+    return LinearSVC(regParam=1.0 / (C * n), standardization=False, maxIter=100, tol=1e-6, labelCol=label)
 
 
 def logistic_l2(C: float, n: int, label: str = "label") -> LogisticRegression:

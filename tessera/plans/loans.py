@@ -34,6 +34,10 @@ SVM_PENALTIES = [0.1, 0.5, 1.0, 5.0, 10.0]
 RBF_WIDTHS = [0.001, 0.01, 0.1, 1.0, 10.0]
 SPLIT_SEED = 0
 TRAIN_SHARE = 0.8
+# Shallow trees with a minimum leaf size: the loan features carry little signal, so deep trees fit noise.
+FOREST_DEPTH = 4
+FOREST_MIN_LEAF = 10
+THREADS = 8
 
 
 def validate_loans(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -242,13 +246,14 @@ def _holdout_accuracy(model, holdout: DataFrame) -> float:
     return float(row[0]) if row and row[0] is not None else float("nan")
 
 
-def _forest_sweep(data: DataFrame, threads: int = 4) -> list[tuple[int, float, float]]:
+def _forest_sweep(data: DataFrame, threads: int = THREADS) -> list[tuple[int, float, float]]:
     train, hold = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "holdout")
     jobs = [(t, s) for t in FOREST_SIZES for s in range(5)]
 
     def run(job):
         t, s = job
-        return t, _holdout_accuracy(forest_classifier(trees=t, seed=s, depth=8).fit(train), hold)
+        est = forest_classifier(trees=t, seed=s, depth=FOREST_DEPTH, min_leaf=FOREST_MIN_LEAF)
+        return t, _holdout_accuracy(est.fit(train), hold)
 
     with ThreadPoolExecutor(threads) as pool:
         scores = list(pool.map(run, jobs))
@@ -268,7 +273,8 @@ def loan_forest_size_sweep(spark: SparkSession, root: str) -> DataFrame:
 def _svm_sweep(data: DataFrame) -> list[tuple[float, float]]:
     train, hold = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "holdout")
     n = train.count()
-    return [(c, _holdout_accuracy(linear_svm(c, n).fit(train), hold)) for c in SVM_PENALTIES]
+    with ThreadPoolExecutor(THREADS) as pool:
+        return list(pool.map(lambda c: (c, _holdout_accuracy(linear_svm(c, n).fit(train), hold)), SVM_PENALTIES))
 
 
 def _with_summary(rows: list[tuple[float, float]]) -> list[tuple]:
@@ -309,12 +315,16 @@ def random_fourier(df: DataFrame, features: list[str], gamma: float, dims: int =
 def loan_rbf_svm_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Holdout accuracy of an RBF-kernel SVM, approximated by random Fourier features and a linear SVM."""
     base = checkpoint(_split(loan_model_features(spark, root)).withColumn("label", F.col("target").cast("double")))
-    rows = []
-    for gamma in RBF_WIDTHS:
-        mapped, cols = random_fourier(base, FEATURES, gamma)
-        data = checkpoint(assemble(mapped, cols))
+    n = base.filter(F.col("split") == "train").count()
+
+    def run(gamma):
+        mapped, cols = random_fourier(base, FEATURES, gamma, dims=64)
+        data = checkpoint(assemble(mapped, cols).select("split", "label", "features"))
         train, hold = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "holdout")
-        rows.append((gamma, _holdout_accuracy(linear_svm(1.0, train.count()).fit(train), hold)))
+        return gamma, _holdout_accuracy(linear_svm(1.0, n).fit(train), hold)
+
+    with ThreadPoolExecutor(THREADS) as pool:
+        rows = list(pool.map(run, RBF_WIDTHS))
     return spark.createDataFrame(rows, "gamma double, accuracy double")
 
 
@@ -328,7 +338,9 @@ def loan_mlp_classifier(spark: SparkSession, root: str) -> DataFrame:
         data.filter(F.col("split") == "train"))
     scaled = scaler.transform(data).drop("features").withColumnRenamed("scaled", "features")
     model = mlp(len(FEATURES)).fit(scaled.filter(F.col("split") == "train"))
-    loss = model.summary.objectiveHistory[-1] if model.summary.objectiveHistory else None
+    summary = model.summary() if callable(model.summary) else model.summary
+    history = list(summary.objectiveHistory or [])
+    loss = history[-1] if history else None
     p1 = F.least(F.greatest(vector_to_array("probability")[1], F.lit(1e-7)), F.lit(1 - 1e-7))
     out = model.transform(scaled).groupBy("split").agg(
         F.count(F.lit(1)).alias("n"),
@@ -354,7 +366,7 @@ def loan_status_classifier_job(spark: SparkSession, root: str, out: str | None =
     best_forest = max(forest, key=lambda r: (r[1], -r[0]))
     best_svm = max(svm, key=lambda r: (r[1], -r[0]))
     if best_forest[1] >= best_svm[1]:
-        estimator = forest_classifier(trees=best_forest[0], seed=0, depth=8)
+        estimator = forest_classifier(trees=best_forest[0], seed=0, depth=FOREST_DEPTH, min_leaf=FOREST_MIN_LEAF)
     else:
         estimator = linear_svm(best_svm[0], data.count())
     model = estimator.fit(data)
