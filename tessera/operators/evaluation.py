@@ -27,7 +27,8 @@ def holdout_split(df: DataFrame, key: str, fraction: float = 0.7, seed: int = 42
     return df.withColumn("split", F.when(hash_unit(key, seed) < fraction, F.lit(train)).otherwise(F.lit(test)))
 
 
-def consecutive_folds(df: DataFrame, order: Sequence[str], k: int = 5, by: Sequence[str] = ()) -> DataFrame:
+def consecutive_folds(df: DataFrame, order: Sequence[str], k: int = 5, by: Sequence[str] = (),
+                      proxy=None) -> DataFrame:
     """Deal rows, in ``order`` within each ``by`` group, into k consecutive folds.
 
     A group of m rows puts floor(m/k)+1 rows in each of its first (m mod k)
@@ -35,7 +36,7 @@ def consecutive_folds(df: DataFrame, order: Sequence[str], k: int = 5, by: Seque
     ranking, so no task orders a whole group.  ``order`` must identify rows.
     """
     keyed = df.withColumn("_ord", F.struct(*[F.col(c) for c in order]))
-    r = rank_values(keyed, "_ord", by)
+    r = rank_values(keyed, "_ord", by, proxy=proxy)
     pos = r.values.select(*r.by, "_ord", F.col("start").alias("_pos"), F.col("n").alias("_m"))
     if not by:
         pos = pos.drop("_all")

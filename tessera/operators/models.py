@@ -69,6 +69,8 @@ def forest_regressor(trees: int, seed: int = 1, depth: int = 12, label: str = "l
                                  labelCol=label, maxBins=64)
 
 
-def boosted_regressor(depth: int, trees: int, label: str = "label", seed: int = 1) -> GBTRegressor:
+def boosted_regressor(depth: int, trees: int, label: str = "label", seed: int = 1,
+                      checkpoint_every: int = 10) -> GBTRegressor:
+    """Gradient-boosted trees; ``checkpoint_every`` = -1 skips the periodic lineage checkpoints (small data)."""
     return GBTRegressor(maxDepth=depth, maxIter=trees, stepSize=0.1, lossType="squared", labelCol=label, seed=seed,
-                        maxBins=64)
+                        maxBins=32, checkpointInterval=checkpoint_every)

@@ -19,11 +19,12 @@ decide how the work is split.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.session import checkpoint
 
@@ -47,17 +48,47 @@ def _keys(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     return df, by
 
 
-def rank_values(df: DataFrame, value: str, by: Sequence[str] = (), buckets: int = 64) -> Ranked:
-    """Position every distinct non-null value of ``value`` within its group."""
+def order_proxy(c: Column, dtype: T.DataType) -> Column:
+    """A double that never decreases along Spark's ordering of ``c``.
+
+    Numbers map to themselves, dates and times to their epoch value, strings
+    to their first six bytes read as a base-256 number (UTF-8 byte order is
+    Spark's string order), structs to the proxy of their first field.  Equal
+    proxies only mean the values share a bucket; the exact order inside a
+    bucket comes from the values themselves.
+    """
+    if isinstance(dtype, T.StructType):
+        first = dtype.fields[0]
+        return order_proxy(c[first.name], first.dataType)
+    if isinstance(dtype, T.StringType):
+        hex12 = F.substring(F.rpad(F.hex(F.encode(c, "UTF-8")), 12, "0"), 1, 12)
+        return F.conv(hex12, 16, 10).cast("double")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp")).cast("double")
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c).cast("double")
+    return c.cast("double")
+
+
+def rank_values(df: DataFrame, value: str, by: Sequence[str] = (), buckets: int = 64,
+                proxy: Callable[[Column], Column] | None = None) -> Ranked:
+    """Position every distinct non-null value of ``value`` within its group.
+
+    ``proxy`` maps the value to a double that never decreases along the
+    value's order; it only decides the buckets (see ``order_proxy``).
+    """
     df, keys = _keys(df, by)
     counts = (df.filter(F.col(value).isNotNull())
               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("ties")))
+    dtype = counts.schema[value].dataType
+    key_of = proxy or (lambda c: order_proxy(c, dtype))
+    counts = counts.withColumn("_px", F.coalesce(key_of(F.col(value)), F.lit(float("-inf"))))
     probs = [i / buckets for i in range(1, buckets)]
     edges = checkpoint(counts.groupBy(*keys).agg(
-        F.percentile_approx(F.col(value).cast("double"), probs, 10000).alias("_edges")))
+        F.percentile_approx(F.col("_px"), probs, 10000).alias("_edges")))
     bucketed = (counts.join(edges, keys)
-                .withColumn("_bucket", F.size(F.filter("_edges", lambda e: e < F.col(value).cast("double"))))
-                .drop("_edges"))
+                .withColumn("_bucket", F.size(F.filter("_edges", lambda e: e < F.col("_px"))))
+                .drop("_edges", "_px"))
     totals = bucketed.groupBy(*keys, "_bucket").agg(F.sum("ties").alias("_bt"))
     w_run = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (totals
