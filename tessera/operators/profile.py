@@ -89,10 +89,39 @@ def key_uniqueness(df: DataFrame, key: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pairwise-complete Pearson r for every ordered pair (x, y), NULL for zero variance or n < 2.
 
-    One aggregation computes, for each unordered pair, the co-moments over rows
-    where both values are present; ordered pairs and the diagonal follow.
+    When no value is missing (one counting pass checks), the matrix comes from
+    MLlib's distributed Pearson correlation over assembled vectors.  Otherwise
+    one aggregation computes, per unordered pair, the co-moments over rows
+    where both values are present.
     """
     cols = list(columns)
+    checks = df.agg(F.count(F.lit(1)).alias("_rows"),
+                    *[F.count(F.when(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")), 1)).alias(f"_ok{i}")
+                      for i, c in enumerate(cols)]).first()
+    complete = all(checks[f"_ok{i}"] == checks["_rows"] for i in range(len(cols)))
+    if complete and checks["_rows"] >= 2:
+        return _correlation_dense(df, cols)
+    return _correlation_pairwise(df, cols)
+
+
+def _correlation_dense(df: DataFrame, cols: list[str]) -> DataFrame:
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(
+        df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
+    var = df.agg(*[F.var_samp(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    m = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            r = float(m[i][j])
+            ok = (var[a] or 0) > 0 and (var[b] or 0) > 0 and not math.isnan(r)
+            rows.append((a, b, (1.0 if i == j else max(-1.0, min(1.0, r))) if ok else None))
+    return df.sparkSession.createDataFrame(rows, "x string, y string, r double")
+
+
+def _correlation_pairwise(df: DataFrame, cols: list[str]) -> DataFrame:
     aggs = []
     pairs = []
     for i, a in enumerate(cols):
