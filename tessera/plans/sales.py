@@ -72,6 +72,9 @@ def clean_sales(spark: SparkSession, root: str) -> DataFrame:
     return validate_daily_sales(read_table(spark, root, "daily_sales"))[0]
 
 
+INGEST_DAILY_SALES_SQL = CLEAN_SALES_SQL
+
+
 def ingest_daily_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate raw daily sales, write the quarantine and the clean table partitioned by month."""
     out = out or new_run_dir(spark, "daily_sales")
