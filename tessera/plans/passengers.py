@@ -31,7 +31,8 @@ PORT_CODES = {"S": 0, "C": 1, "Q": 2}
 AGE_EDGES = [16, 32, 48, 64]
 FARE_EDGES = [7.91, 14.454, 31]
 FEATURES = ["sex", "Pclass", "age_band", "fare_band", "port", "title", "is_alone", "age_class"]
-LABELLED = F.col("Survived").isNotNull()
+def is_labelled():
+    return F.col("Survived").isNotNull()
 
 
 def passengers(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +52,7 @@ def validate_passengers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         ("negative parents", F.col("Parch") >= 0),
     ]
     valid, quarantined = split_valid(raw, checks)
-    return valid.withColumn("split", F.when(LABELLED, "train").otherwise("score")), quarantined
+    return valid.withColumn("split", F.when(is_labelled(), "train").otherwise("score")), quarantined
 
 
 def ingest_passengers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -78,7 +79,7 @@ def title_code(name) -> F.Column:
 
 def build_features(df: DataFrame) -> DataFrame:
     """The eight model features; statistics from the labelled rows of ``df``."""
-    train = df.filter(LABELLED)
+    train = df.filter(is_labelled())
     age_fill = group_medians(train, "Age", ["Sex", "Pclass"], "_age_fill", step=0.5)
     out = fill_from_groups(df, age_fill, "Age", ["Sex", "Pclass"], "_age_fill")
     out = fill_scalar(out, scalar_median(train, "Fare", "_fare_fill"), "Fare", "_fare_fill")
@@ -137,7 +138,7 @@ FROM t WHERE title IS NOT NULL GROUP BY title
 
 
 def survival_rate_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    lab = passengers(spark, root).filter(LABELLED)
+    lab = passengers(spark, root).filter(is_labelled())
     return rates_by_feature(lab, ["Pclass", "Sex", "SibSp", "Parch", "Embarked"], "Survived")
 
 
@@ -160,7 +161,7 @@ DESCRIBE_PASSENGER_TEXT_SQL = " UNION ALL ".join(
 
 
 def passenger_age_histogram(spark: SparkSession, root: str) -> DataFrame:
-    lab = passengers(spark, root).filter(LABELLED & F.col("Age").isNotNull())
+    lab = passengers(spark, root).filter(is_labelled() & F.col("Age").isNotNull())
     return histogram(lab, "Age", 20, ["Survived"])
 
 
@@ -170,12 +171,12 @@ def _band_rates(banded: DataFrame) -> DataFrame:
 
 
 def age_equal_width_bands(spark: SparkSession, root: str) -> DataFrame:
-    lab = passengers(spark, root).filter(LABELLED & F.col("Age").isNotNull())
+    lab = passengers(spark, root).filter(is_labelled() & F.col("Age").isNotNull())
     return _band_rates(equal_width_bands(lab, "Age", 5))
 
 
 def fare_quartile_bands(spark: SparkSession, root: str) -> DataFrame:
-    lab = passengers(spark, root).filter(LABELLED & F.col("Fare").isNotNull())
+    lab = passengers(spark, root).filter(is_labelled() & F.col("Fare").isNotNull())
     return _band_rates(quantile_bands(lab, "Fare", 4))
 
 
@@ -192,12 +193,12 @@ FROM b GROUP BY band
 
 
 def survival_rate_ci(spark: SparkSession, root: str) -> DataFrame:
-    lab = passengers(spark, root).filter(LABELLED)
+    lab = passengers(spark, root).filter(is_labelled())
     return bootstrap_mean_ci(lab, "Survived", ["Pclass", "Sex"], "PassengerId", replicates=1000)
 
 
 def family_size_counts(spark: SparkSession, root: str) -> DataFrame:
-    lab = passengers(spark, root).filter(LABELLED)
+    lab = passengers(spark, root).filter(is_labelled())
     fs = (F.col("SibSp") + F.col("Parch") + 1).cast("int")
     return lab.groupBy(fs.alias("family_size")).agg(
         F.first((fs == 1).cast("int")).alias("is_alone"), F.count(F.lit(1)).alias("n"),
@@ -222,7 +223,7 @@ def _model_table(spark: SparkSession, root: str) -> DataFrame:
 
 def survival_logistic_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """L2 logistic regression with C = 1 on unscaled features; coefficients ranked."""
-    data = _model_table(spark, root).filter(LABELLED)
+    data = _model_table(spark, root).filter(is_labelled())
     model = logistic_l2(1.0, data.count()).fit(data)
     rows = [(f, float(c)) for f, c in zip(FEATURES, model.coefficients.toArray())]
     ranked = sorted(rows, key=lambda r: (-r[1], r[0]))
@@ -232,18 +233,18 @@ def survival_logistic_coefficients(spark: SparkSession, root: str) -> DataFrame:
 
 def survival_knn_vote(spark: SparkSession, root: str) -> DataFrame:
     f = survival_features(spark, root).fillna(0, subset=FEATURES)
-    return knn_vote(f.filter(LABELLED), f.filter(~LABELLED), FEATURES, "PassengerId", "Survived", k=3)
+    return knn_vote(f.filter(is_labelled()), f.filter(~is_labelled()), FEATURES, "PassengerId", "Survived", k=3)
 
 
 def survival_gaussian_nb(spark: SparkSession, root: str) -> DataFrame:
     f = survival_features(spark, root).fillna(0, subset=FEATURES)
-    return gaussian_nb(f.filter(LABELLED), f.filter(~LABELLED), FEATURES, "Survived", "PassengerId")
+    return gaussian_nb(f.filter(is_labelled()), f.filter(~is_labelled()), FEATURES, "Survived", "PassengerId")
 
 
 def survival_decision_tree(spark: SparkSession, root: str) -> DataFrame:
     data = _model_table(spark, root)
-    model = tree_classifier(depth=30).fit(data.filter(LABELLED))
-    return model.transform(data.filter(~LABELLED)).select("PassengerId", F.col("prediction").cast("int").alias("predicted"))
+    model = tree_classifier(depth=30).fit(data.filter(is_labelled()))
+    return model.transform(data.filter(~is_labelled())).select("PassengerId", F.col("prediction").cast("int").alias("predicted"))
 
 
 def _forest_scores(model, df: DataFrame) -> DataFrame:
@@ -255,12 +256,12 @@ def _forest_scores(model, df: DataFrame) -> DataFrame:
 
 def survival_forest_classifier(spark: SparkSession, root: str) -> DataFrame:
     data = _model_table(spark, root)
-    model = forest_classifier(trees=100, seed=1, depth=8).fit(data.filter(LABELLED))
-    return _forest_scores(model, data.filter(~LABELLED))
+    model = forest_classifier(trees=100, seed=1, depth=8).fit(data.filter(is_labelled()))
+    return _forest_scores(model, data.filter(~is_labelled()))
 
 
 def _holdout(data: DataFrame) -> tuple[DataFrame, DataFrame]:
-    lab = data.filter(LABELLED).withColumn("_u", hash_unit("PassengerId", 3))
+    lab = data.filter(is_labelled()).withColumn("_u", hash_unit("PassengerId", 3))
     return lab.filter(F.col("_u") < 0.7).drop("_u"), lab.filter(F.col("_u") >= 0.7).drop("_u")
 
 
@@ -323,6 +324,6 @@ def survival_submission_job(spark: SparkSession, root: str, out: str | None = No
     valid = write_table(valid, f"{out}/typed")
     feats = build_features(valid).fillna(0, subset=FEATURES)
     data = checkpoint(assemble(feats, FEATURES).withColumn("label", F.col("Survived").cast("double")))
-    model = forest_classifier(trees=100, seed=1, depth=8).fit(data.filter(LABELLED))
-    preds = _forest_scores(model, data.filter(~LABELLED)).select("PassengerId", F.col("predicted").alias("Survived"))
+    model = forest_classifier(trees=100, seed=1, depth=8).fit(data.filter(is_labelled()))
+    preds = _forest_scores(model, data.filter(~is_labelled())).select("PassengerId", F.col("predicted").alias("Survived"))
     return write_predictions(preds, ["PassengerId", "Survived"], f"{out}/submission")
