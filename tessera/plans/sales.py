@@ -80,7 +80,9 @@ def ingest_daily_sales(spark: SparkSession, root: str, out: str | None = None) -
     out = out or new_run_dir(spark, "daily_sales")
     clean, quarantined = validate_daily_sales(read_table(spark, root, "daily_sales"))
     quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return write_table(clean, f"{out}/clean", partition_by=["date_block_num"])
+    # A few files per month: rows are spread over tasks by a hash within each month.
+    spread = clean.repartition(F.col("date_block_num"), F.pmod(F.xxhash64(*CLEAN_COLUMNS), F.lit(4)))
+    return write_table(spread, f"{out}/clean", partition_by=["date_block_num"]).select(*CLEAN_COLUMNS)
 
 
 def shop_monthly_units_raw(spark: SparkSession, root: str) -> DataFrame:
@@ -190,7 +192,8 @@ def upsert_monthly_sales(spark: SparkSession, root: str, batches: int = 3, path:
     time, which must leave the table unchanged.
     """
     store = MonthlySalesStore(spark, path or new_run_dir(spark, "monthly_sales"))
-    clean = clean_sales(spark, root)
+    # Validate and deduplicate once; every load below reads the materialised records.
+    clean = checkpoint(clean_sales(spark, root))
     part = F.pmod(F.xxhash64(*CLEAN_COLUMNS), F.lit(batches))
     for b in reversed(range(batches)):
         store.merge(clean.filter(part == b))
