@@ -1,4 +1,4 @@
-"""Model fitting on MLlib with the settings that match the reference models' objectives.
+"""Model fitting on MLlib, with settings that reproduce the textbook objectives of each model.
 
 Penalties are rescaled where MLlib averages the loss over rows while the
 usual formulations sum it: an L2 weight C on summed errors becomes

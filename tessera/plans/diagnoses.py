@@ -3,7 +3,7 @@
 Per-feature work is done in long form (one row per record and feature) so a
 single aggregation covers all 30 features; model-based selection runs MLlib
 forests on one cached, assembled table.  Only bounded results (30 x 30
-correlations, importances, eigenvalues) reach the driver.
+correlations, importances, eigenvalues) reach the Spark driver.
 """
 
 from __future__ import annotations
