@@ -372,3 +372,27 @@ def loan_status_classifier_job(spark: SparkSession, root: str, out: str | None =
     model = estimator.fit(data)
     preds = model.transform(data).select("Loan_ID", "target", F.col("prediction").cast("int").alias("predicted"), "split")
     return write_table(preds, f"{out}/predictions")
+
+
+LOAN_PRINCIPAL_BOX_STATS_SQL = """
+WITH l AS (SELECT 'Principal' AS column_name, loan_status, Principal::DOUBLE AS v FROM loan_payments
+           UNION ALL SELECT 'age', loan_status, age::DOUBLE FROM loan_payments),
+z AS (SELECT * FROM l WHERE v IS NOT NULL),
+q AS (SELECT column_name, loan_status, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM z GROUP BY ALL)
+SELECT q.column_name, q.loan_status, q.n, q.q1, q.median, q.q3,
+       min(z.v) FILTER (WHERE z.v >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+       max(z.v) FILTER (WHERE z.v <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+       count(*) FILTER (WHERE z.v < q.q1 - 1.5 * (q.q3 - q.q1) OR z.v > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
+FROM q JOIN z ON q.column_name = z.column_name AND q.loan_status IS NOT DISTINCT FROM z.loan_status
+GROUP BY q.column_name, q.loan_status, q.n, q.q1, q.median, q.q3
+"""
+
+LOAN_MODEL_FEATURES_SQL = f"""
+WITH v AS ({VALID_LOANS_SQL})
+SELECT Loan_ID, CAST(loan_status = 'PAIDOFF' AND NOT coalesce(day_to_pay > 30, false) AS INTEGER) AS target,
+       Principal, terms, age, CAST(education = 'Bachelor' AS INTEGER) AS is_bachelor,
+       CAST(education = 'High School or Below' AS INTEGER) AS is_high_school_or_below,
+       CAST(education = 'college' AS INTEGER) AS is_college, CAST(Gender = 'male' AS INTEGER) AS is_male
+FROM v
+"""

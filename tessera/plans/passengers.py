@@ -327,3 +327,27 @@ def survival_submission_job(spark: SparkSession, root: str, out: str | None = No
     model = forest_classifier(trees=100, seed=1, depth=8).fit(data.filter(is_labelled()))
     preds = _forest_scores(model, data.filter(~is_labelled())).select("PassengerId", F.col("predicted").alias("Survived"))
     return write_predictions(preds, ["PassengerId", "Survived"], f"{out}/submission")
+
+
+AGE_EQUAL_WIDTH_BANDS_SQL = """
+WITH p AS (SELECT * FROM passengers WHERE Survived IS NOT NULL AND Age IS NOT NULL),
+r AS (SELECT min(Age) AS m, max(Age) AS mx, (max(Age) - min(Age)) / 5 AS w FROM p),
+b AS (SELECT p.Survived, CAST((p.Age > r.m + 1 * r.w)::INT + (p.Age > r.m + 2 * r.w)::INT + (p.Age > r.m + 3 * r.w)::INT
+                             + (p.Age > r.m + 4 * r.w)::INT AS INTEGER) AS band, r.* FROM p, r)
+SELECT band, CASE WHEN band = 0 THEN any_value(m) - (any_value(mx) - any_value(m)) / 1000 ELSE any_value(m) + band * any_value(w) END AS lo,
+       CASE WHEN band = 4 THEN any_value(mx) ELSE any_value(m) + (band + 1) * any_value(w) END AS hi,
+       count(*) AS n, avg(Survived) AS rate
+FROM b GROUP BY band
+"""
+
+PASSENGER_AGE_HISTOGRAM_SQL = """
+WITH p AS (SELECT * FROM passengers WHERE Survived IS NOT NULL AND Age IS NOT NULL),
+r AS (SELECT Survived, min(Age) AS lo, max(Age) AS hi FROM p GROUP BY Survived),
+b AS (SELECT p.Survived, CASE WHEN r.hi > r.lo THEN least(floor((p.Age - r.lo) * 20 / (r.hi - r.lo)), 19) ELSE 0 END AS bin
+      FROM p JOIN r USING (Survived)),
+c AS (SELECT Survived, bin, count(*) AS n FROM b GROUP BY ALL),
+g AS (SELECT Survived, lo, hi, unnest(range(0, 20)) AS bin FROM r)
+SELECT g.Survived, CAST(g.bin AS INTEGER) AS bin, g.lo + g.bin * (g.hi - g.lo) / 20 AS lo,
+       g.lo + (g.bin + 1) * (g.hi - g.lo) / 20 AS hi, coalesce(c.n, 0) AS n
+FROM g LEFT JOIN c ON g.Survived = c.Survived AND g.bin = c.bin
+"""

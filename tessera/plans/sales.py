@@ -473,3 +473,50 @@ __all__ = [
     "monthly_panel_completion", "price_carry_forward", "nearest_month_price", "sales_sequence_windows",
     "shop_item_label_encoding", "sales_sequence_vectors", "sequence_forecast_model", "monthly_sales_submission",
 ]
+
+
+_MONTHLY_SQL = f"""
+WITH clean AS ({CLEAN_SALES_SQL})
+SELECT shop_id, item_id, date_block_num, sum(item_cnt_day) AS item_cnt_month, avg(item_price) AS price_mean
+FROM clean GROUP BY ALL
+"""
+
+PRICE_CARRY_FORWARD_SQL = f"""
+WITH p AS ({MONTHLY_PANEL_COMPLETION_SQL})
+SELECT shop_id, item_id, date_block_num,
+       last_value(price_mean IGNORE NULLS) OVER (PARTITION BY shop_id, item_id ORDER BY date_block_num
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS price_filled
+FROM p
+"""
+
+MONTHLY_COUNT_STANDARDIZE_SQL = f"""
+WITH t AS ({_MONTHLY_SQL}),
+s AS (SELECT avg(price_mean) AS mu_p, stddev_pop(price_mean) AS sd_p, avg(item_cnt_month) AS mu_c,
+             stddev_pop(item_cnt_month) AS sd_c FROM t)
+SELECT shop_id, item_id, date_block_num, (price_mean - mu_p) / nullif(sd_p, 0) AS z_price,
+       (item_cnt_month - mu_c) / nullif(sd_c, 0) AS z_units,
+       (item_cnt_month - mu_c) / nullif(sd_c, 0) * sd_c + mu_c AS units_back
+FROM t, s
+"""
+
+SALES_SEQUENCE_WINDOWS_SQL = f"""
+WITH t AS ({_MONTHLY_SQL}),
+rt AS (SELECT t.* FROM t WHERE (shop_id, item_id) IN (SELECT (shop_id, item_id) FROM forecast_requests)),
+a AS (SELECT r.ID, r.shop_id, r.item_id, x.anchor, s.step, x.anchor + s.step AS date_block_num
+      FROM forecast_requests r, (SELECT unnest([6, 18, 30]) AS anchor) x, (SELECT unnest([0, 1, 2, 3]) AS step) s),
+near AS (SELECT r.ID, x.anchor, rt.price_mean AS seed,
+                row_number() OVER (PARTITION BY r.ID, x.anchor ORDER BY abs(rt.date_block_num - x.anchor), rt.date_block_num) AS rn
+         FROM forecast_requests r, (SELECT unnest([6, 18, 30]) AS anchor) x, rt
+         WHERE rt.shop_id = r.shop_id AND rt.item_id = r.item_id),
+j AS (SELECT a.*, rt.item_cnt_month, rt.price_mean, n.seed, tg.item_cnt_month AS tgt
+      FROM a LEFT JOIN rt ON rt.shop_id = a.shop_id AND rt.item_id = a.item_id AND rt.date_block_num = a.date_block_num
+             LEFT JOIN near n ON n.ID = a.ID AND n.anchor = a.anchor AND n.rn = 1
+             LEFT JOIN rt tg ON tg.shop_id = a.shop_id AND tg.item_id = a.item_id AND tg.date_block_num = a.anchor + 4)
+SELECT ID, CAST(anchor AS INTEGER) AS anchor, CAST(step AS INTEGER) AS step, CAST(date_block_num AS INTEGER) AS date_block_num,
+       CAST(date_block_num % 12 + 1 AS INTEGER) AS month, CAST(2013 + date_block_num // 12 AS INTEGER) AS year,
+       coalesce(item_cnt_month, 0) AS units,
+       coalesce(last_value(price_mean IGNORE NULLS) OVER (PARTITION BY ID, anchor ORDER BY step
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), seed) AS price,
+       CASE WHEN anchor IN (6, 18) THEN coalesce(tgt, 0) END AS target
+FROM j
+"""
