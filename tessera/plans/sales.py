@@ -134,9 +134,12 @@ FROM clean
 def category_monthly_units(spark: SparkSession, root: str) -> DataFrame:
     """Units and records per item category and month (records of unknown items left out)."""
     items = read_table(spark, root, "catalog_items").select("item_id", "item_category_id")
-    joined = clean_sales(spark, root).join(items, "item_id")
-    agg = joined.groupBy("item_category_id", "date_block_num").agg(
-        F.sum("item_cnt_day").alias("units"), F.count(F.lit(1)).alias("records"))
+    # Reduce to one row per item and month before the join, so the join (and a hot item)
+    # sees at most one row per item-month instead of every record.
+    per_item = clean_sales(spark, root).groupBy("item_id", "date_block_num").agg(
+        F.sum("item_cnt_day").alias("_units"), F.count(F.lit(1)).alias("_records"))
+    agg = per_item.join(items, "item_id").groupBy("item_category_id", "date_block_num").agg(
+        F.sum("_units").alias("units"), F.sum("_records").alias("records"))
     return agg.select("item_category_id", "date_block_num", block_month("date_block_num").alias("month"),
                       block_year("date_block_num").alias("year"), "units", "records")
 
