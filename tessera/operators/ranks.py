@@ -78,8 +78,11 @@ def rank_values(df: DataFrame, value: str, by: Sequence[str] = (), buckets: int
     value's order; it only decides the buckets (see ``order_proxy``).
     """
     df, keys = _keys(df, by)
-    counts = (df.filter(F.col(value).isNotNull())
-              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("ties")))
+    present = F.col(value).isNotNull()
+    if isinstance(df.schema[value].dataType, (T.DoubleType, T.FloatType)):
+        # NaN is not NULL in Spark and sorts above every number; it is missing here.
+        present = present & ~F.isnan(F.col(value))
+    counts = df.filter(present).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("ties"))
     dtype = counts.schema[value].dataType
     key_of = proxy or (lambda c: order_proxy(c, dtype))
     counts = counts.withColumn("_px", F.coalesce(key_of(F.col(value)), F.lit(float("-inf"))))
