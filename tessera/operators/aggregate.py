@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ranks import quantile_columns
+from tessera.operators.ranks import present, quantile_columns
 
 
 def level_text(c: Column | str) -> Column:
@@ -39,7 +39,7 @@ def rates_by_feature(df: DataFrame, features: Sequence[str], target: str) -> Dat
 
 def group_summary(df: DataFrame, by: Sequence[str], value: str, with_median: bool = True) -> DataFrame:
     """n, mean, sample std (NULL below two rows), max and the interpolated median per group."""
-    base = df.filter(F.col(value).isNotNull())
+    base = df.filter(present(df, value))
     stats = base.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.col(value).cast("double")).alias("mean"),

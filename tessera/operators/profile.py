@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.normal import norm_ppf
 from tessera.operators.aggregate import attach_scalar
-from tessera.operators.ranks import exact_quantiles, positions
+from tessera.operators.ranks import exact_quantiles, positions, present
 
 
 def table_info(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -49,7 +49,7 @@ def describe_numeric(df: DataFrame, value: str, percentiles: Mapping[str, float]
                      by: Sequence[str] = ()) -> DataFrame:
     """Long-form describe: by..., statistic, value (count, mean, std, min, percentiles, max)."""
     x = F.col(value).cast("double")
-    base = df.filter(F.col(value).isNotNull())
+    base = df.filter(present(df, value))
     moments = base.groupBy(*by).agg(
         F.count(F.lit(1)).cast("double").alias("count"), F.avg(x).alias("mean"),
         F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"))
@@ -154,7 +154,7 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     whose values are all equal puts every row in bin 0.
     """
     x = F.col(value).cast("double")
-    base = df.filter(F.col(value).isNotNull())
+    base = df.filter(present(df, value))
     rng = base.groupBy(*by).agg(F.min(x).alias("_lo"), F.max(x).alias("_hi"))
     span = F.col("_hi") - F.col("_lo")
     idx = F.when(span > 0, F.least(F.floor((x - F.col("_lo")) * F.lit(bins) / span), F.lit(bins - 1))).otherwise(0)
@@ -171,7 +171,7 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """n, quartiles, whiskers at the last values within 1.5 IQR, and the outlier count per group."""
-    base = df.filter(F.col(value).isNotNull())
+    base = df.filter(present(df, value))
     q = exact_quantiles(base, value, [0.25, 0.5, 0.75], by)
     wide = q.groupBy(*by).agg(
         F.max("n").alias("n"),

@@ -41,6 +41,14 @@ class Ranked:
     value: str
 
 
+def present(df: DataFrame, value: str) -> Column:
+    """True where ``value`` holds a number or value: not NULL and, for floating types, not NaN."""
+    cond = F.col(value).isNotNull()
+    if isinstance(df.schema[value].dataType, (T.DoubleType, T.FloatType)):
+        cond = cond & ~F.isnan(F.col(value))
+    return cond
+
+
 def _keys(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     by = list(by)
     if not by:
@@ -78,11 +86,8 @@ def rank_values(df: DataFrame, value: str, by: Sequence[str] = (), buckets: int
     value's order; it only decides the buckets (see ``order_proxy``).
     """
     df, keys = _keys(df, by)
-    present = F.col(value).isNotNull()
-    if isinstance(df.schema[value].dataType, (T.DoubleType, T.FloatType)):
-        # NaN is not NULL in Spark and sorts above every number; it is missing here.
-        present = present & ~F.isnan(F.col(value))
-    counts = df.filter(present).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("ties"))
+    # NaN is not NULL in Spark and sorts above every number; it counts as missing here.
+    counts = df.filter(present(df, value)).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("ties"))
     dtype = counts.schema[value].dataType
     key_of = proxy or (lambda c: order_proxy(c, dtype))
     counts = counts.withColumn("_px", F.coalesce(key_of(F.col(value)), F.lit(float("-inf"))))
