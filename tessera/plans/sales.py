@@ -80,8 +80,9 @@ def ingest_daily_sales(spark: SparkSession, root: str, out: str | None = None) -
     out = out or new_run_dir(spark, "daily_sales")
     clean, quarantined = validate_daily_sales(read_table(spark, root, "daily_sales"))
     quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    # A few files per month: rows are spread over tasks by a hash within each month.
-    spread = clean.repartition(F.col("date_block_num"), F.pmod(F.xxhash64(*CLEAN_COLUMNS), F.lit(4)))
+    # Cluster output by month; adaptive execution splits a large month over several tasks
+    # and merges small ones, so each month gets a few right-sized files.
+    spread = clean.hint("rebalance", "date_block_num")
     return write_table(spread, f"{out}/clean", partition_by=["date_block_num"]).select(*CLEAN_COLUMNS)
 
 

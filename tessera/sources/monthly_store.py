@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 RECORD_COLUMNS = ["sale_date", "date_block_num", "shop_id", "item_id", "item_price", "item_cnt_day"]
 KEY = ["shop_id", "item_id", "date_block_num"]
-ROWS_PER_FILE = 2_000_000
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -75,14 +74,10 @@ class MonthlySalesStore:
         # function of its input, so a cached copy lost with an executor is recomputed
         # to the same rows.
         batch = batch.select(*RECORD_COLUMNS).dropDuplicates(RECORD_COLUMNS).persist()
-        sizes = {r[0]: r[1] for r in batch.groupBy("date_block_num").count().collect()}
-        months = list(sizes)
+        months = [r[0] for r in batch.select("date_block_num").distinct().collect()]
         if not months:
             batch.unpersist()
             return
-        # Files per month: one per ROWS_PER_FILE records of the largest month, spread by a hash
-        # so that no single task writes a whole month.
-        salt = F.pmod(F.xxhash64(*RECORD_COLUMNS), F.lit(max(1, -(-max(sizes.values()) // ROWS_PER_FILE))))
         stored = self.records()
         if stored is None:
             fresh = batch
@@ -91,14 +86,16 @@ class MonthlySalesStore:
             stored = stored.filter(F.col("date_block_num").isin(months))
             cond = [batch[c].eqNullSafe(stored[c]) for c in RECORD_COLUMNS]
             fresh = batch.join(stored, cond, "left_anti")
-        (fresh.repartition(F.col("date_block_num"), salt)
+        # Output clustered by month; adaptive execution sizes the tasks, so a hot month
+        # is written by several tasks and small months share one.
+        (fresh.hint("rebalance", "date_block_num")
          .write.mode("append").partitionBy("date_block_num").parquet(self.records_path))
         batch.unpersist()
         # Totals of the touched months are recomputed from the stored records (another
         # folder), then only those month partitions of the totals are replaced.
         touched = self.spark.read.parquet(self.records_path).filter(F.col("date_block_num").isin(months))
         totals = monthly_totals(touched.select(*RECORD_COLUMNS))
-        (totals.repartition(F.col("date_block_num"), F.pmod(F.xxhash64(*KEY), F.lit(max(1, -(-max(sizes.values()) // ROWS_PER_FILE)))))
+        (totals.hint("rebalance", "date_block_num")
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("date_block_num").parquet(self.totals_path))
