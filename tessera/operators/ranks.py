@@ -82,6 +82,9 @@ def rank_values(df: DataFrame, value: str, by: Sequence[str] = (), buckets: int
                 proxy: Callable[[Column], Column] | None = None) -> Ranked:
     """Position every distinct non-null value of ``value`` within its group.
 
+    Rows whose group keys are NULL belong to no group and are left out, as in
+    grouped statistics that drop missing keys.
+
     ``proxy`` maps the value to a double that never decreases along the
     value's order; it only decides the buckets (see ``order_proxy``).
     """
@@ -122,14 +125,14 @@ def midranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
 
 
 def order_statistics(r: Ranked, positions: DataFrame) -> DataFrame:
-    """Values at 0-based positions ``k`` (columns by..., k, plus any extras) of each group."""
+    """Values at 0-based positions ``_k`` (columns by..., _k, plus any extras) of each group."""
     keys = r.by
     located = (positions.join(r.offsets.select(*keys, "_bucket", "_off", "_bt"), keys)
-               .filter((F.col("k") >= F.col("_off")) & (F.col("k") < F.col("_off") + F.col("_bt")))
+               .filter((F.col("_k") >= F.col("_off")) & (F.col("_k") < F.col("_off") + F.col("_bt")))
                .drop("_off", "_bt"))
     vals = r.values.select(*keys, "_bucket", r.value, "start", "ties")
     hit = (located.join(vals, keys + ["_bucket"])
-           .filter((F.col("k") >= F.col("start")) & (F.col("k") < F.col("start") + F.col("ties")))
+           .filter((F.col("_k") >= F.col("start")) & (F.col("_k") < F.col("start") + F.col("ties")))
            .drop("start", "ties", "_bucket"))
     return hit
 
@@ -151,13 +154,13 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
            .withColumn("_frac", F.col("_h") - F.col("_lo")))
     ends = pos.select(*keys, "q", "n", "_frac",
                       F.explode(F.array(
-                          F.struct(F.lit("lo").alias("end"), F.col("_lo").alias("k")),
-                          F.struct(F.lit("hi").alias("end"), F.col("_hi").alias("k")))).alias("_e"))
-    ends = ends.select(*keys, "q", "n", "_frac", "_e.end", "_e.k")
+                          F.struct(F.lit("lo").alias("_end"), F.col("_lo").alias("_k")),
+                          F.struct(F.lit("hi").alias("_end"), F.col("_hi").alias("_k")))).alias("_e"))
+    ends = ends.select(*keys, "q", "n", "_frac", "_e._end", "_e._k")
     hit = order_statistics(r, ends)
     wide = hit.groupBy(*keys, "q", "n", "_frac").agg(
-        F.max(F.when(F.col("end") == "lo", F.col(value).cast("double"))).alias("_vlo"),
-        F.max(F.when(F.col("end") == "hi", F.col(value).cast("double"))).alias("_vhi"))
+        F.max(F.when(F.col("_end") == "lo", F.col(value).cast("double"))).alias("_vlo"),
+        F.max(F.when(F.col("_end") == "hi", F.col(value).cast("double"))).alias("_vhi"))
     out = wide.select(*keys, "q", "n",
                       (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias(value))
     return _strip(out, by)
