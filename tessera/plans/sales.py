@@ -269,8 +269,13 @@ def price_carry_forward(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _requested_totals(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Requests, monthly totals and the totals of requested pairs.
+
+    The monthly totals are far smaller than the daily records and are read by
+    several joins and the standardizer, so they are materialised once.
+    """
     req = read_table(spark, root, "forecast_requests")
-    totals = monthly_sales(spark, root)
+    totals = checkpoint(monthly_sales(spark, root))
     pairs = req.select("shop_id", "item_id").distinct()
     return req, totals, totals.join(pairs, ["shop_id", "item_id"], "left_semi")
 
