@@ -8,7 +8,6 @@ status; the audit lists those loans and the models treat them as collections.
 from __future__ import annotations
 
 import math
-import random
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import cross_key, days_between, parse_local_time
 from tessera.operators.aggregate import crosstab_margins, with_margin_shares
 from tessera.operators.evaluation import hash_unit
+from tessera.operators.features import random_fourier
 from tessera.operators.models import assemble, forest_classifier, linear_svm, mlp
 from tessera.operators.profile import box_stats, missing_report
 from tessera.session import checkpoint, new_run_dir
@@ -289,29 +289,6 @@ def loan_linear_svm_sweep(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "C double, accuracy double, sd double")
 
 
-def random_fourier(df: DataFrame, features: list[str], gamma: float, dims: int = 100, seed: int = 7) -> DataFrame:
-    """Random Fourier features approximating the RBF kernel exp(-gamma*|x-y|^2) (Rahimi and Recht, 2007).
-
-    Inputs are standardized with broadcast moments; each of ``dims`` outputs
-    is sqrt(2/dims)*cos(w.x + b) with w ~ N(0, 2*gamma) and b ~ U(0, 2*pi),
-    written as plain Column arithmetic.
-    """
-    from tessera.operators.aggregate import attach_scalar
-
-    st = df.agg(*[F.avg(c).alias(f"_m_{c}") for c in features], *[F.stddev_pop(c).alias(f"_s_{c}") for c in features])
-    z = {c: F.try_divide(F.col(c) - F.col(f"_m_{c}"), F.col(f"_s_{c}")) for c in features}
-    rng = random.Random(seed)
-    scale = math.sqrt(2.0 * gamma)
-    outs = []
-    for k in range(dims):
-        arg = F.lit(rng.uniform(0, 2 * math.pi))
-        for c in features:
-            arg = arg + F.lit(rng.gauss(0.0, 1.0) * scale) * F.coalesce(z[c], F.lit(0.0))
-        outs.append((math.sqrt(2.0 / dims) * F.cos(arg)).alias(f"_rff{k}"))
-    j = attach_scalar(df, st)
-    return j.select(*df.columns, *outs), [f"_rff{k}" for k in range(dims)]
-
-
 def loan_rbf_svm_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Holdout accuracy of an RBF-kernel SVM, approximated by random Fourier features and a linear SVM."""
     base = checkpoint(_split(loan_model_features(spark, root)).withColumn("label", F.col("target").cast("double")))

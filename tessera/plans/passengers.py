@@ -14,7 +14,7 @@ from tessera.operators.aggregate import rates_by_feature
 from tessera.operators.classifiers import batch_linear_classifier, gaussian_nb, knn_vote, linear_predict
 from tessera.operators.evaluation import hash_unit
 from tessera.operators.features import (equal_width_bands, fill_from_groups, fill_scalar, group_medians,
-                                        most_frequent, quantile_bands, scalar_median)
+                                        most_frequent, quantile_bands, random_fourier, scalar_median)
 from tessera.operators.models import assemble, forest_classifier, linear_svm, logistic_l2, tree_classifier
 from tessera.operators.profile import bootstrap_mean_ci, describe_text, histogram
 from tessera.session import checkpoint, new_run_dir
@@ -285,8 +285,6 @@ def _acc(pred: DataFrame, truth: DataFrame) -> float:
 
 def survival_model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Nine classifiers trained on a 70% split of the labelled passengers, ranked by holdout accuracy."""
-    from tessera.plans.loans import random_fourier
-
     data = _model_table(spark, root)
     train, hold = _holdout(data)
     train, hold = checkpoint(train), checkpoint(hold)
