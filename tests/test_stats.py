@@ -74,3 +74,10 @@ def test_distribution_helpers():
     assert dist.qtukey(0.95, 3, 1e9) == pytest.approx(3.314, abs=2e-3)
     for p in (1e-8, 0.02, 0.5, 0.975):
         assert dist.norm_cdf(norm_ppf_scalar(p)) == pytest.approx(p, rel=1e-9)
+
+
+def test_effect_size_of_shifted_groups(arms):
+    row = stats.effect_sizes(arms, "x", "g").first()
+    # Both arms have sample deviation 1 and means 2 and 5.
+    assert row["cohens_d"] == pytest.approx(3.0)
+    assert row["lower"] < 3.0 < row["upper"]
