@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, html_text, language_id, quality_classifier, quality_rules, token_store, warc
+from tessera.llm import byte_bpe, html_text, language_id, mixing, quality_classifier, quality_rules, simhash, token_store, vector_search, warc
 from tessera.session import checkpoint, new_run_dir
 
 
@@ -82,3 +82,21 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive every page with equal payloads stored once, then list the archives' records."""
     archives = warc.write_archives(_table(spark, root, "pages"), new_run_dir(spark, "archives"))
     return warc.read_archives(checkpoint(archives))
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents whose fingerprints over three-word shingles differ in three bits or fewer."""
+    return simhash.near_duplicates(_table(spark, root, "documents"), shingle_words=3, max_bits=3)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = _table(spark, root, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Mix all documents to weights 5, 2, 1 of their sources; words taken from each document."""
+    pieces = mixing.mix(_table(spark, root, "documents")).select("doc_id", "mix.*")
+    same = [F.first(c).alias(c) for c in ("doc_id", "size", "source_size", "target")]
+    return pieces.groupBy("row").agg(*same, F.sum("taken").alias("taken")).drop("row")
