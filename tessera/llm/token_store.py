@@ -152,11 +152,13 @@ def _encoder(name: str) -> PieceEncoder:
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        found = []
+        for start in range(0, len(pieces), 500):  # the library builds large results; small ones stay in the CPU caches
+            found += [x.ids for x in tokenizer.encode_batch_fast(pieces[start : start + 500], add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum())), lengths
 
-    return PieceEncoder(encode)
+    return PieceEncoder(encode, max_pieces=400_000)
 
 
 def write_tokens(df: DataFrame, folder: str, tokenizer_path: str, end_id: int, doc_id: str = "doc_id", text: str = "text", segment_ids: int = 1 << 22) -> DataFrame:
@@ -189,7 +191,7 @@ def write_tokens(df: DataFrame, folder: str, tokenizer_path: str, end_id: int, d
         with new_file(uri) as out:
             for batch in batches:
                 done = 0
-                for piece in text_pieces(batch.column(1)):
+                for piece in text_pieces(batch.column(1), 4 << 20):
                     ids, offsets = encoder(piece)
                     waiting.append(np.insert(ids, offsets[1:], end_id))
                     lengths.append(np.diff(offsets) + 1)
