@@ -60,14 +60,14 @@ def permuted(index: Column, n: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), index.cast("long"), swap)
 
 
-def draw(sources: DataFrame, seed: int, shard_slots: int) -> DataFrame:
+def draw(sources: DataFrame, seed: int, shard_slots: int, tasks: int) -> DataFrame:
     """The mix's slots: source_no, block, shard, slot and words, the number taken from the block's start."""
     passes = F.floor(F.col("words_due") / F.col("source_size"))
     rest = F.col("words_due") - F.col("passes") * F.col("source_size")
     rows = sources.where("source_size > 0").withColumn("words_due", F.round("target").cast("long")).withColumn("passes", passes).withColumn("rest", rest)
     rows = rows.withColumn("slots", F.col("passes") * F.col("blocks") + F.ceil(F.col("rest") / F.col("block_words")))
     rows = rows.withColumn("shards", F.ceil(F.sum("slots").over(Window.partitionBy()) / shard_slots)).where("slots > 0")
-    parts = rows.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / _PER_ROW)))).repartition("source_no", "part")
+    parts = rows.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / _PER_ROW)))).repartition(tasks, "source_no", "part")
     first = F.col("part") * _PER_ROW
     slots = parts.withColumn("slot", F.explode(F.sequence(first, F.least(first + _PER_ROW, "slots") - 1)))
     done = F.floor(F.col("slot") / F.col("blocks"))
@@ -103,7 +103,9 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), volume: fl
         .withColumn("blocks", blocks)
         .withColumn("block_words", F.ceil(F.col("source_size") / F.greatest("blocks", F.lit(1))))
     )
-    few = sources.count() <= 100_000
+    total = sources.agg(F.count("*").alias("n"), F.coalesce(F.sum("source_size"), F.lit(0)).alias("words")).first()
+    few = total.n <= 100_000
+    tasks = 1 + int(volume * total.words) // (block_words * _PER_ROW)
     known = F.broadcast(sources) if few else sources
     rows = rows.join(known.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name", "source")
 
@@ -129,7 +131,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), volume: fl
         (end - begin).alias("length"),
         F.slice("tokens", (begin - F.col("start") + 1).cast("int"), (end - begin).cast("int")).alias("tokens"),
     )
-    drawn = pieces.join(draw(sources, seed, shard_slots), ["source_no", "block"], "left")
+    drawn = pieces.join(draw(sources, seed, shard_slots, tasks).hint("merge"), ["source_no", "block"], "left")
     taken = F.when(F.col("words") > F.col("from"), F.least("length", F.col("words") - F.col("from"))).otherwise(0)
     text = F.coalesce(F.array_join(F.slice("tokens", 1, taken.cast("int")), ""), F.lit(""))
     columns = [text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in documents.columns]

@@ -160,7 +160,7 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     probes = prints.select(F.col("f").alias("a"), fields(probes, ("part", "mask", "flip", "first"))).where(F.col("a").bitwiseAND(F.col("first")) == 0)
     probes = probes.select("a", "part", F.col("a").bitwiseAND(F.col("mask")).bitwiseXOR(F.col("flip")).alias("key"), (F.col("flip") != 0).alias("flipped"))
     near = (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits) & (F.col("flipped") | (F.col("a") < F.col("b")))
-    return probes.join(stored, ["part", "key"]).where(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return probes.join(stored.hint("merge"), ["part", "key"]).where(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:

@@ -139,7 +139,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     records = archives.select("path").repartition(max(1, archives.count()), "path").mapInArrow(read, schema)
     responses = records.where("record_type = 'response'")
     originals = responses.groupBy("record_id").agg(F.first("page_id").alias("refers_to"), F.first("payload_bytes").alias("n")).withColumnRenamed("record_id", "target_id")
-    resolved = records.join(originals, "target_id", "left")
+    resolved = records.join(originals.hint("merge"), "target_id", "left")
     return resolved.select("page_id", F.coalesce("payload_bytes", "n").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
 
 
