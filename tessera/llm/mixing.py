@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tessera.session import checkpoint
 
 _ROUNDS = 24
-_PER_ROW = 4096  # slots made from one row, and documents placed in one window
+_PER_ROW = 4096  # slots made from one row
+_PER_BUCKET = 1000  # documents of all sources placed in one bucket
 #: Before each word, but not within the white space that follows a word.
 _BEFORE_WORDS = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 
@@ -90,7 +91,8 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), volume: fl
     one column ``mix``: a struct of row (same for all pieces of a document's row),
     size and source_size (words), target (of the source), shard, slot and taken
     (words).  A piece that the mix leaves out, or a document without words, has one
-    row with taken 0 and an empty text.  Other columns keep their names and values.
+    row with taken 0 and an empty text.  Other columns keep their names and values,
+    but one named ``mix`` is replaced.
 
     The same rows give the same mix on every run.
     """
@@ -110,7 +112,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), volume: fl
     rows = rows.join(known.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name", "source")
 
     # A row's place in its source's sequence: first among the rows of a bucket, then the buckets.
-    buckets = max(1, -(-documents.count() // _PER_ROW))
+    buckets = max(1, -(-documents.count() // _PER_BUCKET))
     rows = rows.withColumn("bucket", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(buckets)))
     totals = rows.groupBy("source_no", "bucket").agg(F.sum("size").alias("bucket_size"))
     before = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
@@ -134,5 +136,5 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), volume: fl
     drawn = pieces.join(draw(sources, seed, shard_slots, tasks).hint("merge"), ["source_no", "block"], "left")
     taken = F.when(F.col("words") > F.col("from"), F.least("length", F.col("words") - F.col("from"))).otherwise(0)
     text = F.coalesce(F.array_join(F.slice("tokens", 1, taken.cast("int")), ""), F.lit(""))
-    columns = [text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in documents.columns]
+    columns = [text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in documents.columns if c != "mix"]
     return drawn.select(*columns, F.struct("row", "size", "source_size", "target", "shard", "slot", taken.alias("taken")).alias("mix"))
