@@ -17,11 +17,11 @@ def complete_panel(totals: DataFrame, keys: Sequence[str], period: str, last: in
                    fill_zero: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """Every period from each key's first observed period through ``last``.
 
-    Only observed keys are completed, never the product of all keys and
+    A key first seen after ``last`` has no rows.  Only observed keys are completed, never the product of all keys and
     periods.  Listed ``fill_zero`` columns become 0 in added periods; ``keep``
     columns stay NULL there; ``observed`` marks the periods with records.
     """
-    first = totals.groupBy(*keys).agg(F.min(period).alias("_first"))
+    first = totals.groupBy(*keys).agg(F.min(period).alias("_first")).where(F.col("_first") <= last)
     grid = first.select(*keys, F.explode(F.sequence(F.col("_first"), F.lit(last))).alias(period))
     joined = grid.join(totals.select(*keys, period, *fill_zero, *keep).withColumn("observed", F.lit(True)),
                        list(keys) + [period], "left")
