@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import StringType
 
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -157,7 +158,7 @@ def main_text(html: str | None) -> str:
     return "\n".join(text for text, _, ok, element in lines if ok and within[element])
 
 
-@arrow_udf("string")
+@arrow_udf(StringType())
 def _texts(pages: pa.Array) -> pa.Array:
     return pa.array([main_text(x.as_py()) for x in pages], pa.string())
 

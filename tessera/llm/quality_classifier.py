@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, DoubleType
 
 from tessera.llm.ragged import sums, text_bytes, text_pieces
 
@@ -151,7 +152,7 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, n_trees: int = 60, depth: in
     return BoostedTrees(feature, threshold, leaf, base)
 
 
-@arrow_udf("array<double>")
+@arrow_udf(ArrayType(DoubleType()))
 def text_statistics(texts: pa.Array) -> pa.Array:
     rows = statistics(texts)
     return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * len(FEATURES), pa.int32()), pa.array(rows.ravel()))

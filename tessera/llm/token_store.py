@@ -72,14 +72,14 @@ class Segment:
         for k, (directory, bits, chunks) in enumerate(self.levels):
             ids[owner] |= chunks[at].astype(np.uint32) << np.uint32(8 * k)
             on = bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 > 0
-            at, owner = at[on], owner[on]
+            at, owner = at[on].astype(np.int64), owner[on]
             if not len(at):
                 break
             block = at // _BLOCK
             inside = np.arange(_BLOCK // 8)
             words = bits.reshape(-1, _BLOCK // 8)[block]
             before = np.clip((at % _BLOCK)[:, None] - 8 * inside, 0, 8)
-            at = directory[block] + np.bitwise_count(words & ((1 << before) - 1).astype(np.uint8)).sum(axis=1)
+            at = directory[block] + np.bitwise_count(words & ((1 << before) - 1).astype(np.uint8)).sum(axis=1, dtype=np.int64)
         return ids
 
     def all(self) -> np.ndarray:

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import StringType
 
 from tessera.llm.storage import new_file, open_file
 
@@ -31,7 +32,7 @@ def _base32_sha1(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-@arrow_udf("string")
+@arrow_udf(StringType())
 def payload_digest(payloads: pa.Array) -> pa.Array:
     """Base32 SHA-1 of each text in UTF-8; null counts as empty."""
     return pa.array([_base32_sha1((x.as_py() or "").encode()) for x in payloads], pa.string())
