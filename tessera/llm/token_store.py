@@ -158,7 +158,7 @@ def _encoder(name: str) -> PieceEncoder:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum())), lengths
 
-    return PieceEncoder(encode, max_pieces=400_000)
+    return PieceEncoder(encode, max_pieces=1_000_000)
 
 
 def write_tokens(df: DataFrame, folder: str, tokenizer_path: str, end_id: int, doc_id: str = "doc_id", text: str = "text", segment_ids: int = 1 << 22) -> DataFrame:
@@ -191,7 +191,7 @@ def write_tokens(df: DataFrame, folder: str, tokenizer_path: str, end_id: int, d
         with new_file(uri) as out:
             for batch in batches:
                 done = 0
-                for piece in text_pieces(batch.column(1), 4 << 20):
+                for piece in text_pieces(batch.column(1)):
                     ids, offsets = encoder(piece)
                     waiting.append(np.insert(ids, offsets[1:], end_id))
                     lengths.append(np.diff(offsets) + 1)
