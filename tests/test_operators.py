@@ -1,9 +1,13 @@
 import datetime
 
+import numpy as np
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import block_first_day, calendar_parts
+from tessera.operators.boosting import cross_validated_errors
 from tessera.operators.features import equal_width_bands, fill_from_groups, group_medians
+from tessera.operators.panel import complete_panel
 from tessera.operators.profile import correlation_matrix, describe_numeric, histogram
 from tessera.operators.relational import drop_extreme, nearest_period
 from tessera.operators.evaluation import consecutive_folds
@@ -83,3 +87,18 @@ def test_consecutive_folds_sizes(spark):
     sizes = {(r["c"], r["fold"]): r["count"] for r in folds}
     assert [sizes[("a", f)] for f in range(5)] == [3, 3, 2, 2, 2]
     assert [sizes.get(("b", f), 0) for f in range(5)] == [2, 2, 1, 1, 1]
+
+
+def test_panel_has_no_rows_for_keys_first_seen_after_its_end(spark):
+    totals = spark.createDataFrame([(1, 34, 2.0), (2, 32, 1.0)], "k int, m int, u double")
+    rows = complete_panel(totals, ["k"], "m", 33, ["u"]).collect()
+    assert sorted((r.k, r.m, r.u) for r in rows) == [(2, 32, 1.0), (2, 33, 0.0)]
+
+
+def test_boosted_errors_fall_with_more_trees(spark):
+    draw = np.random.default_rng(0)
+    x = draw.uniform(0, 3, (600, 2))
+    rows = [(Vectors.dense(v), float(np.floor(v[0]) + v[1]), i % 3) for i, v in enumerate(x)]
+    data = spark.createDataFrame(rows, ["tree", "label", "fold"])
+    errors = cross_validated_errors(data, [1, 3], [1, 10, 100], 3)
+    assert all(errors[d, 100] < errors[d, 10] < errors[d, 1] for d in (1, 3)) and errors[3, 100] < 0.2

@@ -81,3 +81,14 @@ def test_effect_size_of_shifted_groups(arms):
     # Both arms have sample deviation 1 and means 2 and 5.
     assert row["cohens_d"] == pytest.approx(3.0)
     assert row["lower"] < 3.0 < row["upper"]
+
+
+def test_mann_whitney_with_ranks_in_balance(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 4.0), ("b", 2.0), ("b", 3.0)], "g string, v double")
+    assert stats.mann_whitney(df, "v", "g", "a", "b").first().p_value == pytest.approx(1.0)
+
+
+def test_tests_without_spread_or_groups_give_no_statistic(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("b", 1.0)], "g string, v double")
+    assert stats.kruskal(df, "v", "g").first().H is None
+    assert stats.anova(df.where("g = 'a'"), "v", "g").first().F is None
