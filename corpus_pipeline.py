@@ -28,10 +28,16 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    A row is known by its id and text, so documents without an id, or with an id
+    that others have too, aren't taken for each other.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    groups = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle_words=3, max_bits=3)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    rows = docs.select(row.alias("row"), F.struct(*docs.columns).alias("doc"))
+    return rows.join(first, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -150,3 +150,15 @@ def test_stages_keep_columns(spark, root):
         assert kept.schema.names == docs.schema.names
     if os.environ.get("TOKENIZER_DIR"):
         assert corpus_pipeline.to_tokens(spark, docs.limit(20), root).where("not decodes").count() == 0
+
+
+def test_near_duplicates_without_ids_or_with_shared_ids(spark):
+    import corpus_pipeline
+
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in ("north", "south", "east")]
+    # Texts without an id, two texts that share id 5, and copies of each kind.
+    rows = [(None, texts[0]), (None, texts[0]), (5, texts[1]), (5, texts[2]), (5, texts[2]), (7, texts[1]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("odd"))
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted([(0, ""), (0, texts[0]), (5, texts[1]), (5, texts[2])])
