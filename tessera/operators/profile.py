@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.normal import norm_ppf
 from tessera.operators.aggregate import attach_scalar
-from tessera.operators.ranks import exact_quantiles, positions, present
+from tessera.operators.ranks import exact_quantiles, positions, present, quantile_columns
+from tessera.session import checkpoint
 
 
 def table_info(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -246,40 +251,25 @@ def kde_2d(df: DataFrame, x: str, y: str, by: Sequence[str], points: int = 25) -
             .agg((F.sum(dens) / F.first("_n")).alias("density")))
 
 
-def _poisson1(u: Column) -> Column:
-    """Poisson(1) draw from a uniform in [0, 1) by inverting its CDF (weights 0..8)."""
-    cdf = 0.0
-    term = math.exp(-1.0)
-    out = F.lit(9)
-    thresholds = []
-    for k in range(9):
-        cdf += term
-        thresholds.append((k, cdf))
-        term /= (k + 1)
-    for k, c in reversed(thresholds):
-        out = F.when(u < F.lit(c), F.lit(k)).otherwise(out)
-    return out
-
+def bootstrap_mean_ci(df: DataFrame, value: str, by: Sequence[str], replicates: int = 1000, seed: int = 7,
+                      level: float = 0.95, rows: str | None = None) -> DataFrame:
+    """Group mean (``rate``) and number of rows (``n``) with a percentile bootstrap interval.
 
-def bootstrap_mean_ci(df: DataFrame, value: str, by: Sequence[str], key: str,
-                      replicates: int = 1000, seed: int = 7, level: float = 0.95) -> DataFrame:
-    """Group mean with a percentile bootstrap interval (Poisson bootstrap).
-
-    Each row appears in replicate r with a Poisson(1) weight derived from a
-    hash of (key, r, seed), so the resamples are repeatable whatever the
-    partitioning.  Rows are expanded over replicates and reduced map-side to
-    one weighted sum per (group, replicate); the percentiles are then taken
-    over ``replicates`` means per group, a bounded set.
+    Poisson bootstrap: each row would count Poisson(1) times in a replicate.  Rows
+    with equal values are counted first, and one Poisson draw around their number
+    stands for all of them, which has the same distribution.  So the work grows
+    with distinct values, not with rows.  ``rows`` names the column with the
+    number of rows if ``df`` is already counted.
     """
-    y = F.col(value).cast("double")
-    base = df.filter(y.isNotNull())
-    point = base.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("rate"))
-    reps = base.select(*by, y.alias("_y"), F.col(key).alias("_k"),
-                       F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("_r"))
-    u = (F.pmod(F.xxhash64("_k", "_r", F.lit(seed)), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53)))
-    weighted = reps.withColumn("_w", _poisson1(u))
-    means = (weighted.groupBy(*by, "_r")
-             .agg(F.try_divide(F.sum(F.col("_w") * F.col("_y")), F.sum("_w")).alias("_m"))
+    def draws(n: pd.Series, key: pd.Series) -> pd.Series:
+        return pd.Series([np.random.default_rng([seed, k % 2**64]).poisson(c, replicates) for c, k in zip(n, key)])
+
+    draw = F.pandas_udf(draws, "array<long>")
+    base = df.filter(present(df, value)).groupBy(*by, F.col(value).cast("double").alias("_y"))
+    counts = checkpoint(base.agg((F.sum(rows) if rows else F.count(F.lit(1))).alias("_c")))
+    point = counts.groupBy(*by).agg(F.sum("_c").alias("n"), (F.sum(F.col("_c") * F.col("_y")) / F.sum("_c")).alias("rate"))
+    drawn = counts.select(*by, "_y", F.posexplode(draw("_c", F.xxhash64(*by, "_y"))).alias("_r", "_w"))
+    means = (drawn.groupBy(*by, "_r").agg(F.try_divide(F.sum(F.col("_w") * F.col("_y")), F.sum("_w")).alias("_m"))
              .filter(F.col("_m").isNotNull()))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     ci = means.groupBy(*by).agg(F.percentile("_m", lo).alias("lower"), F.percentile("_m", hi).alias("upper"))
@@ -288,6 +278,26 @@ def bootstrap_mean_ci(df: DataFrame, value: str, by: Sequence[str], key: str,
                                                     F.greatest("upper", "rate").alias("upper"))
 
 
+def numeric_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """n, mean, std, min, quartiles and max of every numeric column; null and NaN are left out.
+
+    Columns are stacked per table, so each table is read once for the moments and
+    once for the exact quartiles.  A column without values has n 0.
+    """
+    columns = {t: [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)] for t, df in tables.items()}
+    by = ["table_name", "column_name"]
+    stacked = [tables[t].select(F.lit(t).alias("table_name"), F.inline(F.array(*(
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("value")) for c in names)))) for t, names in columns.items() if names]
+    values = reduce(DataFrame.unionByName, stacked)
+    values = values.filter(present(values, "value"))
+    moments = values.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+                                      F.min("value").alias("min"), F.max("value").alias("max"))
+    quartiles = quantile_columns(values, "value", {"q25": 0.25, "median": 0.5, "q75": 0.75}, by).drop("n")
+    every = values.sparkSession.createDataFrame([(t, c) for t, names in columns.items() for c in names], "table_name string, column_name string")
+    return every.join(moments, by, "left").join(quartiles, by, "left").select(
+        *by, F.coalesce("n", F.lit(0)).alias("n"), "mean", "std", "min", "q25", "median", "q75", "max")
+
+
 def pair_regression(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Least-squares line y = intercept + slope*x and r^2 per pair, over rows where both are present."""
     aggs, structs = [], []

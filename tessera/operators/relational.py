@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,3 +57,21 @@ def nearest_period(history: DataFrame, keys: Sequence[str], period: str, anchors
         F.min_by(F.struct(F.col(period).alias(period), *[F.col(v) for v in values]), order).alias("_b"))
     return best.select(*keys, F.col("anchor").cast("int").alias("anchor"), f"_b.{period}",
                        *[f"_b.{v}" for v in values])
+
+
+def key_audit(source: DataFrame, target: DataFrame, keys: Sequence[str], rows: str | None = None) -> DataFrame:
+    """One row on how ``source`` refers to ``target`` by the columns ``keys``.
+
+    rows of the source, orphan_rows whose key the target lacks, orphan_keys
+    (distinct such keys) and unused_keys (distinct target keys without a source
+    row).  A key with a null points nowhere and isn't counted as a key.  ``rows``
+    names the column with the number of rows if the source is already counted.
+    Both sides are reduced to their distinct keys before they meet.
+    """
+    used = source.groupBy(*keys).agg((F.sum(rows) if rows else F.count(F.lit(1))).alias("_n"))
+    both = used.join(target.select(*keys).distinct().withColumn("_known", F.lit(True)), list(keys), "full")
+    whole = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    orphan, total = F.col("_known").isNull(), lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    return both.agg(total(F.col("_n")).alias("rows"), total(F.when(orphan, F.col("_n"))).alias("orphan_rows"),
+                    F.count(F.when(orphan & whole, 1)).alias("orphan_keys"),
+                    F.count(F.when(F.col("_n").isNull() & whole, 1)).alias("unused_keys"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import bool_text
+from tessera.functions.distributions import normal_two_sided_p
 from tessera.operators.aggregate import group_summary
 from tessera.operators.profile import describe_numeric, histogram, key_uniqueness
 from tessera.operators.ranks import midranks
@@ -200,3 +201,27 @@ SELECT g.version, CAST(g.bin AS INTEGER) AS bin, g.lo + g.bin * (g.hi - g.lo) /
        g.lo + (g.bin + 1) * (g.hi - g.lo) / 10 AS hi, coalesce(c.n, 0) AS n
 FROM g LEFT JOIN c ON g.version = c.version AND g.bin = c.bin
 """
+
+
+def retention_tests(df: DataFrame, a: str, b: str) -> DataFrame:
+    """Two-proportion z-test of day-1, day-7 and joint retention between two arms, with a 95% interval of the difference."""
+    kept = {"ret1": F.col("retention_1"), "ret7": F.col("retention_7"), "both": F.col("retention_1") & F.col("retention_7")}
+    count = lambda arm, c: F.count(F.when((F.col("version") == arm) & c, 1)).cast("double")
+    totals = df.agg(*(count(arm, F.lit(True)).alias(n) for arm, n in ((a, "n_a"), (b, "n_b"))),
+                    *(count(arm, c).alias(f"{m}_{side}") for m, c in kept.items() for arm, side in ((a, "a"), (b, "b"))))
+    rows = totals.select("n_a", "n_b", F.inline(F.array(*(
+        F.struct(F.lit(m).alias("measure"), F.col(f"{m}_a").alias("k_a"), F.col(f"{m}_b").alias("k_b")) for m in kept))))
+    rows = rows.withColumns({"rate_a": F.try_divide("k_a", "n_a"), "rate_b": F.try_divide("k_b", "n_b")})
+    share, diff = F.try_divide(F.col("k_a") + F.col("k_b"), F.col("n_a") + F.col("n_b")), F.col("rate_b") - F.col("rate_a")
+    spread = lambda p, n: F.try_divide(p * (1 - p), F.col(n))
+    z = F.try_divide(diff, F.sqrt(spread(share, "n_a") + spread(share, "n_b")))
+    reach = 1.959964 * F.sqrt(spread(F.col("rate_a"), "n_a") + spread(F.col("rate_b"), "n_b"))
+    tested = rows.select("measure", "rate_a", "rate_b", diff.alias("diff"), z.alias("z"), (diff - reach).alias("lower"), (diff + reach).alias("upper"))
+    tested = tested.withColumn("p_value", normal_two_sided_p("z"))
+    verdict = F.when(F.col("p_value") < 0.05, "Reject H0").otherwise("Fail to Reject H0")
+    return tested.select("measure", "rate_a", "rate_b", "diff", "z", "p_value", "lower", "upper", verdict.alias("hypothesis"))
+
+
+def gate_retention_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Whether retention differs between the arms, the question on which the place of the gate rests."""
+    return retention_tests(trimmed_players(spark, root), ARM_A, ARM_B)

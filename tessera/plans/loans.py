@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import cross_key, days_between, parse_local_time
@@ -94,6 +94,38 @@ WHERE Loan_ID IS NOT NULL AND eff IS NOT NULL AND due IS NOT NULL
 INGEST_LOAN_PAYMENTS_SQL = VALID_LOANS_SQL
 
 
+def loan_outstanding_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Loans and principal that are open, and overdue, at the end of each day from the first loan to the last event.
+
+    Every loan adds to the day it opens or falls overdue and is taken off on the
+    day it is paid; the sums of a day's changes then run over the calendar.
+    """
+    loans = valid_loans(spark, root).select(
+        F.col("effective_date").alias("start"), F.greatest("effective_date", F.date_add("due_date", 1)).alias("late"),
+        F.to_date("paid_off_time").alias("paid"), F.col("Principal").cast("long").alias("principal"))
+    lasts = lambda since: F.col("paid").isNull() | (F.col("paid") > F.col(since))
+    change = lambda day, since, opened, overdue: F.struct(
+        F.when(lasts(since), F.col(day)).alias("day"), F.lit(opened).alias("opened"), F.lit(overdue).alias("overdue"))
+    changes = loans.select("principal", F.inline(F.array(
+        change("start", "start", 1, 0), change("paid", "start", -1, 0), change("late", "late", 0, 1), change("paid", "late", 0, -1))))
+    parts = {"open_loans": F.col("opened"), "open_principal": F.col("opened") * F.col("principal"),
+             "overdue_loans": F.col("overdue"), "overdue_principal": F.col("overdue") * F.col("principal")}
+    daily = changes.where("day is not null").groupBy("day").agg(*(F.sum(c).alias(name) for name, c in parts.items()))
+    span = loans.agg(F.min("start").alias("first"), F.greatest(F.max("start"), F.max("paid")).alias("last"))
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row for each calendar day
+    return calendar.join(daily, "day", "left").select("day", *(F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("long").alias(c) for c in parts))
+
+
+LOAN_OUTSTANDING_BY_DAY_SQL = f"""
+WITH v AS (SELECT effective_date AS start, due_date, CAST(paid_off_time AS DATE) AS paid, Principal FROM ({VALID_LOANS_SQL})),
+d AS (SELECT CAST(unnest(generate_series(min(start), greatest(max(start), max(paid)), INTERVAL 1 DAY)) AS DATE) AS day FROM v)
+SELECT day, count(start) AS open_loans, CAST(coalesce(sum(Principal), 0) AS BIGINT) AS open_principal,
+       count(start) FILTER (due_date < day) AS overdue_loans, CAST(coalesce(sum(Principal) FILTER (due_date < day), 0) AS BIGINT) AS overdue_principal
+FROM d LEFT JOIN v ON start <= day AND (paid IS NULL OR paid > day) GROUP BY day
+"""
+
+
 def loan_status_terms_counts(spark: SparkSession, root: str) -> DataFrame:
     """Loans per term and status (zero-filled over statuses present) plus each term's 'All' total."""
     raw = read_table(spark, root, "loan_payments").filter(F.col("terms").isNotNull() & F.col("loan_status").isNotNull())

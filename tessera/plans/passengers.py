@@ -194,7 +194,7 @@ FROM b GROUP BY band
 
 def survival_rate_ci(spark: SparkSession, root: str) -> DataFrame:
     lab = passengers(spark, root).filter(is_labelled())
-    return bootstrap_mean_ci(lab, "Survived", ["Pclass", "Sex"], "PassengerId", replicates=1000)
+    return bootstrap_mean_ci(lab, "Survived", ["Pclass", "Sex"])
 
 
 def family_size_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -44,7 +44,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 6)) if isinstance(v, float) else (1, str(v)) for v in row)
+    return tuple((0, "") if v is None else (1, round(float(v), 6)) if isinstance(v, (int, float)) else (1, str(v)) for v in row)
 
 
 def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame, rel: float = 1e-6, abs_tol: float = 1e-9):

@@ -76,6 +76,19 @@ def test_distribution_helpers():
         assert dist.norm_cdf(norm_ppf_scalar(p)) == pytest.approx(p, rel=1e-9)
 
 
+def test_tails_at_many_degrees_of_freedom():
+    for t in (0.01, 0.5, 1.96, 6.0):
+        assert dist.t_sf2(t, 1e12) == pytest.approx(math.erfc(t / math.sqrt(2)), rel=1e-7)
+        assert dist.f_sf(t * t, 1, 37) == pytest.approx(dist.t_sf2(t, 37), rel=1e-10)
+        assert dist.t_sf2(t, 1) == pytest.approx(1 - 2 * math.atan(t) / math.pi, rel=1e-10)
+        assert dist.t_sf2(t, 2) == pytest.approx(1 - t / math.sqrt(2 + t * t), rel=1e-10)
+        assert dist.chi2_sf(t * t, 1) == pytest.approx(math.erfc(t / math.sqrt(2)), rel=1e-10)
+        assert dist.chi2_sf(t, 4) == pytest.approx(math.exp(-t / 2) * (1 + t / 2), rel=1e-10)
+        # The range of two is the difference of two values.
+        assert 1 - dist.ptukey(t, 2, 1e12) == pytest.approx(math.erfc(t / 2), rel=1e-5)
+        assert 1 - dist.ptukey(t, 2, 30) == pytest.approx(dist.t_sf2(t / math.sqrt(2), 30), rel=1e-5)
+
+
 def test_effect_size_of_shifted_groups(arms):
     row = stats.effect_sizes(arms, "x", "g").first()
     # Both arms have sample deviation 1 and means 2 and 5.
