@@ -38,7 +38,8 @@ _KINDS = _byte_classes()
 
 def statistics(texts: pa.Array) -> np.ndarray:
     """One row of ``FEATURES`` for each text; an empty or null text has zeros."""
-    rows = [_statistics(piece) for piece in text_pieces(texts)]
+    # A byte of text takes some 80 bytes of working memory, so the pieces are small.
+    rows = [_statistics(piece) for piece in text_pieces(texts, 1 << 20)]
     return np.concatenate(rows) if rows else np.zeros((0, len(FEATURES)))
 
 
