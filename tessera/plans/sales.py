@@ -8,6 +8,8 @@ adds rows to partial aggregates, never to a single task's window.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import block_first_day, block_month, block_year, date_block, parse_date
 from tessera.operators.panel import carry_forward, complete_panel, dense_codes
-from tessera.operators.relational import nearest_period, restrict_to_keys
+from tessera.operators.relational import key_audit, nearest_period, restrict_to_keys
 from tessera.session import checkpoint, new_run_dir
 from tessera.sources.monthly_store import MonthlySalesStore, monthly_totals
 from tessera.sources.sinks import write_predictions, write_table
@@ -452,13 +454,55 @@ def sequence_forecast_model(spark: SparkSession, root: str) -> DataFrame:
         F.sqrt(F.avg(F.pow(F.col("last_units") - F.col("target"), 2))).alias("baseline_rmse"))
 
 
+def sales_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and keys that point nowhere, and keys never used, for each relation between the sales tables."""
+    shops, groups, items, requests = (read_table(spark, root, t) for t in ("shop_list", "item_groups", "catalog_items", "forecast_requests"))
+    sold = checkpoint(read_table(spark, root, "daily_sales").groupBy("shop_id", "item_id").agg(F.count(F.lit(1)).alias("records")))
+    audits = {
+        "sales_shop": key_audit(sold, shops, ["shop_id"], "records"),
+        "sales_item": key_audit(sold, items, ["item_id"], "records"),
+        "item_category": key_audit(items, groups, ["item_category_id"]),
+        "request_shop": key_audit(requests, shops, ["shop_id"]),
+        "request_item": key_audit(requests, items, ["item_id"]),
+        "request_history": key_audit(requests, sold, ["shop_id", "item_id"]),
+    }
+    return reduce(DataFrame.unionByName, [a.select(F.lit(name).alias("relation"), "*") for name, a in audits.items()])
+
+
+SALES_KEY_AUDIT_SQL = """
+WITH s(relation, a, b) AS (
+  SELECT 'sales_shop', shop_id, 0 FROM daily_sales UNION ALL SELECT 'sales_item', item_id, 0 FROM daily_sales
+  UNION ALL SELECT 'item_category', item_category_id, 0 FROM catalog_items
+  UNION ALL SELECT 'request_shop', shop_id, 0 FROM forecast_requests UNION ALL SELECT 'request_item', item_id, 0 FROM forecast_requests
+  UNION ALL SELECT 'request_history', shop_id, item_id FROM forecast_requests),
+t(relation, a, b) AS (
+  SELECT 'sales_shop', shop_id, 0 FROM shop_list UNION SELECT 'sales_item', item_id, 0 FROM catalog_items
+  UNION SELECT 'item_category', item_category_id, 0 FROM item_groups
+  UNION SELECT 'request_shop', shop_id, 0 FROM shop_list UNION SELECT 'request_item', item_id, 0 FROM catalog_items
+  UNION SELECT 'request_history', shop_id, item_id FROM daily_sales),
+orphans AS (SELECT * FROM s ANTI JOIN t USING (relation, a, b)),
+unused AS (SELECT * FROM t ANTI JOIN s USING (relation, a, b)),
+r AS (SELECT unnest(['sales_shop', 'sales_item', 'item_category', 'request_shop', 'request_item', 'request_history']) AS relation)
+SELECT relation, (SELECT count(*) FROM s WHERE s.relation = r.relation) AS rows,
+       (SELECT count(*) FROM orphans o WHERE o.relation = r.relation) AS orphan_rows,
+       (SELECT count(DISTINCT (a, b)) FROM orphans o WHERE o.relation = r.relation AND a IS NOT NULL AND b IS NOT NULL) AS orphan_keys,
+       (SELECT count(*) FROM unused u WHERE u.relation = r.relation AND a IS NOT NULL AND b IS NOT NULL) AS unused_keys
+FROM r
+"""
+
+
 def monthly_sales_submission(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """End to end: raw sales to a written forecast of next month's units for every request."""
+    """End to end: raw sales to a written forecast of next month's units for every request.
+
+    Invalid records and an audit of the keys between all five sales tables are
+    written beside the forecast, so a gap in the catalogue or shop list shows up.
+    """
     out = out or new_run_dir(spark, "sales_submission")
     raw = read_table(spark, root, "daily_sales")
     req = read_table(spark, root, "forecast_requests")
     clean, quarantined = validate_daily_sales(raw)
     quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    sales_key_audit(spark, root).write.mode("errorifexists").parquet(f"{out}/key_audit")
     history = restrict_to_keys(clean, req, ["shop_id", "item_id"])
     totals = monthly_totals(history)
     pairs = req.select("shop_id", "item_id").distinct()
@@ -481,6 +525,7 @@ __all__ = [
     "approx_price_quantiles_by_category", "upsert_monthly_sales", "monthly_count_standardize",
     "monthly_panel_completion", "price_carry_forward", "nearest_month_price", "sales_sequence_windows",
     "shop_item_label_encoding", "sales_sequence_vectors", "sequence_forecast_model", "monthly_sales_submission",
+    "sales_key_audit",
 ]
 
 

@@ -1,4 +1,4 @@
-"""Reports on the sales tables: their keys, revenue, merged shops, id ranges and the season.
+"""Reports on the sales tables: revenue, merged shops, id ranges and the season.
 
 Each report reduces the daily records to counts per key first, so joins with the
 catalogue and the shop list see a few rows per key however often one is sold.
@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.profile import bootstrap_mean_ci
-from tessera.operators.relational import key_audit
 from tessera.plans.sales import CLEAN_SALES_SQL, clean_sales, validate_daily_sales
 from tessera.session import checkpoint, new_run_dir
 from tessera.sources.sinks import write_table
@@ -21,43 +20,6 @@ from tessera.sources.tables import read_table
 PANELS = 10
 
 
-def sales_key_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and keys that point nowhere, and keys never used, for each relation between the sales tables."""
-    shops, groups, items, requests = (read_table(spark, root, t) for t in ("shop_list", "item_groups", "catalog_items", "forecast_requests"))
-    sold = checkpoint(read_table(spark, root, "daily_sales").groupBy("shop_id", "item_id").agg(F.count(F.lit(1)).alias("records")))
-    audits = {
-        "sales_shop": key_audit(sold, shops, ["shop_id"], "records"),
-        "sales_item": key_audit(sold, items, ["item_id"], "records"),
-        "item_category": key_audit(items, groups, ["item_category_id"]),
-        "request_shop": key_audit(requests, shops, ["shop_id"]),
-        "request_item": key_audit(requests, items, ["item_id"]),
-        "request_history": key_audit(requests, sold, ["shop_id", "item_id"]),
-    }
-    return reduce(DataFrame.unionByName, [a.select(F.lit(name).alias("relation"), "*") for name, a in audits.items()])
-
-
-SALES_KEY_AUDIT_SQL = """
-WITH s(relation, a, b) AS (
-  SELECT 'sales_shop', shop_id, 0 FROM daily_sales UNION ALL SELECT 'sales_item', item_id, 0 FROM daily_sales
-  UNION ALL SELECT 'item_category', item_category_id, 0 FROM catalog_items
-  UNION ALL SELECT 'request_shop', shop_id, 0 FROM forecast_requests UNION ALL SELECT 'request_item', item_id, 0 FROM forecast_requests
-  UNION ALL SELECT 'request_history', shop_id, item_id FROM forecast_requests),
-t(relation, a, b) AS (
-  SELECT 'sales_shop', shop_id, 0 FROM shop_list UNION SELECT 'sales_item', item_id, 0 FROM catalog_items
-  UNION SELECT 'item_category', item_category_id, 0 FROM item_groups
-  UNION SELECT 'request_shop', shop_id, 0 FROM shop_list UNION SELECT 'request_item', item_id, 0 FROM catalog_items
-  UNION SELECT 'request_history', shop_id, item_id FROM daily_sales),
-orphans AS (SELECT * FROM s ANTI JOIN t USING (relation, a, b)),
-unused AS (SELECT * FROM t ANTI JOIN s USING (relation, a, b)),
-r AS (SELECT unnest(['sales_shop', 'sales_item', 'item_category', 'request_shop', 'request_item', 'request_history']) AS relation)
-SELECT relation, (SELECT count(*) FROM s WHERE s.relation = r.relation) AS rows,
-       (SELECT count(*) FROM orphans o WHERE o.relation = r.relation) AS orphan_rows,
-       (SELECT count(DISTINCT (a, b)) FROM orphans o WHERE o.relation = r.relation AND a IS NOT NULL AND b IS NOT NULL) AS orphan_keys,
-       (SELECT count(*) FROM unused u WHERE u.relation = r.relation AND a IS NOT NULL AND b IS NOT NULL) AS unused_keys
-FROM r
-"""
-
-
 def _one_value(spark: SparkSession, root: str, table: str, key: str, value: str) -> DataFrame:
     """A table's value for each key; a key listed twice has one, so joins never multiply records."""
     return read_table(spark, root, table).groupBy(key).agg(F.min(value).alias(value))

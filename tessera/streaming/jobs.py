@@ -38,9 +38,9 @@ def stream_monthly_shop_units(spark: SparkSession, root: str, path: str | None =
     """Units and counted records per shop and month, kept current from a stream of daily sales.
 
     Each micro-batch is validated (invalid rows go to a per-batch quarantine
-    partition), and its clean records are merged into the idempotent monthly
+    partition and are counted by reason in ``invalid_counts``), and its clean records are merged into the idempotent monthly
     store, which counts a record once across the whole stream however late it
-    arrives.  A replayed batch rewrites its own quarantine partition and adds
+    arrives.  A replayed batch rewrites its own partitions and adds
     no record twice.
     """
     path = path or new_run_dir(spark, "stream_monthly_shop_units")
@@ -48,8 +48,10 @@ def stream_monthly_shop_units(spark: SparkSession, root: str, path: str | None =
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         clean, quarantined = validate_daily_sales(batch)
-        (quarantined.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{path}/quarantine"))
+        counts = quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
+        for name, side in (("quarantine", quarantined), ("invalid_counts", counts)):
+            (side.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{path}/{name}"))
         store.merge(clean)
 
     run_batches(_stream(spark, root, "daily_sales"), handle, f"{path}/checkpoint")

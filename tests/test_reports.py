@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from tessera.operators.profile import bootstrap_mean_ci
 from tessera.operators.relational import key_audit
-from tessera.plans import games, rentals, sales_reports
+from tessera.plans import games, rentals, sales, sales_reports
 from tessera.sources.csv_files import combine_csv
 
 
@@ -65,3 +65,11 @@ def test_filled_wind_speeds_beat_no_model(spark, small_root):
     assert len(folds) == 5 and sum(r.n for r in folds) == whole.n
     assert sum(r.n * r.rmse**2 for r in folds) == pytest.approx(whole.n * whole.rmse**2)
     assert whole.rmse <= 1.4 * whole.baseline_rmse and all(abs(r.bias) <= r.rmse for r in folds)
+
+
+def test_forecast_covers_every_request(spark, small_root, tmp_path):
+    found = sales.monthly_sales_submission(spark, small_root, str(tmp_path / "out")).collect()
+    wanted = spark.read.parquet(f"{small_root}/forecast_requests.parquet").select("ID").collect()
+    assert sorted(r.ID for r in found) == sorted(r.ID for r in wanted)
+    assert all(0 <= r.item_cnt_month < math.inf for r in found)
+    assert spark.read.parquet(str(tmp_path / "out" / "key_audit")).count() == 6

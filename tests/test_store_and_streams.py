@@ -3,10 +3,11 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from tessera.plans.sales import clean_sales
+from tessera.plans.sales import clean_sales, validate_daily_sales
 from tessera.session import shared_dir
 from tessera.sources.monthly_store import MonthlySalesStore, monthly_totals
-from tessera.streaming.jobs import stream_gate_retention
+from tessera.sources.tables import read_table
+from tessera.streaming.jobs import stream_gate_retention, stream_monthly_shop_units
 
 
 def _rows(df):
@@ -32,3 +33,10 @@ def test_stream_resumes_to_same_result(spark, small_root):
     again = sorted(tuple(r) for r in stream_gate_retention(spark, small_root, path).collect())
     assert first == again
     assert os.path.basename(path).startswith("test-stream-")
+
+
+def test_stream_counts_invalid_rows(spark, odd_root, tmp_path):
+    stream_monthly_shop_units(spark, odd_root, str(tmp_path)).count()
+    invalid = validate_daily_sales(read_table(spark, odd_root, "daily_sales"))[1]
+    counted = spark.read.parquet(f"{tmp_path}/invalid_counts").groupBy("reason").sum("records").collect()
+    assert counted and dict(map(tuple, counted)) == dict(map(tuple, invalid.groupBy("reason").count().collect()))
