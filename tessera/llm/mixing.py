@@ -18,6 +18,7 @@ from tessera.session import checkpoint
 _ROUNDS = 24
 _PER_ROW = 4096  # slots made from one row
 _PER_BUCKET = 1000  # documents of all sources placed in one bucket
+_SPACES = " \t\n\x0b\f\r"
 #: Before each word, but not within the white space that follows a word.
 _BEFORE_WORDS = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 
@@ -121,7 +122,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), volume: fl
     place = Window.partitionBy("source_no", "bucket").orderBy("id", F.xxhash64("text"))
     rows = rows.withColumn("start", F.coalesce(F.sum("size").over(inner), F.lit(0))).withColumn("nth", F.row_number().over(place))
     rows = rows.join(totals, ["source_no", "bucket"]).withColumn("start", F.col("start") + F.col("base"))
-    rows = rows.withColumn("row", F.struct("source_no", "bucket", "nth")).withColumn("tokens", F.split(F.ltrim("text"), _BEFORE_WORDS))
+    rows = rows.withColumn("row", F.struct("source_no", "bucket", "nth")).withColumn("tokens", F.split(F.ltrim("text", F.lit(_SPACES)), _BEFORE_WORDS))
 
     first, last = F.floor(F.col("start") / F.col("block_words")), F.floor((F.col("start") + F.col("size") - 1) / F.col("block_words"))
     pieces = rows.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(first, last))))

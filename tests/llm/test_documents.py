@@ -108,6 +108,12 @@ def test_mix_takes_what_the_targets_say(spark, documents, no_documents, small_ro
     assert mixing.mix(no_documents).count() == 0
 
 
+def test_mix_keeps_words_after_leading_white_space(spark):
+    table = spark.createDataFrame([(1, "\n\t one  two\nthree ", "s")], "doc_id long, text string, source string")
+    rows = mixing.mix(table, weights=(1,), volume=1.0).collect()
+    assert [(r.text, r.mix.taken) for r in rows] == [("one  two\nthree ", 3)]
+
+
 def test_permutation_is_one(spark):
     for n in (1, 2, 13, 1000):
         assert sorted(r[0] for r in spark.range(n).select(mixing.permuted(F.col("id"), F.lit(n), F.lit(5))).collect()) == list(range(n))
