@@ -49,9 +49,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every piece, and whether they decode to its text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = docs.select("doc_id", "source", "text", byte_bpe.encode(spark, "text", ranks).alias("ids"))
-    same = byte_bpe.decode(spark, "ids", ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("decodes"))
+    coded = docs.select("doc_id", "source", "text", byte_bpe.round_trip(spark, "text", ranks).alias("coded")).select("*", "coded.*")
+    same = F.col("data") == F.coalesce("text", F.lit("")).cast("binary")
+    return coded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("decodes"))
 
 
 STAGES = [

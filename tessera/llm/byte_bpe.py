@@ -98,7 +98,7 @@ class ByteBpe:
         self.token_lengths = np.array([len(t) for t in vocabulary], np.int64)
         self.token_starts = np.cumsum(self.token_lengths) - self.token_lengths
         self.split = regex.compile(SPLIT)
-        self.encoder = PieceEncoder(self.encode_pieces)
+        self.encoder = PieceEncoder(self.encode_pieces, max_pieces=400_000)
 
     @classmethod
     def from_file(cls, path: str) -> ByteBpe:
@@ -114,8 +114,8 @@ class ByteBpe:
         """Merge the bytes of pre-tokens; returns all tokens and their number in each pre-token."""
         n = len(data)
         token = np.append(self.byte_ids[data], -1)
-        word = np.repeat(np.arange(len(lengths)), lengths)
-        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        word = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         ends = np.cumsum(lengths)[lengths > 0]
         after[ends - 1] = n  # position n stands for "none"
         before[(ends - lengths[lengths > 0])] = n
@@ -175,16 +175,18 @@ class ByteBpe:
         found = [self.split.findall(p) for p in pieces]
         distinct: dict[str, int] = {}
         word = np.fromiter((distinct.setdefault(w, len(distinct)) for f in found for w in f), np.int64)
+        owner = np.repeat(np.arange(len(pieces)), [len(f) for f in found])
         raw = [w.encode() for w in distinct]
-        ids, counts = self.merge(np.frombuffer(b"".join(raw), np.uint8), np.array([len(w) for w in raw], np.int64))
+        data, sizes = np.frombuffer(b"".join(raw), np.uint8), np.array([len(w) for w in raw], np.int64)
+        del found, distinct, raw  # the merges need that memory
+        ids, counts = self.merge(data, sizes)
         starts, lengths = np.cumsum(counts) - counts, counts[word]
-        owner = np.repeat(np.arange(len(pieces)), [len(f) for f in found])
         return ids[spans(starts[word], lengths)], np.bincount(owner, lengths, len(pieces)).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of each text as a list array; null and empty texts give an empty list."""
         parts = []
-        for piece in text_pieces(texts):
+        for piece in text_pieces(texts, 4 << 20):
             ids, offsets = self.encoder(piece)
             parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
@@ -239,3 +241,20 @@ def decode(spark: SparkSession, ids: Column | str, ranks_path: str) -> Column:
         return _loaded(name).decode(tokens)
 
     return data(ids)
+
+
+def round_trip(spark: SparkSession, text: Column | str, ranks_path: str) -> Column:
+    """A struct of a text's token ids and ``data``, the bytes that these ids decode to.
+
+    Same as :func:`encode` and then :func:`decode`, but each text is encoded once:
+    Spark would evaluate the inner function again for each use of the ids.
+    """
+    name = _shipped(spark, ranks_path)
+
+    @arrow_udf("struct<ids: array<int>, data: binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        bpe = _loaded(name)
+        ids = bpe.encode(texts)
+        return pa.StructArray.from_arrays([ids, bpe.decode(ids)], ["ids", "data"])
+
+    return both(text)

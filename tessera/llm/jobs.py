@@ -29,9 +29,8 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document; digests of its ids and of the decoded bytes."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    encoded = _table(spark, root, "documents").select("doc_id", byte_bpe.encode(spark, "text", ranks).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", byte_bpe.decode(spark, "ids", ranks).alias("data"))
-    return decoded.select(
+    coded = _table(spark, root, "documents").select("doc_id", byte_bpe.round_trip(spark, "text", ranks).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

@@ -37,6 +37,10 @@ def test_columns_round_trip(spark, documents, no_documents):
     for row in encoded.select("text", byte_bpe.decode(spark, "ids", RANKS).alias("data")).collect():
         assert bytes(row.data).decode() == (row.text or "")
     assert no_documents.select(byte_bpe.encode(spark, "text", RANKS)).count() == 0
+    both = encoded.select("ids", byte_bpe.round_trip(spark, "text", RANKS).alias("coded"), "text")
+    for row in both.collect():
+        assert row.coded.ids == row.ids and bytes(row.coded.data).decode() == (row.text or "")
+    assert no_documents.select(byte_bpe.round_trip(spark, "text", RANKS)).count() == 0
 
 
 @pytest.mark.parametrize("ids", [[], [0], [255, 256, 65535, 65536, 2**32 - 1], np.random.default_rng(0).integers(0, 70_000, 5000)])
