@@ -199,9 +199,10 @@ def kde(df: DataFrame, value: str, by: Sequence[str], grid_by: Sequence[str], po
     """Gaussian kernel density on a grid, Scott's bandwidth h = s * n^(-1/5) per group.
 
     The grid runs from the minimum to the maximum of ``value`` over each
-    ``grid_by`` group (a subset of ``by``).  Each row is expanded over the
-    grid and summed with map-side partial aggregation, so only one row per
-    (group, point) per task reaches the shuffle.  Groups with n < 2 or s = 0
+    ``grid_by`` group (a subset of ``by``).  Equal values are counted first;
+    each distinct value is expanded over the grid and summed with map-side
+    partial aggregation, so only one row per (group, point) per task reaches
+    the shuffle.  Groups with n < 2 or s = 0
     produce no rows.
     """
     x = F.col(value).cast("double")
@@ -212,14 +213,14 @@ def kde(df: DataFrame, value: str, by: Sequence[str], grid_by: Sequence[str], po
     rng = base.groupBy(*grid_by).agg(F.min(x).alias("_gmin"), F.max(x).alias("_gmax"))
     params = stats.join(rng, list(grid_by))
     step = (F.col("_gmax") - F.col("_gmin")) / F.lit(points - 1)
-    expanded = (base.select(*by, x.alias("_x")).join(params, list(by))
-                .select(*by, "_n", "_h", "_x", "_gmin", "_gmax",
+    expanded = (base.groupBy(*by, x.alias("_x")).agg(F.count(F.lit(1)).alias("_w")).join(params, list(by))
+                .select(*by, "_n", "_h", "_x", "_w", "_gmin", "_gmax",
                         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")))
     g = F.when(F.col("point") == points - 1, F.col("_gmax")).otherwise(F.col("_gmin") + F.col("point") * step)
     u = (g - F.col("_x")) / F.col("_h")
     contrib = F.exp(-0.5 * u * u) / (F.col("_h") * F.lit(math.sqrt(2 * math.pi)))
     return (expanded.withColumn("g", g).groupBy(*by, "point", "g")
-            .agg((F.sum(contrib) / F.first("_n")).alias("density"))
+            .agg((F.sum(F.col("_w") * contrib) / F.first("_n")).alias("density"))
             .select(*by, F.col("point").cast("int").alias("point"), "g", "density"))
 
 
@@ -227,7 +228,8 @@ def kde_2d(df: DataFrame, x: str, y: str, by: Sequence[str], points: int = 25) -
     """Bivariate Gaussian kernel density on a points x points grid per group.
 
     The bandwidth matrix is Scott's factor n^(-1/6) squared times the sample
-    covariance; the grid spans each group's range of x and y.
+    covariance; the grid spans each group's range of x and y.  Equal points are
+    counted first, so only distinct ones are expanded over the grid.
     """
     xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
     base = df.filter(xs.isNotNull() & ys.isNotNull()).select(*by, xs.alias("_x"), ys.alias("_y"))
@@ -240,7 +242,7 @@ def kde_2d(df: DataFrame, x: str, y: str, by: Sequence[str], points: int = 25) -
           .withColumn("_det", F.col("_a") * F.col("_d") - F.col("_b") * F.col("_b"))
           .filter((F.col("_n") >= 3) & (F.col("_det") > 0)))
     grid = F.explode(F.sequence(F.lit(0), F.lit(points * points - 1)))
-    ex = base.join(st, list(by)).select("*", grid.alias("_cell"))
+    ex = base.groupBy(*by, "_x", "_y").agg(F.count(F.lit(1)).alias("_w")).join(st, list(by)).select("*", grid.alias("_cell"))
     ix, iy = (F.col("_cell") / points).cast("int"), F.pmod(F.col("_cell"), F.lit(points))
     gx = F.col("_x0") + ix * (F.col("_x1") - F.col("_x0")) / F.lit(points - 1)
     gy = F.col("_y0") + iy * (F.col("_y1") - F.col("_y0")) / F.lit(points - 1)
@@ -248,7 +250,7 @@ def kde_2d(df: DataFrame, x: str, y: str, by: Sequence[str], points: int = 25) -
     quad = (F.col("_d") * dx * dx - 2 * F.col("_b") * dx * dy + F.col("_a") * dy * dy) / F.col("_det")
     dens = F.exp(-0.5 * quad) / (F.lit(2 * math.pi) * F.sqrt(F.col("_det")))
     return (ex.groupBy(*by, ix.alias("ix"), iy.alias("iy"), gx.alias("gx"), gy.alias("gy"))
-            .agg((F.sum(dens) / F.first("_n")).alias("density")))
+            .agg((F.sum(F.col("_w") * dens) / F.first("_n")).alias("density")))
 
 
 def bootstrap_mean_ci(df: DataFrame, value: str, by: Sequence[str], replicates: int = 1000, seed: int = 7,
