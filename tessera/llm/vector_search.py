@@ -49,21 +49,24 @@ def learn_codes(sample: np.ndarray, k: int, bits: int = 64, recall: float = 0.98
     """Learn codes by iterative quantisation, and the radius with the given recall on the sample.
 
     Neighbours in a sample are farther apart than in the whole table, so the
-    radius is on the safe side.
+    radius is on the safe side.  Equal vectors count once: copies are at distance
+    0 and would hide how far other neighbours are.  The result doesn't depend on
+    the order of the rows.
     """
-    unit = _unit(sample)
+    draw = np.random.default_rng(0)
+    unit = _unit(np.unique(sample, axis=0))
     mean = unit.mean(axis=0)
-    _, axes = np.linalg.eigh(np.cov((unit - mean).T).reshape(len(mean), len(mean)))
+    _, axes = np.linalg.eigh((unit - mean).T @ (unit - mean))
     axes = axes[:, ::-1][:, :bits]
     projected = (unit - mean) @ axes
-    turn = np.linalg.qr(np.random.default_rng(0).normal(size=(axes.shape[1],) * 2))[0]
+    turn = np.linalg.qr(draw.normal(size=(axes.shape[1],) * 2))[0]
     for _ in range(rounds):
         u, _, v = np.linalg.svd(np.sign(projected @ turn).T @ projected)
         turn = (u @ v).T
     codes = BinaryCodes(mean, axes @ turn, 0)
-    own = codes.encode(sample)
+    own = codes.encode(unit)
     far = []
-    for q in range(min(500, len(sample))):
+    for q in draw.permutation(len(unit))[:500]:
         nearness = unit @ unit[q]
         nearness[q] = -2
         far.append(_distance(own[np.argsort(-nearness)[:k]], own[q]))
@@ -92,7 +95,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, max_sample: int = 20
     """The ``k`` nearest found vectors of each query, by cosine, the query's own row left out.
 
     Both tables have vec_id and embedding.  Codes are learned on about
-    ``max_sample`` vectors chosen by a hash; every vector is indexed.  Blocks of
+    ``max_sample`` distinct vectors chosen by a hash; every vector is indexed.  Blocks of
     queries meet blocks of vectors.  A query with fewer than ``k`` vectors within
     the radius is compared with all.  Vectors that are null, zero, of another
     length than most, or that hold null or non-finite components take no part; nor
@@ -102,14 +105,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, max_sample: int = 20
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     usable = F.col("vec_id").isNotNull() & F.coalesce(~F.exists("embedding", bad) & F.exists("embedding", lambda x: x != 0), F.lit(False))
     vectors, queries = (x.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(usable) for x in (vectors, queries))
-    lengths = sorted(vectors.groupBy(F.size("embedding").alias("length")).count().collect(), key=lambda r: (-r["count"], r.length))
+    sizes = vectors.groupBy(F.size("embedding").alias("length")).agg(F.count("*").alias("n"), F.approx_count_distinct(F.xxhash64("embedding")).alias("kinds"))
+    lengths = sorted(sizes.collect(), key=lambda r: (-r.n, r.length))
     schema = "query_id long, vec_id long, score double"
     if not lengths:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    length, count = lengths[0]
+    length, count, kinds = lengths[0]
     vectors, queries = (x.where(F.size("embedding") == length) for x in (vectors, queries))
-    share = min(1.0, max_sample / count)
-    sample = vectors.where(F.pmod(F.xxhash64("vec_id", F.lit(3)), F.lit(1_000_000)) < max(1, int(share * 1_000_000))).select("embedding").toArrow()
+    share = min(1.0, max_sample / kinds)
+    sample = vectors.select("embedding").where(F.pmod(F.xxhash64("embedding", F.lit(3)), F.lit(1_000_000)) < max(1, int(share * 1_000_000))).distinct().toArrow()
     sample = sample["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, length)
     codes = learn_codes(sample, k) if len(sample) > max(k, 2) else None
 

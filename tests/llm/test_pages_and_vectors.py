@@ -52,3 +52,19 @@ def test_nearest_vectors_against_all(spark):
     few = vectors.where("vec_id < 3")
     assert vector_search.nearest(few, few.where(F.col("vec_id") == 0), k=5).count() == 2
     assert vector_search.nearest(few.limit(0), few, k=5).count() == 0
+
+
+def test_nearest_vectors_behind_many_copies(spark):
+    draw = np.random.default_rng(7)
+    table = draw.normal(size=(3000, 8))
+    table[:1000] = table[0]  # the copies come first
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>").coalesce(1)
+    asked = np.arange(1001, 3000, 21)
+    found = vector_search.nearest(vectors, vectors.where("vec_id > 1000 and (vec_id - 1001) % 21 = 0"), k=5).collect()
+    unit = table / np.sqrt((table**2).sum(axis=1, keepdims=True))
+    hits = 0
+    for q in asked:
+        score = unit @ unit[q]
+        score[q] = -2
+        hits += len({r.vec_id for r in found if r.query_id == q} & set(np.lexsort((np.arange(3000), -score))[:5].tolist()))
+    assert hits / (5 * len(asked)) >= 0.95
