@@ -4,8 +4,9 @@ The standard library's parser streams a page as events.  They give one line for
 each block of text, with its tags and the elements around it.  Lines of menus,
 notices, forms and the like, known by element or by class, id or role, can't be
 content.  For all lines the ratio of text to tags is smoothed with a Gaussian and
-split by a threshold; the lines above it mark the content, and the element that
-holds them gives the article, including its short lines.
+split by a threshold.  The lines above it, headings, paragraphs and sentences mark
+the content, and the element that holds them all gives the article, including its
+short lines.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ NO_CONTENT_NAMES = frozenset(
     copyright discussion disqus footer gdpr masthead menu modal nav navbar navigation navigationbar newsletter notice notices pager pagination popup
     promo promoted promotion related replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Elements that hold text of an article, not links or labels around it.
+_TEXT = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre figcaption".split())
+_SENTENCE_ENDS = tuple(".!?…。！？؟।")
 _P_ENDS_BEFORE = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -138,14 +142,17 @@ def main_text(html: str | None) -> str:
     if not dense.any():
         dense = content
 
-    # Text above the threshold in each element; the article is the smallest that holds nearly all of it.
-    inside = [0.0] * len(page.parent)
-    for k in np.flatnonzero(dense):
-        inside[lines[k][3]] += size[k]
+    # Marked lines in each element: those above the threshold, and headings, paragraphs and sentences, however short.
+    # Without an article element, the article is the smallest element that holds them all.
+    inside, marked = [0] * len(page.parent), [0] * len(page.parent)
+    for k in np.flatnonzero(content):
+        inside[lines[k][3]] += int(dense[k])
+        marked[lines[k][3]] += int(dense[k] or page.names[lines[k][3]] in _TEXT or lines[k][0].endswith(_SENTENCE_ENDS))
     for k in range(len(inside) - 1, 0, -1):
         inside[page.parent[k]] += inside[k]
+        marked[page.parent[k]] += marked[k]
     named = [k for k, name in enumerate(page.names) if name in ("article", "main") and inside[k] > 0]
-    best = max((k for k in range(len(inside)) if inside[k] >= 0.9 * inside[0]), default=0)
+    best = max(k for k in range(len(marked)) if marked[k] == marked[0])
     if named:
         regions = {k for k in named if page.names[k] == "article"} or set(named)
     else:

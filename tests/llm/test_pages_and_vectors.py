@@ -19,6 +19,16 @@ def test_main_text_with_and_without_article_element():
     assert [html_text.main_text(x) for x in (None, "", "<nav>Menu</nav>", "plain   words", "<p>a <")] == ["", "", "", "plain words", "a <"]
 
 
+def test_main_text_keeps_title_and_short_sections_beside_the_story():
+    # Made-up pages.
+    story = " ".join(["A long sentence of the story that goes on for a while."] * 40)
+    assert html_text.main_text(f"<body><h1>Title</h1><div>{story}</div></body>") == f"Title\n{story}"
+    parts = ["Title", "A short introduction.", *[story] * 6, "Last section", "Thanks.", "The end."]
+    first, *rest = parts
+    page = f"<h1>{first}</h1><div><p>{rest[0]}</p></div><div>{''.join(f'<p>{x}</p>' for x in rest[1:7])}</div><div><h2>{rest[7]}</h2><p>{rest[8]}</p></div><div>{rest[9]}</div>"
+    assert html_text.main_text(f"<body><nav>Menu</nav>{page}<footer>Imprint</footer></body>") == "\n".join(parts)
+
+
 def test_archives_store_equal_payloads_once(spark):
     rows = [(1, "http://a/ b\r\nX: y", "same"), (2, None, "same"), (3, "http://c", "other é"), (4, "http://d", None), (5, "http://e", ""), (None, "http://f", "same"), (7, "http://g", "x\r\n\r\ny" * 9999)]
     pages = spark.createDataFrame([(*r, "odd") for r in rows], "page_id long, url string, html string, digest string")
