@@ -3,7 +3,8 @@
 The standard library's parser streams a page as events.  They give one line for
 each block of text, with its tags and the elements around it.  Lines of menus,
 notices, forms and the like, known by element or by class, id or role, can't be
-content.  For all lines the ratio of text to tags is smoothed with a Gaussian and
+content.  Names that are also topics, such as "discussion", only count for blocks
+that have little text for their tags.  For all lines the ratio of text to tags is smoothed with a Gaussian and
 split by a threshold.  The lines above it, headings, paragraphs and sentences mark
 the content, and the element that holds them all gives the article, including its
 short lines.
@@ -33,9 +34,16 @@ INLINE = frozenset(
 #: Words in class, id and role that mark menus, notices, adverts, reader comments and the like.
 NO_CONTENT_NAMES = frozenset(
     """ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
-    copyright discussion disqus footer gdpr masthead menu modal nav navbar navigation navigationbar newsletter notice notices pager pagination popup
-    promo promoted promotion related replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split()
+    copyright disqus footer gdpr masthead menu modal nav navbar navigation navigationbar newsletter pager pagination popup
+    promo promoted promotion replies respond sidebar signup skip sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Words in class and id that mark such blocks or name the topic of a section.
+TOPIC_NAMES = frozenset("discussion notice notices related search share sharing social".split())
+#: Words that name the topic of a section inside an article, and mark other blocks elsewhere.
+ARTICLE_TOPIC_NAMES = frozenset("advertisement advertising consent cookie cookies copyright navigation promotion sponsor".split())
+#: Characters outside links for each tag, below which a block with such a name is no text.
+_LEAST_RATIO = 5
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that hold text of an article, not links or labels around it.
 _TEXT = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre figcaption".split())
 _SENTENCE_ENDS = tuple(".!?…。！？؟।")
@@ -44,28 +52,32 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class _Lines(HTMLParser):
-    """Collects lines as (text, tags, whether it may be content, elements around it)."""
+    """Collects lines as (text, tags, whether it may be content, element around it, characters in links)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = [("", 0, True)]  # tag, number of the element, may be content
         self.parent, self.names = [0], [""]
         self.text: list[str] = []
-        self.tags = 0
-        self.lines: list[tuple[str, int, bool, int]] = []
+        self.tags = self.linked = 0
+        self.in_link = False
+        self.topics: set[int] = set()  # elements named by a word that may be a topic
+        self.lines: list[tuple[str, int, bool, int, int]] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             _, element, content = self.open[-1]
-            self.lines.append((text, self.tags, content, element))
+            self.lines.append((text, self.tags, content, element, self.linked))
             self.tags = 0
-        self.text = []
+        self.text, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
         if tag in INLINE:
             if tag == "br":
                 self.text.append(" ")
+            elif tag == "a":
+                self.in_link = any(name == "href" for name, _ in attrs)
             self.tags += 1
             return
         self.end_line()
@@ -74,21 +86,35 @@ class _Lines(HTMLParser):
             return
         if tag in _P_ENDS_BEFORE or tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
             self.close_implied(tag)
-        content = self.open[-1][2] and tag not in NO_CONTENT and not (tag == "header" and "article" not in (o[0] for o in self.open))
+        in_article = any(o[0] == "article" for o in self.open)
+        content = self.open[-1][2] and tag not in NO_CONTENT and (tag != "header" or in_article)
         if content and attrs and tag not in ("html", "body", "main", "article"):
-            content = not self.named_otherwise(attrs)
+            content, topic = self.named(tag, attrs, in_article)
+            if topic:
+                self.topics.add(len(self.parent))
         self.parent.append(self.open[-1][1])
         self.names.append(tag)
         self.open.append((tag, len(self.parent) - 1, content))
 
     @staticmethod
-    def named_otherwise(attrs) -> bool:
+    def named(tag: str, attrs, in_article: bool) -> tuple[bool, bool]:
+        """Whether an element may be content by its attributes, and whether one of its names may be a topic."""
+        topic = False
         for name, value in attrs:
-            if name in ("class", "id", "role") and value and not NO_CONTENT_NAMES.isdisjoint(x.lower() for x in _NAME_PARTS.findall(value)):
-                return True
             if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-        return False
+                return False, False
+            if name not in ("class", "id", "role") or not value or name == "id" and tag in _HEADINGS:  # a heading's id repeats its text
+                continue
+            words = {x.lower() for x in _NAME_PARTS.findall(value)}
+            if name == "role":
+                if words & (NO_CONTENT_NAMES | TOPIC_NAMES):
+                    return False, False
+                continue
+            topics = words & (TOPIC_NAMES | ARTICLE_TOPIC_NAMES if in_article else TOPIC_NAMES)
+            if words & NO_CONTENT_NAMES - topics:
+                return False, False
+            topic = topic or bool(topics)
+        return True, topic
 
     def close_implied(self, tag: str) -> None:
         """Close a paragraph or list item that the new element ends without an end tag."""
@@ -102,6 +128,7 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag):
         self.tags += 1
         if tag in INLINE:
+            self.in_link = self.in_link and tag != "a"
             return
         self.end_line()
         for k in range(len(self.open) - 1, 0, -1):
@@ -111,6 +138,26 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data):
         self.text.append(data)
+        if self.in_link:
+            self.linked += len(data)
+
+    def little_text(self) -> set[int]:
+        """Elements named by a possible topic that have little text outside links for their tags, and all inside them."""
+        if not self.topics:
+            return set()
+        plain, tags = [0] * len(self.parent), [0] * len(self.parent)
+        for text, n, content, element, linked in self.lines:
+            if content:
+                plain[element] += max(0, len(text) - linked)
+                tags[element] += n
+        for k in range(len(plain) - 1, 0, -1):
+            plain[self.parent[k]] += plain[k]
+            tags[self.parent[k]] += tags[k]
+        found = set()
+        for k in range(1, len(plain)):
+            if self.parent[k] in found or k in self.topics and plain[k] < _LEAST_RATIO * tags[k]:
+                found.add(k)
+        return found
 
 
 def _smooth(values: np.ndarray, width: float = 1.0) -> np.ndarray:
@@ -133,7 +180,8 @@ def main_text(html: str | None) -> str:
     page.close()
     page.end_line()
     lines = page.lines
-    content = np.array([x[2] for x in lines], bool)
+    dropped = page.little_text()
+    content = np.array([x[2] and x[3] not in dropped for x in lines], bool)
     if not content.any():
         return ""
     size = np.array([len(x[0]) for x in lines], float)
@@ -162,7 +210,7 @@ def main_text(html: str | None) -> str:
     within = [k in regions for k in range(len(page.parent))]
     for k in range(1, len(within)):
         within[k] = within[k] or within[page.parent[k]]
-    return "\n".join(text for text, _, ok, element in lines if ok and within[element])
+    return "\n".join(line[0] for line, ok in zip(lines, content) if ok and within[line[3]])
 
 
 @arrow_udf(StringType())

@@ -29,6 +29,16 @@ def test_main_text_keeps_title_and_short_sections_beside_the_story():
     assert html_text.main_text(f"<body><nav>Menu</nav>{page}<footer>Imprint</footer></body>") == "\n".join(parts)
 
 
+def test_main_text_keeps_sections_named_like_menus():
+    # Made-up page.
+    page = """<h1>Paper</h1><p>We study a question and give an answer.</p><h2 id="related-work">Related work</h2><p>Others came first.</p>
+    <h2 id="search">Search</h2><p>We look at all <a href="#1">[1]</a> states.</p><section id="discussion"><h2>Discussion</h2><p>The results agree with theory.</p></section>
+    <div class="share"><span>Share</span> <a href="x">by mail</a> <a href="y">as a link</a></div><div class="related"><h3>More</h3><ul><li><a href="z">Another long title of a paper</a></li></ul></div>"""
+    text = ["Paper", "We study a question and give an answer.", "Related work", "Others came first.", "Search", "We look at all [1] states.", "Discussion", "The results agree with theory."]
+    for around in ("article", "div"):
+        assert html_text.main_text(f"<body><{around}>{page}</{around}></body>").split("\n") == text
+
+
 def test_archives_store_equal_payloads_once(spark):
     rows = [(1, "http://a/ b\r\nX: y", "same"), (2, None, "same"), (3, "http://c", "other é"), (4, "http://d", None), (5, "http://e", ""), (None, "http://f", "same"), (7, "http://g", "x\r\n\r\ny" * 9999)]
     pages = spark.createDataFrame([(*r, "odd") for r in rows], "page_id long, url string, html string, digest string")
