@@ -1,6 +1,7 @@
 import datetime
 
 import numpy as np
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tessera.operators.panel import complete_panel
 from tessera.operators.profile import correlation_matrix, describe_numeric, histogram
 from tessera.operators.relational import drop_extreme, nearest_period
 from tessera.operators.evaluation import consecutive_folds
+from tessera.session import checkpoint
 
 
 def test_describe_quartiles(spark):
@@ -102,3 +104,16 @@ def test_boosted_errors_fall_with_more_trees(spark):
     data = spark.createDataFrame(rows, ["tree", "label", "fold"])
     errors = cross_validated_errors(data, [1, 3], [1, 10, 100], 3)
     assert all(errors[d, 100] < errors[d, 10] < errors[d, 1] for d in (1, 3)) and errors[3, 100] < 0.2
+
+
+def test_boosted_trees_learn_from_all_rows(spark):
+    n = 150_000
+    rows = spark.range(n).selectExpr("cast(id % 2 as double) as x", "cast(pmod(xxhash64(id), 1000) as double) + id % 2 as label", "cast(id % 3 as int) as fold")
+    data = checkpoint(VectorAssembler(inputCols=["x"], outputCol="tree").transform(rows))
+    errors = cross_validated_errors(data, [1], [1], 3, rate=1.0)
+    x, y, fold = data.select("x", "label", "fold").toPandas().to_numpy().T
+    expected = []
+    for out in range(3):
+        mean = np.array([y[(x == side) & (fold != out)].mean() for side in (0, 1)])
+        expected.append(np.sqrt(((mean[x.astype(int)] - y)[fold == out] ** 2).mean()))
+    assert abs(errors[1, 1] - np.mean(expected)) < 1e-8
