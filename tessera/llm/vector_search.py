@@ -1,10 +1,10 @@
 """Nearest vectors by cosine through an index of learned binary codes.
 
 A rotation learned on principal components turns a vector into bits.  A code is
-split into substrings, each with an index of its own.  Two codes within a
-Hamming radius are, in some substring, within the radius divided by the number of
-substrings; so probing each index that far finds every code within the radius.
-The vectors behind them are then compared exactly.
+split into substrings.  Two codes within a Hamming radius are, in some substring,
+within the radius divided by the number of substrings; so comparing the distinct
+substrings of a block that far finds every code within the radius.  The vectors
+behind them are then compared exactly.
 """
 
 from __future__ import annotations
