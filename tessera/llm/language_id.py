@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -23,6 +23,7 @@ from tessera.llm.ragged import sums, text_bytes, text_pieces
 
 _FOLD = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint32)  # A-Z as a-z
 UNKNOWN = "und"
+_LEAST_TEXTS = 5
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray, base: int) -> np.ndarray:
@@ -106,16 +107,22 @@ def build_model(languages: tuple[str, ...], language: np.ndarray, gram: np.ndarr
 def fit(documents: DataFrame, max_bytes: int = 8_000_000) -> ContextModel:
     """Learn from the text and lang of documents; rows without either are left out.
 
-    About ``max_bytes`` bytes of text a language are used, in whole texts chosen
-    by a hash; Spark counts their grams, and only the counts reach the driver.
+    About ``max_bytes`` bytes of distinct texts a language are used, in whole texts
+    chosen by a hash, and at least ``_LEAST_TEXTS`` texts, however long.  Spark
+    counts their grams, and only the counts reach the driver.
     """
     known = documents.select("text", "lang").where("lang is not null and length(text) > 0")
-    sizes = {r.lang: r.n for r in known.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("n")).collect()}
+    place = F.xxhash64("text", F.lit(11))
+    kinds = known.groupBy("lang", place.alias("place")).agg(F.max(F.octet_length("text")).cast("long").alias("n"))
+    sizes = {r.lang: r.n for r in kinds.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = tuple(sorted(sizes))
     if not languages:
         return ContextModel((), np.zeros(256, np.int64), 1, np.zeros(1, np.int32), np.zeros((0, 1), np.float32))
-    share = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, max_bytes / sizes[k]))))
-    chosen = known.where(F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    first = kinds.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place"))).where(F.col("rank") <= _LEAST_TEXTS)
+    least = {r.lang: r.place for r in first.groupBy("lang").agg(F.max("place").alias("place")).collect()}
+    last = {k: 2**63 - 1 if n <= max_bytes else max(least[k], int(max_bytes / n * 2**64) - 2**63) for k, n in sizes.items()}
+    limit = F.create_map(*(x for k in languages for x in (F.lit(k), F.lit(last[k]).cast("long"))))
+    chosen = known.where(place <= limit[F.col("lang")]).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

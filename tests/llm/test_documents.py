@@ -168,3 +168,13 @@ def test_near_duplicates_without_ids_or_with_shared_ids(spark):
     kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted([(0, ""), (0, texts[0]), (5, texts[1]), (5, texts[2])])
+
+
+def test_language_model_keeps_long_texts_and_counts_copies_once(spark):
+    # Made-up texts.
+    texts = [("the cat and the dog were with the other animals " * 50, "en"), ("der Hund und die Katze waren bei den anderen Tieren " * 50, "de")]
+    frame = lambda rows: spark.createDataFrame(rows, "text string, lang string")
+    probe = pa.array([text for text, _ in texts])
+    once = language_id.fit(frame(texts), max_bytes=10).lengths(probe)
+    assert once.argmin(axis=1).tolist() == [1, 0]
+    assert np.array_equal(once, language_id.fit(frame(texts + texts[:1] * 30)).lengths(probe))
