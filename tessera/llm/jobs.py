@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, html_text, language_id, mixing, quality_classifier, quality_rules, simhash, token_store, vector_search, warc
+from tessera.llm import byte_bpe, html_text, language_id, mixing, quality_classifier, quality_rules, simhash, token_counts, token_store, vector_search, warc
 from tessera.session import checkpoint, new_run_dir
 
 
@@ -99,3 +99,10 @@ def mixture(spark: SparkSession, root: str) -> DataFrame:
     pieces = mixing.mix(_table(spark, root, "documents")).select("doc_id", "mix.*")
     same = [F.first(c).alias(c) for c in ("doc_id", "size", "source_size", "target")]
     return pieces.groupBy("row").agg(*same, F.sum("taken").alias("taken")).drop("row")
+
+
+def token_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
+    tokens = token_counts.count_tokens(spark, "text", _tokenizer("piece_bpe_32k.model"))
+    counted = _table(spark, root, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
