@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, html_text, language_id, mixing, quality_classifier, quality_rules, simhash, token_counts, token_store, vector_search, warc
+from tessera.llm import byte_bpe, html_text, language_id, lexical_search, mixing, quality_classifier, quality_rules, simhash, token_counts, token_store, vector_search, warc
 from tessera.session import checkpoint, new_run_dir
 
 
@@ -106,3 +106,8 @@ def token_lengths(spark: SparkSession, root: str) -> DataFrame:
     tokens = token_counts.count_tokens(spark, "text", _tokenizer("piece_bpe_32k.model"))
     counted = _table(spark, root, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), tokens.alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return lexical_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=20)
