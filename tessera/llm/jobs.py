@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, html_text, language_id, lexical_search, mixing, quality_classifier, quality_rules, simhash, token_counts, token_store, vector_search, warc
+from tessera.llm import byte_bpe, html_text, language_id, lexical_search, mixing, phrases, quality_classifier, quality_rules, simhash, token_counts, token_store, vector_search, warc
 from tessera.session import checkpoint, new_run_dir
 
 
@@ -111,3 +111,8 @@ def token_lengths(spark: SparkSession, root: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
     """The 20 documents that match the words of each benchmark item best."""
     return lexical_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=20)
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return phrases.collocations(_table(spark, root, "documents"), top=2000, least=30)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.ragged import text_pieces
-from tessera.llm.words import WordFilter, cut_words
+from tessera.llm.words import PhraseFilter, cut_words, word_hashes
 from tessera.session import checkpoint, new_run_dir
 
 #: Terms consist of ASCII letters and digits and of all characters beyond ASCII.
@@ -45,7 +45,7 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done += len(texts)
 
 
-def build_index(documents: DataFrame, wanted: WordFilter, block_rows: int = 8192) -> DataFrame:
+def build_index(documents: DataFrame, wanted: PhraseFilter, block_rows: int = 8192) -> DataFrame:
     """Blocks of at most ``block_rows`` documents; only terms that ``wanted`` may hold are kept.
 
     A block's own row has no term: its counts are the lengths of the documents,
@@ -69,11 +69,11 @@ def _lists(values: np.ndarray | pa.Array, ends: np.ndarray, missing: np.ndarray,
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind), mask=pa.array(missing))
 
 
-def _index_block(block: int, ids: pa.Array, texts: pa.Array, wanted: WordFilter) -> pa.RecordBatch:
+def _index_block(block: int, ids: pa.Array, texts: pa.Array, wanted: PhraseFilter) -> pa.RecordBatch:
     words, owner, _ = cut_words(texts, _SEPARATORS)
     coded = words.dictionary_encode()
     code, n = coded.indices.to_numpy().astype(np.int64), len(texts)
-    used = wanted(coded.dictionary)[code] if len(code) else np.zeros(0, bool)
+    used = wanted(word_hashes(coded.dictionary))[code] if len(code) else np.zeros(0, bool)
     pairs, counts = np.unique(code[used] * n + owner[used], return_counts=True)
     terms, first = np.unique(pairs // max(n, 1), return_index=True)
     # The block's own row comes first, then a row for each term.
@@ -159,7 +159,7 @@ def search(documents: DataFrame, items: DataFrame, k: int = 20, bundle_items: in
     terms = checkpoint(items.select("bundle", "place", "text").mapInArrow(_terms, "bundle int, place int, term string, repeats long"))
 
     path = new_run_dir(spark, "lexical-index")
-    build_index(documents, WordFilter(terms, "term")).write.parquet(path)
+    build_index(documents, PhraseFilter(terms, "term")).write.parquet(path)
     blocks = spark.read.parquet(path).where("term IS NULL")
     postings = spark.read.parquet(path).where("term IS NOT NULL").drop("doc_ids")
     sizes = blocks.select(F.size(F.filter("counts", lambda n: n > 0)).alias("n"), F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n).alias("terms"))

@@ -6,13 +6,14 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.ragged import text_bytes
 
-_BITS = 20
+_MASK = (1 << 23) - 1
 _CHUNK = 15  # bits of a place inside a bitmap of bitmap_construct_agg
+_FACTOR = 1_000_003
 
 
 def lower_bytes() -> np.ndarray:
@@ -42,26 +43,32 @@ def cut_words(texts: pa.Array, separators: np.ndarray) -> tuple[pa.Array, np.nda
     return words, np.searchsorted(offsets, starts, side="right") - 1, starts
 
 
-def _bucket(value: Column) -> Column:
-    return F.crc32(value.cast("binary")).bitwiseAND(F.lit((1 << _BITS) - 1))
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """Hashes of words, from which :class:`PhraseFilter` hashes phrases."""
+    return np.fromiter((zlib.crc32(w.encode()) for w in words.to_pylist()), np.int64, len(words))
 
 
-class WordFilter:
-    """A set of strings as a bitmap of fixed size, small enough to send to every task.
+class PhraseFilter:
+    """A set of phrases as a bitmap of fixed size (1 MB), small enough to send to every task.
 
-    It says yes to each string of the set and to a few others, so it only saves
-    work: an exact join must follow.
+    It says yes to each phrase of the set and to a few others, so it only saves
+    work.  The words of a phrase are separated by single spaces.
     """
 
-    def __init__(self, df: DataFrame, value: str):
-        bucket = _bucket(F.col(value))
-        chunks = df.groupBy(F.shiftright(bucket, _CHUNK).alias("chunk")).agg(F.bitmap_construct_agg(bucket.bitwiseAND(F.lit((1 << _CHUNK) - 1))).alias("bits"))
-        self.bits = np.zeros((1 << _BITS - _CHUNK, (1 << _CHUNK) // 8), np.uint8)
-        for row in chunks.where("chunk IS NOT NULL").collect():  # at most 32 rows of 4 KB
-            self.bits[row.chunk] = np.frombuffer(row.bits, np.uint8)
-        self.bits = self.bits.reshape(-1)
-
-    def __call__(self, values: pa.Array) -> np.ndarray:
-        """Whether each string may be in the set."""
-        at = np.fromiter((zlib.crc32(v.encode()) for v in values.to_pylist()), np.int64, len(values)) & ((1 << _BITS) - 1)
+    def __init__(self, df: DataFrame, phrase: str = "phrase"):
+        step = lambda h, w: (h * _FACTOR + F.crc32(w.cast("binary"))).bitwiseAND(F.lit(_MASK))
+        bucket = F.aggregate(F.split(phrase, " "), F.lit(0).cast("long"), step)
+        chunks = df.select(bucket.alias("bucket")).groupBy(F.shiftright("bucket", _CHUNK).alias("chunk")).agg(
+            F.bitmap_construct_agg(F.col("bucket").bitwiseAND(F.lit((1 << _CHUNK) - 1))).alias("bits")
+        )
+        bits = np.zeros(((_MASK + 1) >> _CHUNK, (1 << _CHUNK) // 8), np.uint8)
+        for row in chunks.where("chunk IS NOT NULL").collect():  # at most 256 rows of 4 KB
+            bits[row.chunk] = np.frombuffer(row.bits, np.uint8)
+        self.bits = bits.reshape(-1)
+
+    def __call__(self, *hashes: np.ndarray) -> np.ndarray:
+        """Whether each phrase may be in the set; ``hashes`` has an array for each of its words."""
+        at = np.zeros(len(hashes[0]), np.int64)
+        for h in hashes:
+            at = at * _FACTOR + h & _MASK
         return (self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
