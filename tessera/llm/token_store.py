@@ -13,6 +13,7 @@ lists as two unsigned 64-bit integers; the mark ``TOKDAC01``.
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from pyspark.files import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.ragged import PieceEncoder, text_pieces
+from tessera.llm.ragged import PieceEncoder, spans, text_bytes, text_pieces
 from tessera.llm.storage import new_file, open_file
 
 MARK = b"TOKDAC01"
@@ -144,21 +145,87 @@ class TokenFile:
             yield key, parts[-1] if len(parts) == 1 else np.concatenate(parts)
 
 
-@lru_cache(1)
-def _encoder(name: str) -> PieceEncoder:
-    from tokenizers import Tokenizer
+_VISIBLE = np.isin(np.arange(256), np.arange(0x21, 0x7F))
+#: First bytes of characters that are no white space, whatever follows.
+_OPENS = _VISIBLE | (np.arange(256) >= 0x80) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_LETTER = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+_MARK = np.isin(np.arange(256), [*b".,;:!?"])
+#: A piece that a line break sets apart from its neighbours.
+_JOINS = re.compile(r" ?\S(?:.*\S)?", re.DOTALL).fullmatch
+
 
-    tokenizer = Tokenizer.from_file(SparkFiles.get(name))
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where the split pattern of byte-level tokenizers always does.
 
-    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = []
-        for start in range(0, len(pieces), 500):  # the library builds large results; small ones stay in the CPU caches
-            found += [x.ids for x in tokenizer.encode_batch_fast(pieces[start : start + 500], add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum())), lengths
+    That is before the last space of a run, before marks like commas after a
+    letter or digit, and around a single line break.  Returns the pieces, which
+    hold all of the text, and the offsets of each text's pieces.
+    """
+    raw, offsets = text_bytes(texts)
+    cut = np.zeros(len(raw) + 1, bool)
+    if len(raw) > 2:
+        visible, line = _VISIBLE[raw], raw == 10
+        cut[1:-2] = (raw[1:-1] == 32) & _OPENS[raw[2:]]
+        cut[1:-1] |= _MARK[raw[1:]] & _LETTER[raw[:-1]] | line[1:] & visible[:-1]
+        cut[2:-1] |= line[1:-1] & visible[:-2] & visible[2:]
+    cut[offsets] = True
+    ends = np.flatnonzero(cut)
+    pieces = pa.Array.from_buffers(pa.large_string(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(raw)])
+    return pieces, np.searchsorted(ends, offsets)
+
+
+class _FileEncoder(PieceEncoder):
+    """Encodes texts with the byte-level tokenizer in a file."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        super().__init__(self.encode_pieces, max_pieces=1_000_000)
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        # A byte-level token has a character for each of its bytes.
+        self.n_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces and the number of each, from joined lines of up to 500 pieces."""
+        ids, lengths, waiting = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], []
+
+        def flush() -> None:
+            if not waiting:
+                return
+            found = self._ids("\n".join(waiting))
+            sizes = np.fromiter((len(p.encode()) for p in waiting), np.int64, len(waiting))
+            last = np.searchsorted(np.cumsum(self.n_bytes[found]), np.cumsum(sizes + 1) - 1)
+            ids.append(np.delete(found, last[:-1] + 1))  # without the line breaks between pieces
+            lengths.append(np.diff(last, prepend=-2) - 1)
+            waiting.clear()
+
+        for piece in pieces:
+            if _JOINS(piece):
+                waiting.append(piece)
+                if len(waiting) == 500:
+                    flush()
+            else:
+                flush()
+                ids.append(self._ids(piece))
+                lengths.append(np.array([len(ids[-1])]))
+        flush()
+        return np.concatenate(ids), np.concatenate(lengths)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        pieces, offsets = cut_pieces(texts)
+        coded = pieces.dictionary_encode()
+        row = self._rows(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        lengths = self.lengths[row]
+        return self.ids[spans(self.starts[row], lengths)], np.concatenate([[0], np.cumsum(lengths)])[offsets]
 
-    return PieceEncoder(encode, max_pieces=1_000_000)
+
+@lru_cache(1)
+def _encoder(name: str) -> _FileEncoder:
+    return _FileEncoder(SparkFiles.get(name))
 
 
 def write_tokens(df: DataFrame, folder: str, tokenizer_path: str, end_id: int, doc_id: str = "doc_id", text: str = "text", segment_ids: int = 1 << 22) -> DataFrame:
@@ -191,7 +258,7 @@ def write_tokens(df: DataFrame, folder: str, tokenizer_path: str, end_id: int, d
         with new_file(uri) as out:
             for batch in batches:
                 done = 0
-                for piece in text_pieces(batch.column(1)):
+                for piece in text_pieces(batch.column(1), max_bytes=4 << 20):
                     ids, offsets = encoder(piece)
                     waiting.append(np.insert(ids, offsets[1:], end_id))
                     lengths.append(np.diff(offsets) + 1)

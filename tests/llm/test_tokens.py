@@ -1,5 +1,6 @@
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm import byte_bpe, token_store
+from tessera.llm import byte_bpe, jobs, token_store
 from tessera.session import checkpoint, new_run_dir
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -70,6 +71,28 @@ def test_files_hold_documents_in_order(spark, documents, no_documents):
     assert token_store.read_documents(empty).count() == 0
 
 
+def test_file_encoder_equals_the_library():
+    path = os.path.join(FOLDER, "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    draw = random.Random(4)
+    texts = ["", " ", "<|endoftext|> a", "a\n\nb", "it's, 12. ", "\u00a0 x\u3000 y \u2003z", "x\x1cy \x1c", "é, è.\né", "..., !a"]
+    texts += ["".join(draw.choice("ab é1.,'s \n\t\u00a0\u2003\x1c\x85日") for _ in range(draw.randint(0, 40))) for _ in range(3000)]
+    ids, offsets = token_store._FileEncoder(path)(pa.array(texts, pa.large_string()))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_job_gives_checksums_of_the_library(spark, documents, tmp_path):
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    expected, start = [], 0
+    for key, text in sorted((r.doc_id, r.text or "") for r in documents.collect()):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        expected.append((key, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    assert sorted(tuple(r) for r in jobs.token_file_index(spark, str(tmp_path)).collect()) == expected
+
+
 def test_several_files_follow_each_other(spark):
     # Made-up texts, enough for more than one file.
     many = spark.range(500).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some words "), 50).alias("text"))
