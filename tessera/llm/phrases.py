@@ -30,7 +30,7 @@ _SEPARATORS = _BREAKS | np.isin(np.arange(256), [*b" \t"])
 def _count_part(langs: pa.Array, texts: pa.Array, length: int, keep: Callable[..., np.ndarray] | None) -> pa.RecordBatch:
     """Counts phrases of ``length`` words in some texts: lang, phrase, f."""
     words, owner, starts = cut_words(texts, _SEPARATORS)
-    piece = np.cumsum(_BREAKS[text_bytes(texts)[0]], dtype=np.int64)[starts] + owner  # another number in each piece
+    piece = np.cumsum(_BREAKS[text_bytes(texts)[0]], dtype=np.int32)[starts] + owner  # another number in each piece
     coded, lang = words.dictionary_encode(), langs.dictionary_encode()
     code, kinds = coded.indices.to_numpy().astype(np.int64), max(1, len(coded.dictionary))
     at = np.arange(max(0, len(code) - length + 1))
@@ -61,7 +61,7 @@ def count_phrases(texts: DataFrame, length: int, keep: Callable[..., np.ndarray]
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for part in text_pieces(batch.column(1)):
+            for part in text_pieces(batch.column(1), max_bytes=4 << 20):
                 yield _count_part(batch.column(0).slice(done, len(part)), part, length, keep)
                 done += len(part)
 
