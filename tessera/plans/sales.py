@@ -193,17 +193,18 @@ def approx_price_quantiles_by_category(spark: SparkSession, root: str, accuracy:
 def upsert_monthly_sales(spark: SparkSession, root: str, batches: int = 3, path: str | None = None) -> DataFrame:
     """Merge the clean records into a persistent monthly table in several batches.
 
-    The records are split into ``batches`` loads by a hash of the record; the
-    loads are merged in reverse order and the first one is merged a second
-    time, which must leave the table unchanged.
+    Each load has the records of some consecutive months, and a hundredth of
+    the records arrive one load late.  The loads are merged in reverse order
+    and the first one is merged a second time, which leaves the table unchanged.
     """
     store = MonthlySalesStore(spark, path or new_run_dir(spark, "monthly_sales"))
     # Validate and deduplicate once; every load below reads the materialised records.
     clean = checkpoint(clean_sales(spark, root))
-    part = F.pmod(F.xxhash64(*CLEAN_COLUMNS), F.lit(batches))
-    for b in reversed(range(batches)):
-        store.merge(clean.filter(part == b))
-    store.merge(clean.filter(part == batches - 1))
+    on_time = F.floor(F.col("date_block_num") * batches / (LAST_BLOCK + 1))
+    late = (F.pmod(F.xxhash64(*CLEAN_COLUMNS), F.lit(100)) == 0).cast("int")
+    load = F.least(on_time + late, F.lit(batches - 1))
+    for b in [*reversed(range(batches)), batches - 1]:
+        store.merge(clean.filter(load == b))
     return store.totals()
 
 

@@ -34,14 +34,15 @@ def _stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1)
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(root)
 
 
-def stream_monthly_shop_units(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def stream_monthly_shop_units(spark: SparkSession, root: str, path: str | None = None, files_per_batch: int = 32) -> DataFrame:
     """Units and counted records per shop and month, kept current from a stream of daily sales.
 
     Each micro-batch is validated (invalid rows go to a per-batch quarantine
     partition and are counted by reason in ``invalid_counts``), and its clean records are merged into the idempotent monthly
     store, which counts a record once across the whole stream however late it
-    arrives.  A replayed batch rewrites its own partitions and adds
-    no record twice.
+    arrives and rewrites only the parts that the batch touches.  A replayed batch
+    rewrites its own partitions and adds no record twice.  ``files_per_batch``
+    bounds a micro-batch.
     """
     path = path or new_run_dir(spark, "stream_monthly_shop_units")
     store = MonthlySalesStore(spark, f"{path}/store")
@@ -54,7 +55,7 @@ def stream_monthly_shop_units(spark: SparkSession, root: str, path: str | None =
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{path}/{name}"))
         store.merge(clean)
 
-    run_batches(_stream(spark, root, "daily_sales"), handle, f"{path}/checkpoint")
+    run_batches(_stream(spark, root, "daily_sales", files_per_batch), handle, f"{path}/checkpoint")
     return store.totals().groupBy("shop_id", "date_block_num").agg(
         F.sum("item_cnt_month").alias("units"), F.sum("n_records").alias("records"))
 
