@@ -27,21 +27,20 @@ def holdout_split(df: DataFrame, key: str, fraction: float = 0.7, seed: int = 42
     return df.withColumn("split", F.when(hash_unit(key, seed) < fraction, F.lit(train)).otherwise(F.lit(test)))
 
 
-def _placed(df: DataFrame, order: Sequence[str], by: Sequence[str], proxy) -> DataFrame:
+def _placed(df: DataFrame, order: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Adds each row's place (_pos, from 0) in ``order`` within its group and the group's size (_m).
 
     Places come from the bucketed exact ranking, so no task orders a whole group.
     """
     keyed = df.withColumn("_ord", F.struct(*[F.col(c) for c in order]))
-    r = rank_values(keyed, "_ord", by, proxy=proxy)
+    r = rank_values(keyed, "_ord", by)
     pos = r.values.select(*r.by, "_ord", F.col("start").alias("_pos"), F.col("n").alias("_m"))
     if not by:
         pos = pos.drop("_all")
     return keyed.join(pos, list(by) + ["_ord"]).drop("_ord")
 
 
-def consecutive_folds(df: DataFrame, order: Sequence[str], k: int = 5, by: Sequence[str] = (),
-                      proxy=None) -> DataFrame:
+def consecutive_folds(df: DataFrame, order: Sequence[str], k: int = 5, by: Sequence[str] = ()) -> DataFrame:
     """Deal rows, in ``order`` within each ``by`` group, into k consecutive folds.
 
     A group of m rows puts floor(m/k)+1 rows in each of its first (m mod k)
@@ -51,12 +50,12 @@ def consecutive_folds(df: DataFrame, order: Sequence[str], k: int = 5, by: Seque
     q, rem = F.floor(m / k), F.pmod(m, F.lit(k))
     big = rem * (q + 1)
     fold = F.when(p < big, F.floor(p / (q + 1))).otherwise(rem + F.floor((p - big) / F.greatest(q, F.lit(1))))
-    return _placed(df, order, by, proxy).withColumn("fold", fold.cast("int")).drop("_pos", "_m")
+    return _placed(df, order, by).withColumn("fold", fold.cast("int")).drop("_pos", "_m")
 
 
-def dealt_folds(df: DataFrame, order: Sequence[str], k: int = 5, proxy=None) -> DataFrame:
+def dealt_folds(df: DataFrame, order: Sequence[str], k: int = 5) -> DataFrame:
     """Deal rows in ``order`` to k folds in turn; ``order`` must identify rows."""
-    return _placed(df, order, (), proxy).withColumn("fold", F.pmod(F.col("_pos"), F.lit(k)).cast("int")).drop("_pos", "_m")
+    return _placed(df, order, ()).withColumn("fold", F.pmod(F.col("_pos"), F.lit(k)).cast("int")).drop("_pos", "_m")
 
 
 def accuracy(df: DataFrame, label: str, pred: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,10 +67,3 @@ def ols(label: str = "label") -> LinearRegression:
 def forest_regressor(trees: int, seed: int = 1, depth: int = 12, label: str = "label") -> RandomForestRegressor:
     return RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=seed,
                                  labelCol=label, maxBins=64)
-
-
-def boosted_regressor(depth: int, trees: int, label: str = "label", seed: int = 1,
-                      checkpoint_every: int = 10) -> GBTRegressor:
-    """Gradient-boosted trees; ``checkpoint_every`` = -1 skips the periodic lineage checkpoints (small data)."""
-    return GBTRegressor(maxDepth=depth, maxIter=trees, stepSize=0.1, lossType="squared", labelCol=label, seed=seed,
-                        maxBins=32, checkpointInterval=checkpoint_every)

@@ -5,16 +5,20 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import product
+from operator import add, mul
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from numpy.polynomial.hermite_e import herme2poly
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.normal import norm_ppf
 from tessera.operators.aggregate import attach_scalar
-from tessera.operators.ranks import exact_quantiles, positions, present, quantile_columns
+from tessera.operators.ranks import exact_quantiles, positions, present, quantile_columns, rank_values
+from tessera.operators.relational import join_per_key
 from tessera.session import checkpoint
 
 
@@ -163,7 +167,7 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     rng = base.groupBy(*by).agg(F.min(x).alias("_lo"), F.max(x).alias("_hi"))
     span = F.col("_hi") - F.col("_lo")
     idx = F.when(span > 0, F.least(F.floor((x - F.col("_lo")) * F.lit(bins) / span), F.lit(bins - 1))).otherwise(0)
-    joined = base.join(rng, list(by)) if by else attach_scalar(base, rng)
+    joined = join_per_key(base, rng, by) if by else attach_scalar(base, rng)
     counts = joined.groupBy(*by, idx.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     grid = rng.select(*by, "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
@@ -177,7 +181,8 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
 def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """n, quartiles, whiskers at the last values within 1.5 IQR, and the outlier count per group."""
     base = df.filter(present(df, value))
-    q = exact_quantiles(base, value, [0.25, 0.5, 0.75], by)
+    ranked = rank_values(base, value, by)
+    q = exact_quantiles(base, value, [0.25, 0.5, 0.75], by, ranked)
     wide = q.groupBy(*by).agg(
         F.max("n").alias("n"),
         F.max(F.when(F.col("q") == 0.25, F.col(value))).alias("q1"),
@@ -186,71 +191,117 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     wide = wide.withColumn("_lf", F.col("q1") - 1.5 * iqr).withColumn("_uf", F.col("q3") + 1.5 * iqr)
     x = F.col(value).cast("double")
-    joined = base.select(*by, value).join(wide.select(*by, "_lf", "_uf"), list(by))
+    wide = checkpoint(wide)
+    joined = join_per_key(ranked.values.select(*by, value, "ties"), wide.select(*by, "_lf", "_uf"), by)
     wh = joined.groupBy(*by).agg(
         F.min(F.when(x >= F.col("_lf"), x)).alias("lower_whisker"),
         F.max(F.when(x <= F.col("_uf"), x)).alias("upper_whisker"),
-        F.count(F.when((x < F.col("_lf")) | (x > F.col("_uf")), F.lit(1))).alias("outliers"))
+        F.sum(F.when((x < F.col("_lf")) | (x > F.col("_uf")), F.col("ties")).otherwise(0)).alias("outliers"))
     return wide.drop("_lf", "_uf").join(wh, list(by)).select(
         *by, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
+class _CellSums:
+    """Sums of Gaussian kernels over many points, from a few sums for each cell of points.
+
+    In units of the bandwidth, space is cut into cells half a unit wide.  Around
+    its centre, a cell's kernels add up to a polynomial times one Gaussian, by
+    the Hermite expansion of exp(-(u - t)^2 / 2), and sums of powers of t give
+    the polynomial.  Leaving out terms of degree 9 and above changes the density
+    by less than 5e-7 of one kernel's height, in one or two dimensions.
+    """
+
+    WIDTH, DEGREE = 0.5, 9
+
+    def __init__(self, dimensions: int):
+        self.names = [f"_c{d}" for d in range(dimensions)]
+        self.powers = [p for p in product(range(self.DEGREE), repeat=dimensions) if sum(p) < self.DEGREE]
+
+    def cells(self, df: DataFrame, at: Sequence[Column], by: Sequence[str]) -> DataFrame:
+        """One row for each group and cell: by..., the centre and the polynomial's coefficients."""
+        centre = [((F.floor(z / self.WIDTH) + 0.5) * self.WIDTH).alias(c) for z, c in zip(at, self.names)]
+        near = df.select(*by, *centre, *(z.alias(f"_z{d}") for d, z in enumerate(at)))
+        apart = [F.col(f"_z{d}") - F.col(c) for d, c in enumerate(self.names)]
+        term = lambda p: reduce(mul, [t for t, k in zip(apart, p) for _ in range(k)], F.lit(1.0))
+        sums = near.groupBy(*by, *self.names).agg(*(F.sum(term(p)).alias(f"_s{i}") for i, p in enumerate(self.powers)))
+        hermite = [herme2poly([0] * k + [1]) / math.factorial(k) for k in range(self.DEGREE)]
+
+        def coefficient(q: tuple[int, ...]) -> Column:
+            weights = [(i, math.prod(hermite[k][j] for k, j in zip(p, q))) for i, p in enumerate(self.powers) if all(k >= j for k, j in zip(p, q))]
+            return reduce(add, [F.col(f"_s{i}") * F.lit(float(w)) for i, w in weights if w])
+
+        return sums.select(*by, *self.names, *(coefficient(q).alias(f"_a{i}") for i, q in enumerate(self.powers)))
+
+    def value(self, at: Sequence[Column]) -> Column:
+        """What a cell adds at a point, before division by the kernel's norm."""
+        u = [z - F.col(c) for z, c in zip(at, self.names)]
+        places = {q: F.col(f"_a{i}") for i, q in enumerate(self.powers)}
+
+        def polynomial(start: tuple[int, ...]) -> Column:
+            if start in places and len(start) == len(u):
+                return places[start]
+            parts = [polynomial((*start, k)) for k in range(self.DEGREE - sum(start))]
+            return reduce(lambda total, part: total * u[len(start)] + part, reversed(parts))
+
+        return polynomial(()) * F.exp(-0.5 * reduce(add, [x * x for x in u]))
+
+
 def kde(df: DataFrame, value: str, by: Sequence[str], grid_by: Sequence[str], points: int = 100) -> DataFrame:
     """Gaussian kernel density on a grid, Scott's bandwidth h = s * n^(-1/5) per group.
 
     The grid runs from the minimum to the maximum of ``value`` over each
-    ``grid_by`` group (a subset of ``by``).  Equal values are counted first;
-    each distinct value is expanded over the grid and summed with map-side
-    partial aggregation, so only one row per (group, point) per task reaches
-    the shuffle.  Groups with n < 2 or s = 0
-    produce no rows.
+    ``grid_by`` group (a subset of ``by``).  Rows are summed up in cells half a
+    bandwidth wide, and only the cells meet the grid (see ``_CellSums``).
+    Groups with n < 2 or s = 0 produce no rows.
     """
     x = F.col(value).cast("double")
-    base = df.filter(x.isNotNull() & ~F.isnan(x))
-    stats = base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp(x).alias("_s"))
-    stats = stats.filter((F.col("_n") >= 2) & (F.col("_s") > 0)).withColumn(
-        "_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
-    rng = base.groupBy(*grid_by).agg(F.min(x).alias("_gmin"), F.max(x).alias("_gmax"))
-    params = stats.join(rng, list(grid_by))
+    base = df.filter(x.isNotNull() & ~F.isnan(x)).select(*by, x.alias("_x"))
+    stats = base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_x").alias("_s"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
+    ranges = stats.groupBy(*grid_by).agg(F.min("_lo").alias("_gmin"), F.max("_hi").alias("_gmax"))
+    spread = stats.filter((F.col("_n") >= 2) & (F.col("_s") > 0))
+    params = (spread.join(ranges, list(grid_by)) if grid_by else attach_scalar(spread, ranges)).select(
+        *by, "_n", "_gmin", "_gmax", (F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))).alias("_h"))
+    sums = _CellSums(1)
+    cells = sums.cells(join_per_key(base, params, by), [(F.col("_x") - F.col("_gmin")) / F.col("_h")], [*by, "_n", "_gmin", "_gmax", "_h"])
     step = (F.col("_gmax") - F.col("_gmin")) / F.lit(points - 1)
-    expanded = (base.groupBy(*by, x.alias("_x")).agg(F.count(F.lit(1)).alias("_w")).join(params, list(by))
-                .select(*by, "_n", "_h", "_x", "_w", "_gmin", "_gmax",
-                        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")))
-    g = F.when(F.col("point") == points - 1, F.col("_gmax")).otherwise(F.col("_gmin") + F.col("point") * step)
-    u = (g - F.col("_x")) / F.col("_h")
-    contrib = F.exp(-0.5 * u * u) / (F.col("_h") * F.lit(math.sqrt(2 * math.pi)))
-    return (expanded.withColumn("g", g).groupBy(*by, "point", "g")
-            .agg((F.sum(F.col("_w") * contrib) / F.first("_n")).alias("density"))
-            .select(*by, F.col("point").cast("int").alias("point"), "g", "density"))
+    met = cells.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")).withColumn(
+        "g", F.when(F.col("point") == points - 1, F.col("_gmax")).otherwise(F.col("_gmin") + F.col("point") * step))
+    height = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
+    total = F.sum(sums.value([(F.col("g") - F.col("_gmin")) / F.col("_h")]) / height)
+    return met.groupBy(*by, "point", "g").agg(F.greatest(total, F.lit(0.0)).alias("density"))
 
 
 def kde_2d(df: DataFrame, x: str, y: str, by: Sequence[str], points: int = 25) -> DataFrame:
     """Bivariate Gaussian kernel density on a points x points grid per group.
 
     The bandwidth matrix is Scott's factor n^(-1/6) squared times the sample
-    covariance; the grid spans each group's range of x and y.  Equal points are
-    counted first, so only distinct ones are expanded over the grid.
+    covariance; the grid spans each group's range of x and y.  Rows are summed
+    up in cells along the axes in which the kernel is round (see ``_CellSums``).
     """
     xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
-    base = df.filter(xs.isNotNull() & ys.isNotNull()).select(*by, xs.alias("_x"), ys.alias("_y"))
+    base = df.filter(xs.isNotNull() & ys.isNotNull() & ~F.isnan(xs) & ~F.isnan(ys)).select(*by, xs.alias("_x"), ys.alias("_y"))
     st = base.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_n"), F.var_samp("_x").alias("_vx"), F.var_samp("_y").alias("_vy"),
         F.covar_samp("_x", "_y").alias("_cxy"),
         F.min("_x").alias("_x0"), F.max("_x").alias("_x1"), F.min("_y").alias("_y0"), F.max("_y").alias("_y1"))
-    f2 = F.pow(F.col("_n").cast("double"), F.lit(-1.0 / 3.0))
-    st = (st.withColumn("_a", F.col("_vx") * f2).withColumn("_b", F.col("_cxy") * f2).withColumn("_d", F.col("_vy") * f2)
-          .withColumn("_det", F.col("_a") * F.col("_d") - F.col("_b") * F.col("_b"))
-          .filter((F.col("_n") >= 3) & (F.col("_det") > 0)))
-    grid = F.explode(F.sequence(F.lit(0), F.lit(points * points - 1)))
-    ex = base.groupBy(*by, "_x", "_y").agg(F.count(F.lit(1)).alias("_w")).join(st, list(by)).select("*", grid.alias("_cell"))
-    ix, iy = (F.col("_cell") / points).cast("int"), F.pmod(F.col("_cell"), F.lit(points))
-    gx = F.col("_x0") + ix * (F.col("_x1") - F.col("_x0")) / F.lit(points - 1)
-    gy = F.col("_y0") + iy * (F.col("_y1") - F.col("_y0")) / F.lit(points - 1)
-    dx, dy = gx - F.col("_x"), gy - F.col("_y")
-    quad = (F.col("_d") * dx * dx - 2 * F.col("_b") * dx * dy + F.col("_a") * dy * dy) / F.col("_det")
-    dens = F.exp(-0.5 * quad) / (F.lit(2 * math.pi) * F.sqrt(F.col("_det")))
-    return (ex.groupBy(*by, ix.alias("ix"), iy.alias("iy"), gx.alias("gx"), gy.alias("gy"))
-            .agg((F.sum(F.col("_w") * dens) / F.first("_n")).alias("density")))
+    factor = F.pow(F.col("_n").cast("double"), F.lit(-1.0 / 6.0))
+    # Deviation of x, slope of y on x, and deviation of y around that line, all in the kernel.
+    params = st.filter((F.col("_n") >= 3) & (F.col("_vx") * F.col("_vy") - F.col("_cxy") * F.col("_cxy") > 0)).select(
+        *by, "_n", "_x0", "_x1", "_y0", "_y1", (F.col("_cxy") / F.col("_vx")).alias("_slope"), (factor * F.sqrt("_vx")).alias("_sx"),
+        (factor * F.sqrt(F.col("_vy") - F.col("_cxy") * F.col("_cxy") / F.col("_vx"))).alias("_sy"))
+
+    def along(px: Column, py: Column) -> list[Column]:
+        dx = px - F.col("_x0")
+        return [dx / F.col("_sx"), (py - F.col("_y0") - F.col("_slope") * dx) / F.col("_sy")]
+
+    sums = _CellSums(2)
+    cells = sums.cells(join_per_key(base, params, by), along(F.col("_x"), F.col("_y")), params.columns)
+    place = F.explode(F.sequence(F.lit(0), F.lit(points * points - 1)))
+    met = cells.select("*", place.alias("_at")).withColumns({"ix": (F.col("_at") / points).cast("int"), "iy": F.pmod(F.col("_at"), F.lit(points))})
+    met = met.withColumns({f"g{c}": F.col(f"_{c}0") + F.col(f"i{c}") * (F.col(f"_{c}1") - F.col(f"_{c}0")) / F.lit(points - 1) for c in "xy"})
+    height = F.col("_n") * F.col("_sx") * F.col("_sy") * F.lit(2 * math.pi)
+    total = F.sum(sums.value(along(F.col("gx"), F.col("gy"))) / height)
+    return met.groupBy(*by, "ix", "iy", "gx", "gy").agg(F.greatest(total, F.lit(0.0)).alias("density"))
 
 
 def bootstrap_mean_ci(df: DataFrame, value: str, by: Sequence[str], replicates: int = 1000, seed: int = 7,
@@ -328,7 +379,7 @@ def qq_points(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     st = base.groupBy(*by).agg(F.avg(F.col(value).cast("double")).alias("_m"),
                                F.stddev_samp(F.col(value).cast("double")).alias("_s"))
     theo = norm_ppf(F.col("i") / (F.col("n") + 1))
-    return (pos.join(st, list(by)).select(*by, F.col("i").cast("long").alias("i"),
+    return (join_per_key(pos, st, by).select(*by, F.col("i").cast("long").alias("i"),
                                           F.col(value).cast("double").alias("sample"),
                                           theo.alias("theoretical"),
                                           (F.col("_m") + F.col("_s") * theo).alias("line")))

@@ -7,20 +7,21 @@ third of all rows.  Instead:
 
 1. rows are reduced to one row per distinct (group, value) with its tie count
    (partial aggregation runs before the shuffle);
-2. each group's distinct values are cut into range buckets at approximate
-   quantile edges; the edges are materialised once so every later read
-   assigns the same bucket;
-3. a tiny window over (group, bucket) totals gives each bucket's offset;
-4. a window inside each (group, bucket) gives each value's start position.
-
-Every step is exact; only the bucket edges come from a sketch, and they only
-decide how the work is split.
+2. the distinct values of all groups are dealt to range buckets, whose number
+   grows with them and whose edges Spark samples from the values themselves;
+3. a window inside each (group, bucket) counts the rows before each value, and
+   the result is materialised, so every later read sees the same buckets;
+4. a small window over (group, bucket) totals gives each bucket's offset.
+
+Every step is exact; the edges only decide how the work is split.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,59 +57,29 @@ def _keys(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     return df, by
 
 
-def order_proxy(c: Column, dtype: T.DataType) -> Column:
-    """A double that never decreases along Spark's ordering of ``c``.
-
-    Numbers map to themselves, dates and times to their epoch value, strings
-    to their first six bytes read as a base-256 number (UTF-8 byte order is
-    Spark's string order), structs to the proxy of their first field.  Equal
-    proxies only mean the values share a bucket; the exact order inside a
-    bucket comes from the values themselves.
-    """
-    if isinstance(dtype, T.StructType):
-        first = dtype.fields[0]
-        return order_proxy(c[first.name], first.dataType)
-    if isinstance(dtype, T.StringType):
-        hex12 = F.substring(F.rpad(F.hex(F.encode(c, "UTF-8")), 12, "0"), 1, 12)
-        return F.conv(hex12, 16, 10).cast("double")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("double")
-    return c.cast("double")
-
-
-def rank_values(df: DataFrame, value: str, by: Sequence[str] = (), buckets: int = 64,
-                proxy: Callable[[Column], Column] | None = None) -> Ranked:
+def rank_values(df: DataFrame, value: str, by: Sequence[str] = (), bucket_values: int = 250_000) -> Ranked:
     """Position every distinct non-null value of ``value`` within its group.
 
     Rows whose group keys are NULL belong to no group and are left out, as in
-    grouped statistics that drop missing keys.
-
-    ``proxy`` maps the value to a double that never decreases along the
-    value's order; it only decides the buckets (see ``order_proxy``).
+    grouped statistics that drop missing keys.  A bucket holds about
+    ``bucket_values`` distinct values and is the work of one task.
     """
     df, keys = _keys(df, by)
     # NaN is not NULL in Spark and sorts above every number; it counts as missing here.
-    counts = df.filter(present(df, value)).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("ties"))
-    dtype = counts.schema[value].dataType
-    key_of = proxy or (lambda c: order_proxy(c, dtype))
-    counts = counts.withColumn("_px", F.coalesce(key_of(F.col(value)), F.lit(float("-inf"))))
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = checkpoint(counts.groupBy(*keys).agg(
-        F.percentile_approx(F.col("_px"), probs, 10000).alias("_edges")))
-    bucketed = (counts.join(edges, keys)
-                .withColumn("_bucket", F.size(F.filter("_edges", lambda e: e < F.col("_px"))))
-                .drop("_edges", "_px"))
-    totals = bucketed.groupBy(*keys, "_bucket").agg(F.sum("ties").alias("_bt"))
+    grouped = df.filter(reduce(and_, [F.col(k).isNotNull() for k in keys], present(df, value)))
+    counts = grouped.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("ties")).persist()
+    buckets = 1 + counts.count() // bucket_values
+    ranged = counts.repartitionByRange(buckets, *keys, value).withColumn("_bucket", F.spark_partition_id())
+    w_in = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    placed = checkpoint(ranged.withColumn("_before", F.coalesce(F.sum("ties").over(w_in), F.lit(0))))
+    counts.unpersist()
+    totals = placed.groupBy(*keys, "_bucket").agg(F.sum("ties").alias("_bt"))
     w_run = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (totals
                .withColumn("_off", F.coalesce(F.sum("_bt").over(w_run), F.lit(0)))
                .withColumn("n", F.sum("_bt").over(Window.partitionBy(*keys))))
-    w_in = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    values = (bucketed.join(offsets.select(*keys, "_bucket", "_off", "n"), keys + ["_bucket"])
-              .withColumn("start", F.col("_off") + F.coalesce(F.sum("ties").over(w_in), F.lit(0)))
-              .drop("_off"))
+    values = (placed.join(offsets.select(*keys, "_bucket", "_off", "n"), keys + ["_bucket"])
+              .withColumn("start", F.col("_off") + F.col("_before")).drop("_off", "_before"))
     return Ranked(values=values, offsets=offsets, by=keys, value=value)
 
 

@@ -10,18 +10,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregate import attach_scalar
+from tessera.session import checkpoint
+
+
+def join_per_key(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", max_rows: int = 100_000, spread: int = 32) -> DataFrame:
+    """Join rows to a table with one row for each key, without gathering a key's rows in one task.
+
+    The table is materialised and counted.  Up to ``max_rows`` rows are sent to
+    every task, so the rows of ``df`` stay where they are.  A larger table is
+    repeated ``spread`` times, and each row of ``df`` meets the copy that a hash
+    of the whole row names, so even a hot key's rows are dealt to many tasks.
+    ``how`` is inner, left or left_semi; null keys match nothing.
+    """
+    keys, table = list(keys), checkpoint(table)
+    if table.count() <= max_rows:
+        return df.join(F.broadcast(table), keys, how)
+    copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    return df.withColumn("_copy", F.pmod(F.xxhash64(*df.columns), F.lit(spread)).cast("int")).join(copies, [*keys, "_copy"], how).drop("_copy")
 
 
 def restrict_to_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep rows whose value of each key occurs in ``other`` (one semi-join per key, independently).
 
-    Null keys never match.  Each semi-join reads only the distinct keys of
-    ``other``; the planner broadcasts them when they are small.
+    Null keys never match.  Each semi-join reads only the distinct keys of ``other``.
     """
-    out = df
     for k in keys:
-        out = out.join(other.select(k).filter(F.col(k).isNotNull()).distinct(), k, "left_semi")
-    return out
+        df = join_per_key(df, other.select(k).filter(F.col(k).isNotNull()).distinct(), [k], "left_semi")
+    return df
 
 
 def enrich(df: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

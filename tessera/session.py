@@ -44,23 +44,6 @@ def checkpoint(df):
     return df.checkpoint(eager=True)
 
 
-def input_fingerprint(spark: SparkSession, paths) -> str:
-    """A short digest of the files under ``paths`` (names, sizes and modification times)."""
-    import hashlib
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for p in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hpath.getFileSystem(conf)
-        it = fs.listFiles(hpath, True)
-        while it.hasNext():
-            st = it.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
-
-
 def stored_result(spark: SparkSession, name: str, fingerprint: str, compute):
     """Read a result table written earlier for the same inputs, or compute and write it.
 

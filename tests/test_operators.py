@@ -1,16 +1,18 @@
 import datetime
 
 import numpy as np
+import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import block_first_day, calendar_parts
-from tessera.operators.boosting import cross_validated_errors
+from tessera.operators.boosting import BoostedRegressor, cross_validated_errors
 from tessera.operators.features import equal_width_bands, fill_from_groups, group_medians
 from tessera.operators.panel import complete_panel
-from tessera.operators.profile import correlation_matrix, describe_numeric, histogram
-from tessera.operators.relational import drop_extreme, nearest_period
+from tessera.operators.profile import correlation_matrix, describe_numeric, histogram, kde
+from tessera.operators.relational import drop_extreme, join_per_key, nearest_period
+from tessera.operators.stats import levene
 from tessera.operators.evaluation import consecutive_folds
 from tessera.session import checkpoint
 
@@ -117,3 +119,46 @@ def test_boosted_trees_learn_from_all_rows(spark):
         mean = np.array([y[(x == side) & (fold != out)].mean() for side in (0, 1)])
         expected.append(np.sqrt(((mean[x.astype(int)] - y)[fold == out] ** 2).mean()))
     assert abs(errors[1, 1] - np.mean(expected)) < 1e-8
+
+
+def test_refitted_trees_are_those_that_were_tuned(spark):
+    # Every fold holds the same feature values, so the trees split at the same edges.
+    rows = [(Vectors.dense(i % 20, i // 20 % 7), float((i % 20) ** 1.5 + 3 * (i // 20 % 7) + i % 11), i % 3) for i in range(4200)]
+    data = checkpoint(spark.createDataFrame(rows, ["tree", "label", "fold"]))
+    errors = []
+    for fold in range(3):
+        model = BoostedRegressor(3, 12).fit(data.where(F.col("fold") != fold))
+        scored = model.transform(data.where(F.col("fold") == fold)).select("label", "prediction").toPandas()
+        errors.append(np.sqrt(((scored.label - scored.prediction.clip(0)) ** 2).mean()))
+    assert np.mean(errors) == pytest.approx(cross_validated_errors(data, [3], [12], 3)[3, 12], rel=1e-9)
+
+
+@pytest.mark.parametrize("max_rows", [1000, 0])
+def test_rows_join_a_table_per_key(spark, max_rows):
+    rows = spark.createDataFrame([("hot", float(i)) for i in range(500)] + [("b", 1.0), ("c", 2.0), (None, 3.0)], "k string, x double")
+    table = spark.createDataFrame([("hot", 1), ("b", 2), ("d", 3)], "k string, y int")
+
+    def count(how):
+        joined = join_per_key(rows, table, ["k"], how, max_rows)
+        return {tuple(r)[:-1]: r.n for r in joined.groupBy(*(c for c in joined.columns if c != "x")).agg(F.count("*").alias("n")).collect()}
+
+    assert count("inner") == {("hot", 1): 500, ("b", 2): 1}
+    assert count("left") == {("hot", 1): 500, ("b", 2): 1, ("c", None): 1, (None, None): 1}
+    assert count("left_semi") == {("hot",): 500, ("b",): 1}
+
+
+@pytest.mark.parametrize("summary", [
+    lambda df: histogram(df, "x", 5, ["g"]),
+    lambda df: kde(df, "x", ["g"], ["g"]),
+    lambda df: levene(df, "x", "g"),
+])
+def test_rows_are_not_dealt_by_group(spark, summary):
+    df = spark.createDataFrame([("a", float(i % 17)) for i in range(200)] + [("b", float(i % 5)) for i in range(50)], "g string, x double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        plan = summary(df)._jdf.queryExecution().executedPlan().toString()
+        # The rows' own scan meets the table per group in a broadcast join, without an exchange below.
+        assert "BroadcastHashJoin [g#" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -38,3 +38,14 @@ def test_positions_cover_every_row(spark):
     df = spark.createDataFrame([(v, "a") for v in [3.0, 1.0, 3.0, 2.0, 3.0]], "x double, g string")
     rows = sorted((r["i"], r["x"]) for r in ranks.positions(df, "x", ["g"]).collect())
     assert rows == [(1, 1.0), (2, 2.0), (3, 3.0), (4, 3.0), (5, 3.0)]
+
+
+def test_ranks_do_not_depend_on_buckets(spark):
+    # Texts with a common start, so that only their ends tell them apart.
+    rows = [("a" if i % 3 else "b", f"the same long beginning {i * 37 % 101:03d}") for i in range(400)] + [(None, "x"), ("a", None)]
+    df = spark.createDataFrame(rows, "g string, w string")
+    few, many = (ranks.rank_values(df, "w", ["g"], bucket_values=n) for n in (10**6, 9))
+    found = lambda r: sorted((x.g, x.w, x.start, x.ties, x.n) for x in r.values.collect())
+    assert found(few) == found(many)
+    sizes = [r["count"] for r in many.values.groupBy("_bucket").count().collect()]
+    assert len(sizes) >= 15 and max(sizes) < 40
