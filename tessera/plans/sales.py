@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -406,28 +406,34 @@ def sales_sequence_vectors(spark: SparkSession, root: str) -> DataFrame:
     return sequence_vectors(windows, req, codes, st)
 
 
-@F.udf(VectorUDT())
-def _sparse(size, idx, vals):
-    pairs = sorted(zip(idx, vals))
-    return Vectors.sparse(size, [int(i) for i, _ in pairs], [float(v) for _, v in pairs])
+def window_features(windows: DataFrame, req: DataFrame, codes: DataFrame, st: DataFrame) -> DataFrame:
+    """One sparse feature vector per (ID, anchor): the entries of ``sequence_vectors`` of all four steps side by side.
 
-
-def window_features(vectors: DataFrame, windows: DataFrame, codes: DataFrame, st: DataFrame) -> DataFrame:
-    """One sparse feature vector per (ID, anchor): the four steps' entries side by side, plus the target."""
+    A step takes as many places as there are shops and items, and seven more:
+    four months, one that stays empty, price and units.  Adds the target and, as
+    label, its standardized value.
+    """
     from tessera.operators.aggregate import attach_scalar
 
-    # Per step: S shop codes, I item codes, four month codes, one unused slot, price, units.
-    width = codes.groupBy().agg((F.count(F.when(F.col("kind") != "month", 1)) + 7).alias("_width"))
-    flat = attach_scalar(vectors, width).withColumn("_pos", F.col("step") * F.col("_width") + F.col("idx"))
-    per = flat.groupBy("ID", "anchor").agg(
-        F.first("_width").alias("_width"),
-        F.sort_array(F.collect_list(F.struct("_pos", "value"))).alias("_e"))
-    tgt = (windows.filter(F.col("step") == WINDOW_STEPS - 1)
-           .select("ID", "anchor", "target", F.col("units").alias("last_units")))
-    tgt = attach_scalar(tgt, st).withColumn("label", _zscore(F.col("target"), "mu_c", "sd_c"))
-    return (per.join(tgt, ["ID", "anchor"])
-            .withColumn("features", _sparse(F.col("_width") * WINDOW_STEPS, F.col("_e._pos"), F.col("_e.value")))
-            .select("ID", "anchor", "features", "label", "target", "last_units", "mu_c", "sd_c"))
+    steps = range(WINDOW_STEPS)
+    at = lambda k, c: F.first(F.when(F.col("step") == k, c), ignorenulls=True)
+    month = F.when(F.col("month").isin(WINDOW_MONTHS), F.col("month") - WINDOW_MONTHS[0]).otherwise(len(WINDOW_MONTHS))
+    price, units = _zscore(F.col("price"), "mu_p", "sd_p"), _zscore(F.col("units"), "mu_c", "sd_c")
+    wide = attach_scalar(windows, st).groupBy("ID", "anchor", "mu_c", "sd_c").agg(
+        at(WINDOW_STEPS - 1, F.col("target")).alias("target"), at(WINDOW_STEPS - 1, F.col("units")).alias("last_units"),
+        *(F.coalesce(at(k, c), F.lit(0.0)).alias(f"{name}{k}") for k in steps for name, c in (("month", month.cast("double")), ("price", price), ("units", units))))
+    code = lambda kind: codes.filter(F.col("kind") == kind).select(F.col("value").alias(f"{kind}_id"), F.col("code").cast("double").alias(kind))
+    wide = wide.join(req.select("ID", "shop_id", "item_id"), "ID").join(code("shop"), "shop_id").join(code("item"), "item_id")
+    wide = wide.withColumns({"label": _zscore(F.col("target"), "mu_c", "sd_c"), "empty": F.lit(0.0)})
+
+    # The highest category of each column stands for none and gets no place.
+    coded = ["shop", "item", *(f"month{k}" for k in steps)]
+    count = lambda kind: F.count(F.when(F.col("kind") == kind, 1)).cast("double").alias(kind)
+    none = codes.agg(count("shop"), count("item"), *(F.lit(float(len(WINDOW_MONTHS))).alias(f"month{k}") for k in steps))
+    one_hot = OneHotEncoder(inputCols=coded, outputCols=[f"{c}_v" for c in coded]).fit(none)
+    parts = [c for k in steps for c in ("shop_v", "item_v", f"month{k}_v", "empty", f"price{k}", f"units{k}")]
+    return VectorAssembler(inputCols=parts, outputCol="features").transform(one_hot.transform(wide)).select(
+        "ID", "anchor", "features", "label", "target", "last_units", "mu_c", "sd_c")
 
 
 def fit_forecaster(train: DataFrame, reg: float = 1e-3):
@@ -445,8 +451,7 @@ def predicted_units(model, feats: DataFrame) -> DataFrame:
 def sequence_forecast_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit a ridge-penalised linear model on the window vectors of anchors 6 and 18, report rmse per anchor."""
     req, windows, codes, st = _vector_inputs(spark, root)
-    vectors = sequence_vectors(windows, req, codes, st)
-    feats = checkpoint(window_features(vectors, windows, codes, st).filter(F.col("anchor").isin(6, 18)))
+    feats = checkpoint(window_features(windows.filter(F.col("anchor").isin(6, 18)), req, codes, st))
     model = fit_forecaster(feats)
     scored = predicted_units(model, feats)
     return scored.groupBy("anchor").agg(
@@ -492,6 +497,21 @@ FROM r
 """
 
 
+def next_month_forecast(clean: DataFrame, req: DataFrame) -> DataFrame:
+    """Units of the month after the last for every request (ID, item_cnt_month), at least 0.
+
+    The model learns from the windows of earlier months of the requested shops
+    and items; a request without any prediction gets 0.
+    """
+    totals = checkpoint(monthly_totals(restrict_to_keys(clean, req, ["shop_id", "item_id"])))
+    pairs = req.select("shop_id", "item_id").distinct()
+    windows = sequence_windows(req, totals.join(pairs, ["shop_id", "item_id"], "left_semi"))
+    feats = checkpoint(window_features(windows, req, label_codes(req), checkpoint(standardizer(totals))))
+    model = fit_forecaster(feats.filter(F.col("anchor").isin(6, 18)))
+    preds = predicted_units(model, feats.filter(F.col("anchor") == 30)).select("ID", F.col("pred_units").alias("item_cnt_month"))
+    return req.select("ID").join(preds, "ID", "left").select("ID", F.coalesce(F.col("item_cnt_month"), F.lit(0.0)).alias("item_cnt_month"))
+
+
 def monthly_sales_submission(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """End to end: raw sales to a written forecast of next month's units for every request.
 
@@ -499,79 +519,37 @@ def monthly_sales_submission(spark: SparkSession, root: str, out: str | None = N
     written beside the forecast, so a gap in the catalogue or shop list shows up.
     """
     out = out or new_run_dir(spark, "sales_submission")
-    raw = read_table(spark, root, "daily_sales")
-    req = read_table(spark, root, "forecast_requests")
-    clean, quarantined = validate_daily_sales(raw)
+    clean, quarantined = validate_daily_sales(read_table(spark, root, "daily_sales"))
     quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine")
     sales_key_audit(spark, root).write.mode("errorifexists").parquet(f"{out}/key_audit")
-    history = restrict_to_keys(clean, req, ["shop_id", "item_id"])
-    totals = monthly_totals(history)
-    pairs = req.select("shop_id", "item_id").distinct()
-    req_totals = totals.join(pairs, ["shop_id", "item_id"], "left_semi")
-    windows = sequence_windows(req, req_totals)
-    codes = label_codes(req)
-    st = checkpoint(standardizer(totals))
-    feats = checkpoint(window_features(sequence_vectors(windows, req, codes, st), windows, codes, st))
-    model = fit_forecaster(feats.filter(F.col("anchor").isin(6, 18)))
-    preds = predicted_units(model, feats.filter(F.col("anchor") == 30)).select(
-        "ID", F.col("pred_units").alias("item_cnt_month"))
-    full = req.select("ID").join(preds, "ID", "left").select(
-        "ID", F.coalesce(F.col("item_cnt_month"), F.lit(0.0)).alias("item_cnt_month"))
-    return write_predictions(full, ["ID", "item_cnt_month"], f"{out}/submission")
-
-
-__all__ = [
-    "ingest_daily_sales", "shop_monthly_units_raw", "top_shops_by_units", "block_month_calendar",
-    "category_monthly_units", "restrict_sales_to_requests", "approx_distinct_items_per_shop_month",
-    "approx_price_quantiles_by_category", "upsert_monthly_sales", "monthly_count_standardize",
-    "monthly_panel_completion", "price_carry_forward", "nearest_month_price", "sales_sequence_windows",
-    "shop_item_label_encoding", "sales_sequence_vectors", "sequence_forecast_model", "monthly_sales_submission",
-    "sales_key_audit",
-]
-
-
-_MONTHLY_SQL = f"""
-WITH clean AS ({CLEAN_SALES_SQL})
-SELECT shop_id, item_id, date_block_num, sum(item_cnt_day) AS item_cnt_month, avg(item_price) AS price_mean
-FROM clean GROUP BY ALL
-"""
+    forecast = next_month_forecast(clean, read_table(spark, root, "forecast_requests"))
+    return write_predictions(forecast, ["ID", "item_cnt_month"], f"{out}/submission")
 
-PRICE_CARRY_FORWARD_SQL = f"""
-WITH p AS ({MONTHLY_PANEL_COMPLETION_SQL})
-SELECT shop_id, item_id, date_block_num,
-       last_value(price_mean IGNORE NULLS) OVER (PARTITION BY shop_id, item_id ORDER BY date_block_num
-                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS price_filled
-FROM p
-"""
 
-MONTHLY_COUNT_STANDARDIZE_SQL = f"""
-WITH t AS ({_MONTHLY_SQL}),
-s AS (SELECT avg(price_mean) AS mu_p, stddev_pop(price_mean) AS sd_p, avg(item_cnt_month) AS mu_c,
-             stddev_pop(item_cnt_month) AS sd_c FROM t)
-SELECT shop_id, item_id, date_block_num, (price_mean - mu_p) / nullif(sd_p, 0) AS z_price,
-       (item_cnt_month - mu_c) / nullif(sd_c, 0) AS z_units,
-       (item_cnt_month - mu_c) / nullif(sd_c, 0) * sd_c + mu_c AS units_back
-FROM t, s
-"""
+def plan_by_category(forecast: DataFrame, req: DataFrame, clean: DataFrame, items: DataFrame, groups: DataFrame, shops: DataFrame) -> DataFrame:
+    """Forecast units per shop and item category, beside last month's and those a year before the forecast.
 
-SALES_SEQUENCE_WINDOWS_SQL = f"""
-WITH t AS ({_MONTHLY_SQL}),
-rt AS (SELECT t.* FROM t WHERE (shop_id, item_id) IN (SELECT (shop_id, item_id) FROM forecast_requests)),
-a AS (SELECT r.ID, r.shop_id, r.item_id, x.anchor, s.step, x.anchor + s.step AS date_block_num
-      FROM forecast_requests r, (SELECT unnest([6, 18, 30]) AS anchor) x, (SELECT unnest([0, 1, 2, 3]) AS step) s),
-near AS (SELECT r.ID, x.anchor, rt.price_mean AS seed,
-                row_number() OVER (PARTITION BY r.ID, x.anchor ORDER BY abs(rt.date_block_num - x.anchor), rt.date_block_num) AS rn
-         FROM forecast_requests r, (SELECT unnest([6, 18, 30]) AS anchor) x, rt
-         WHERE rt.shop_id = r.shop_id AND rt.item_id = r.item_id),
-j AS (SELECT a.*, rt.item_cnt_month, rt.price_mean, n.seed, tg.item_cnt_month AS tgt
-      FROM a LEFT JOIN rt ON rt.shop_id = a.shop_id AND rt.item_id = a.item_id AND rt.date_block_num = a.date_block_num
-             LEFT JOIN near n ON n.ID = a.ID AND n.anchor = a.anchor AND n.rn = 1
-             LEFT JOIN rt tg ON tg.shop_id = a.shop_id AND tg.item_id = a.item_id AND tg.date_block_num = a.anchor + 4)
-SELECT ID, CAST(anchor AS INTEGER) AS anchor, CAST(step AS INTEGER) AS step, CAST(date_block_num AS INTEGER) AS date_block_num,
-       CAST(date_block_num % 12 + 1 AS INTEGER) AS month, CAST(2013 + date_block_num // 12 AS INTEGER) AS year,
-       coalesce(item_cnt_month, 0) AS units,
-       coalesce(last_value(price_mean IGNORE NULLS) OVER (PARTITION BY ID, anchor ORDER BY step
-                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), seed) AS price,
-       CASE WHEN anchor IN (6, 18) THEN coalesce(tgt, 0) END AS target
-FROM j
-"""
+    Each requested pair of shop and item counts once, with the forecast of its
+    smallest ID.  Only sales of these pairs count.
+    """
+    pairs = req.join(forecast, "ID").groupBy("shop_id", "item_id").agg(F.min_by("item_cnt_month", "ID").alias("units"))
+    months = {"last_month": LAST_BLOCK, "year_ago": LAST_BLOCK - 11}
+    recent = clean.filter(F.col("date_block_num").isin(*months.values())).groupBy("shop_id", "item_id").agg(
+        *(F.sum(F.when(F.col("date_block_num") == m, F.col("item_cnt_day"))).alias(name) for name, m in months.items()))
+    known = pairs.join(recent, ["shop_id", "item_id"], "left").join(items.select("item_id", "item_category_id"), "item_id", "left")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0.0))
+    plan = known.groupBy("shop_id", "item_category_id").agg(
+        F.count(F.lit(1)).alias("pairs"), total("units").alias("forecast_units"), *(total(name).alias(f"{name}_units") for name in months))
+    return plan.join(shops, "shop_id", "left").join(groups, "item_category_id", "left").select(
+        "shop_id", "shop_name", "item_category_id", "item_category_name", "pairs", "forecast_units", "last_month_units", "year_ago_units")
+
+
+def next_month_sales_plan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """End to end: raw sales to a written plan of next month's units per shop and item category."""
+    out = out or new_run_dir(spark, "sales_plan")
+    clean, quarantined = validate_daily_sales(read_table(spark, root, "daily_sales"))
+    quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    clean = checkpoint(clean)
+    req, items, groups, shops = (read_table(spark, root, t) for t in ("forecast_requests", "catalog_items", "item_groups", "shop_list"))
+    plan_by_category(next_month_forecast(clean, req), req, clean, items, groups, shops).write.mode("errorifexists").parquet(f"{out}/plan")
+    return spark.read.parquet(f"{out}/plan")
