@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ranks import present, quantile_columns
+from tessera.session import checkpoint
 
 
 def level_text(c: Column | str) -> Column:
@@ -69,19 +70,15 @@ def crosstab(df: DataFrame, row: str, column: str, levels: Sequence) -> DataFram
 def crosstab_margins(df: DataFrame, row: str, column: str, total: str = "All") -> DataFrame:
     """Long-form zero-filled contingency counts with ``All`` margins on both sides.
 
-    Cells are counted once; ``pivot`` zero-fills the (bounded) column levels,
-    row totals are the sum across them, and column totals one more aggregate.
+    One cube counts cells and margins, so the table may have any number of
+    levels.  Levels are shown as text; rows where either is NULL are left out.
     """
-    base = df.filter(F.col(row).isNotNull() & F.col(column).isNotNull())
-    counts = base.groupBy(F.col(row).cast("string").alias(row), F.col(column).cast("string").alias(column)).agg(
-        F.count(F.lit(1)).alias("n"))
-    wide = counts.groupBy(row).pivot(column).agg(F.sum("n")).fillna(0)
-    levels = [c for c in wide.columns if c != row]
-    wide = wide.withColumn(total, sum((F.col(f"`{c}`") for c in levels), F.lit(0)).cast("long"))
-    totals_row = wide.agg(*[F.sum(F.col(f"`{c}`")).cast("long").alias(c) for c in levels + [total]]).select(
-        F.lit(total).alias(row), *[F.col(f"`{c}`") for c in levels + [total]])
-    full = wide.select(row, *[F.col(f"`{c}`").cast("long").alias(c) for c in levels + [total]]).unionByName(totals_row)
-    return full.unpivot([row], levels + [total], column, "n")
+    base = df.select(F.col(row).cast("string").alias(row), F.col(column).cast("string").alias(column)).dropna()
+    label = lambda c: F.coalesce(F.col(c), F.lit(total)).alias(c)
+    cells = checkpoint(base.cube(row, column).agg(F.count(F.lit(1)).alias("n")).select(label(row), label(column), "n").where("n > 0"))
+    levels = cells.filter(F.col(row) == total).agg(F.collect_list(column).alias("_levels"))
+    grid = attach_scalar(cells.filter(F.col(column) == total).select(row), levels).select(row, F.explode("_levels").alias(column))
+    return grid.join(cells, [row, column], "left").select(row, column, F.coalesce("n", F.lit(0)).alias("n"))
 
 
 def with_margin_shares(cells: DataFrame, row: str, column: str, total: str = "All") -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import product
 from operator import add, mul
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from numpy.polynomial.hermite_e import herme2poly
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,62 +99,35 @@ def key_uniqueness(df: DataFrame, key: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pairwise-complete Pearson r for every ordered pair (x, y), NULL for zero variance or n < 2.
 
-    When no value is missing (one counting pass checks), the matrix comes from
-    MLlib's distributed Pearson correlation over assembled vectors.  Otherwise
-    one aggregation computes, per unordered pair, the co-moments over rows
-    where both values are present.
+    Tasks multiply matrices of values, around the columns' means, and of what is
+    present; so each gives the sums of every pair over the rows where both are
+    present, and only these sums are shuffled.
     """
-    cols = list(columns)
-    checks = df.agg(F.count(F.lit(1)).alias("_rows"),
-                    *[F.count(F.when(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")), 1)).alias(f"_ok{i}")
-                      for i, c in enumerate(cols)]).first()
-    complete = all(checks[f"_ok{i}"] == checks["_rows"] for i in range(len(cols)))
-    if complete and checks["_rows"] >= 2:
-        return _correlation_dense(df, cols)
-    return _correlation_pairwise(df, cols)
-
-
-def _correlation_dense(df: DataFrame, cols: list[str]) -> DataFrame:
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
-
-    vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(
-        df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
-    var = df.agg(*[F.var_samp(F.col(c).cast("double")).alias(c) for c in cols]).first()
-    m = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
-    rows = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            r = float(m[i][j])
-            ok = (var[a] or 0) > 0 and (var[b] or 0) > 0 and not math.isnan(r)
-            rows.append((a, b, (1.0 if i == j else max(-1.0, min(1.0, r))) if ok else None))
-    return df.sparkSession.createDataFrame(rows, "x string, y string, r double")
-
-
-def _correlation_pairwise(df: DataFrame, cols: list[str]) -> DataFrame:
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
-            both = xa.isNotNull() & xb.isNotNull() & ~F.isnan(xa) & ~F.isnan(xb)
-            ya, yb = F.when(both, xa), F.when(both, xb)
-            k = len(pairs)
-            aggs += [F.covar_samp(ya, yb).alias(f"c{k}"), F.var_samp(ya).alias(f"va{k}"),
-                     F.var_samp(yb).alias(f"vb{k}"), F.count(ya).alias(f"n{k}")]
-            pairs.append((a, b))
-    row = df.agg(*aggs)
-    structs = []
-    for k, (a, b) in enumerate(pairs):
-        denom = F.sqrt(F.col(f"va{k}") * F.col(f"vb{k}"))
-        r = F.when((F.col(f"n{k}") >= 2) & (F.col(f"va{k}") > 0) & (F.col(f"vb{k}") > 0),
-                   F.try_divide(F.col(f"c{k}"), denom))
-        if a == b:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        structs.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), r.alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("x"), F.lit(a).alias("y"), r.alias("r")))
-    return row.select(F.explode(F.array(*structs)).alias("_p")).select("_p.x", "_p.y", "_p.r")
+    names, width = list(columns), len(columns)
+    values = df.select(*(F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))).alias(f"c{i}") for i, c in enumerate(names)))
+    means = values.agg(*(F.avg(F.nanvl(f"c{i}", F.lit(None).cast("double"))).alias(f"c{i}") for i in range(width))).first()
+    centre = np.array([m if m is not None and math.isfinite(m) else 0.0 for m in means])
+    sums = ["n", "sx", "sy", "sxx", "syy", "sxy"]
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(sums), width, width))
+        for batch in batches:
+            x = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], axis=1) - centre
+            there = (~np.isnan(x)).astype(float)
+            x = np.nan_to_num(x, posinf=np.inf, neginf=-np.inf)
+            total += [there.T @ there, x.T @ there, there.T @ x, (x * x).T @ there, there.T @ (x * x), x.T @ x]
+        pair = np.indices((width, width), np.int32).reshape(2, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(a) for a in (*pair, *total.reshape(len(sums), -1))], ["i", "j", *sums])
+
+    schema = ", ".join(["i int", "j int", *(f"{c} double" for c in sums)])
+    s = values.mapInArrow(multiply, schema).groupBy("i", "j").agg(*(F.sum(c).alias(c) for c in sums))
+    spread = lambda a, b, ab: F.col(ab) - F.try_divide(F.col(a) * F.col(b), F.col("n"))
+    vx, vy = spread("sx", "sx", "sxx"), spread("sy", "sy", "syy")
+    # Equal values leave nothing but rounding errors.
+    varies = (F.col("n") >= 2) & (vx > 1e-12 * F.col("sxx")) & (vy > 1e-12 * F.col("syy"))
+    r = F.when(F.col("i") == F.col("j"), 1.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(spread("sx", "sy", "sxy"), F.sqrt(vx) * F.sqrt(vy)))))
+    name = lambda c: F.element_at(F.array(*map(F.lit, names)), F.col(c) + 1)
+    return s.select(name("i").alias("x"), name("j").alias("y"), F.when(varies, r).alias("r"))
 
 
 def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:

@@ -12,6 +12,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import PCA
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -316,13 +317,16 @@ def _pruned(spark: SparkSession, root: str) -> list[str]:
     return [f for f, _, kept, _ in rows if kept]
 
 
-def diagnosis_forest_classifier(spark: SparkSession, root: str) -> DataFrame:
-    data = _labelled(spark, root)
-    feats = _pruned(spark, root)
-    test = data.filter(F.col("split") == "test")
+def _forest_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Test rows as a forest of the uncorrelated features sees them: diagnosis, prediction and the probability of M."""
+    data, feats = _labelled(spark, root), _pruned(spark, root)
     model = _fit(data.filter(F.col("split") == "train"), feats, trees=100)
-    pred = model.transform(assemble(test, feats)).select(
-        "diagnosis", F.when(F.col("prediction") == 1, "M").otherwise("B").alias("predicted"))
+    return model.transform(assemble(data.filter(F.col("split") == "test"), feats)).select(
+        "diagnosis", "prediction", vector_to_array("probability")[1].alias("score"))
+
+
+def diagnosis_forest_classifier(spark: SparkSession, root: str) -> DataFrame:
+    pred = _forest_scores(spark, root).select("diagnosis", F.when(F.col("prediction") == 1, "M").otherwise("B").alias("predicted"))
     grid = spark.createDataFrame([(a, p) for a in "BM" for p in "BM"], "actual string, predicted string")
     counts = pred.groupBy(F.col("diagnosis").alias("actual"), "predicted").agg(F.count(F.lit(1)).alias("n"))
     cells = F.broadcast(grid).join(counts, ["actual", "predicted"], "left").fillna(0, subset=["n"])
@@ -331,6 +335,30 @@ def diagnosis_forest_classifier(spark: SparkSession, root: str) -> DataFrame:
     return cells.withColumn("accuracy", acc.cast("double"))
 
 
+def threshold_report(scores: DataFrame, step: int = 5) -> DataFrame:
+    """Cases found and missed and false alarms if rows with a score of at least each threshold are called M.
+
+    ``scores`` has diagnosis (B or M) and score.  Each row is counted at the
+    highest threshold it reaches; sums over the 21 counts give all thresholds.
+    """
+    percents = F.sequence(F.lit(0), F.lit(100), F.lit(step))
+    reached = F.array_max(F.filter(percents, lambda p: F.col("score") >= p / 100))
+    counts = scores.groupBy(reached.alias("reached")).agg(*(F.count(F.when(F.col("diagnosis") == c, 1)).alias(c) for c in "MB"))
+    none = scores.sparkSession.range(1).select(F.lit(0).alias("reached"), F.lit(0).alias("M"), F.lit(0).alias("B"))
+    met = counts.unionByName(none).withColumn("threshold_percent", F.explode(percents))
+    at = F.coalesce(F.col("reached") >= F.col("threshold_percent"), F.lit(False))
+    total = lambda c, called: F.coalesce(F.sum(F.when(at if called else ~at, F.col(c))), F.lit(0)).cast("long")
+    found = met.groupBy("threshold_percent").agg(
+        total("M", True).alias("found_m"), total("M", False).alias("missed_m"), total("B", True).alias("false_m"), total("B", False).alias("cleared_b"))
+    share = lambda a, b: F.try_divide(F.col(a), F.col(a) + F.col(b))
+    return found.select("*", share("found_m", "missed_m").alias("sensitivity"), share("cleared_b", "false_m").alias("specificity"))
+
+
+def diagnosis_threshold_report(spark: SparkSession, root: str) -> DataFrame:
+    """What the diagnosis forest finds, misses and wrongly reports on test rows at thresholds from 0 to 100%."""
+    return threshold_report(_forest_scores(spark, root))
+
+
 def diagnosis_selection_comparison(spark: SparkSession, root: str) -> DataFrame:
     data = _labelled(spark, root)
     train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")

@@ -129,12 +129,8 @@ FROM d LEFT JOIN v ON start <= day AND (paid IS NULL OR paid > day) GROUP BY day
 def loan_status_terms_counts(spark: SparkSession, root: str) -> DataFrame:
     """Loans per term and status (zero-filled over statuses present) plus each term's 'All' total."""
     raw = read_table(spark, root, "loan_payments").filter(F.col("terms").isNotNull() & F.col("loan_status").isNotNull())
-    counts = raw.groupBy("terms", "loan_status").agg(F.count(F.lit(1)).alias("n"))
-    wide = counts.groupBy("terms").pivot("loan_status").agg(F.sum("n")).fillna(0)
-    levels = [c for c in wide.columns if c != "terms"]
-    wide = wide.withColumn("All", sum((F.col(f"`{c}`") for c in levels), F.lit(0)))
-    long = wide.unpivot(["terms"], [*levels, "All"], "loan_status", "n")
-    return long.select("terms", "loan_status", F.col("n").cast("long").alias("n"))
+    counts = crosstab_margins(raw, "terms", "loan_status").filter("terms != 'All'")
+    return counts.select(F.col("terms").cast(raw.schema["terms"].dataType).alias("terms"), "loan_status", "n")
 
 
 LOAN_STATUS_TERMS_COUNTS_SQL = """

@@ -16,9 +16,13 @@ def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     Columns are found by their header, in any order; one that the file lacks is
     null.  Text stays as written, with its edge spaces and line breaks; a quote
     in it is doubled.  Only an empty field is null.  A value that doesn't fit its
-    type is an error.  Since a record may span lines, each file is read in one task.
+    type is an error.  Where each record is one line, many tasks share a file.  A
+    line with an odd number of quotes shows a record that goes on in the next
+    line; then each file is read in one task.
     """
-    text = (spark.read.options(header=True, multiLine=True, escape='"', nullValue="", emptyValue="", enforceSchema=False,
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    spans_lines = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    text = (spark.read.options(header=True, multiLine=spans_lines, escape='"', nullValue="", emptyValue="", enforceSchema=False,
                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
     found = set(text.columns)
     value = lambda name: F.nullif(F.col(f"`{name}`"), F.lit("")) if name in found else F.lit(None)

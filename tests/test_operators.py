@@ -1,12 +1,14 @@
 import datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import block_first_day, calendar_parts
+from tessera.operators.aggregate import crosstab_margins
 from tessera.operators.boosting import BoostedRegressor, cross_validated_errors
 from tessera.operators.features import equal_width_bands, fill_from_groups, group_medians
 from tessera.operators.panel import complete_panel
@@ -162,3 +164,26 @@ def test_rows_are_not_dealt_by_group(spark, summary):
         assert "BroadcastHashJoin [g#" in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_correlations_equal_pandas(spark):
+    # Made-up columns far from zero, with gaps, a constant and values equal but for rounding.
+    draw = np.random.default_rng(6)
+    x = draw.normal(1e6, 3, (900, 4))
+    x[:, 1] += 2 * x[:, 0]
+    x[draw.random(x.shape) < 0.2] = np.nan
+    x[:, 3] = 0.1
+    frame = pd.DataFrame(x, columns=list("abcd"))
+    found = {(r.x, r.y): r.r for r in correlation_matrix(spark.createDataFrame(frame).repartition(5), list("abcd")).collect()}
+    expected = frame.corr()
+    for a in "abcd":
+        for b in "abcd":
+            assert found[a, b] == (None if "d" in (a, b) else pytest.approx(expected.loc[a, b], abs=1e-9))
+
+
+def test_crosstab_of_many_levels(spark):
+    df = spark.range(12_000).selectExpr("id % 2 as a", "id as b").union(spark.createDataFrame([(None, 1), (5, 3)], "a long, b long"))
+    cells = crosstab_margins(df, "a", "b")
+    assert cells.count() == 4 * 12_001
+    found = {(r.a, r.b): r.n for r in cells.where("b IN ('3', 'All')").collect()}
+    assert found == {("0", "3"): 0, ("1", "3"): 1, ("5", "3"): 1, ("All", "3"): 2, ("0", "All"): 6000, ("1", "All"): 6000, ("5", "All"): 1, ("All", "All"): 12_001}

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from tessera.operators.profile import bootstrap_mean_ci
 from tessera.operators.relational import key_audit
 from tessera.plans import games, rentals, sales, sales_reports
-from tessera.sources.csv_files import combine_csv
+from tessera.sources.csv_files import combine_csv, read_headed_csv
 
 
 def test_key_audit_counts_orphans_and_unused(spark):
@@ -59,6 +59,18 @@ def test_csv_columns_by_name(spark, tmp_path):
     assert {tuple(r) for r in found.collect()} == want and found.columns == ["text", "n", "x", "source"]
 
 
+def test_csv_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    rows = spark.range(60_000).selectExpr("id as n", """concat('some "quoted", text ', id) as text""").coalesce(1)
+    rows.write.options(header=True, escape='"').csv(f"{tmp_path}/plain")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        found = read_headed_csv(spark, f"{tmp_path}/plain", rows.schema)
+        assert found.rdd.getNumPartitions() > 4 and found.exceptAll(rows).isEmpty() and found.count() == 60_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_filled_wind_speeds_beat_no_model(spark, small_root):
     found = {r.fold: r for r in rentals.rental_windspeed_quality(spark, small_root).collect()}
     whole, folds = found.pop(None), found.values()
