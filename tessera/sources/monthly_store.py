@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 RECORDS = "sale_date date, date_block_num int, shop_id bigint, item_id bigint, item_price double, item_cnt_day double"
 TOTALS = "shop_id bigint, item_id bigint, date_block_num int, item_cnt_month double, price_mean double, n_records bigint"
 RECORD_COLUMNS = [c.split(" ")[0] for c in RECORDS.split(", ")]
+TOTAL_COLUMNS = [c.split(" ")[0] for c in TOTALS.split(", ")]
 KEY = ["shop_id", "item_id", "date_block_num"]
 PART = ["date_block_num", "bucket"]
 
@@ -80,7 +81,7 @@ class MonthlySalesStore:
         return self._read(self.records_path, RECORDS).select(*RECORD_COLUMNS)
 
     def totals(self) -> DataFrame:
-        return self._read(self.totals_path, TOTALS).drop("bucket")
+        return self._read(self.totals_path, TOTALS).select(*TOTAL_COLUMNS)
 
     def merge(self, batch: DataFrame) -> list[tuple[int, int]]:
         """Merge one batch of clean records (repeats within the batch count once).
