@@ -4,15 +4,19 @@ The standard library's parser streams a page as events.  They give one line for
 each block of text, with its tags and the elements around it.  Lines of menus,
 notices, forms and the like, known by element or by class, id or role, can't be
 content.  Names that are also topics, such as "discussion", only count for blocks
-that have little text for their tags.  For all lines the ratio of text to tags is smoothed with a Gaussian and
-split by a threshold.  The lines above it, headings, paragraphs and sentences mark
-the content, and the element that holds them all gives the article, including its
-short lines.
+that have little text for their tags.
+
+For all lines the ratio of text outside links to tags is smoothed with a Gaussian
+and split by a threshold into dense and thin lines.  Without an article element,
+blocks of links among thin lines are menus, whatever their names.  Dense lines,
+headings, paragraphs and sentences mark the content, and the element that holds
+them all gives the article, including its short lines.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -48,6 +52,9 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TEXT = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre figcaption".split())
 _SENTENCE_ENDS = tuple(".!?…。！？؟।")
 _P_ENDS_BEFORE = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
+#: Elements that group lines, and so may be a menu.
+_GROUPS = frozenset("center div dl fieldset header ol section table ul".split())
+_TAG_BEGINS = re.compile("<[a-zA-Z/!?]")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -56,18 +63,19 @@ class _Lines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = [("", 0, True)]  # tag, number of the element, may be content
+        self.open: list[tuple[str, int, bool, bool]] = [("", 0, True, False)]  # tag, number of the element, may be content, in an article
+        self.unclosed = Counter()  # open elements by tag
         self.parent, self.names = [0], [""]
         self.text: list[str] = []
         self.tags = self.linked = 0
-        self.in_link = False
+        self.in_link, self.link_depth = False, 0
         self.topics: set[int] = set()  # elements named by a word that may be a topic
         self.lines: list[tuple[str, int, bool, int, int]] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            _, element, content = self.open[-1]
+            _, element, content, _ = self.open[-1]
             self.lines.append((text, self.tags, content, element, self.linked))
             self.tags = 0
         self.text, self.linked = [], 0
@@ -77,7 +85,7 @@ class _Lines(HTMLParser):
             if tag == "br":
                 self.text.append(" ")
             elif tag == "a":
-                self.in_link = any(name == "href" for name, _ in attrs)
+                self.in_link, self.link_depth = any(name == "href" for name, _ in attrs), len(self.open)
             self.tags += 1
             return
         self.end_line()
@@ -86,7 +94,7 @@ class _Lines(HTMLParser):
             return
         if tag in _P_ENDS_BEFORE or tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
             self.close_implied(tag)
-        in_article = any(o[0] == "article" for o in self.open)
+        in_article = self.open[-1][3]
         content = self.open[-1][2] and tag not in NO_CONTENT and (tag != "header" or in_article)
         if content and attrs and tag not in ("html", "body", "main", "article"):
             content, topic = self.named(tag, attrs, in_article)
@@ -94,7 +102,8 @@ class _Lines(HTMLParser):
                 self.topics.add(len(self.parent))
         self.parent.append(self.open[-1][1])
         self.names.append(tag)
-        self.open.append((tag, len(self.parent) - 1, content))
+        self.open.append((tag, len(self.parent) - 1, content, in_article or tag == "article"))
+        self.unclosed[tag] += 1
 
     @staticmethod
     def named(tag: str, attrs, in_article: bool) -> tuple[bool, bool]:
@@ -120,7 +129,14 @@ class _Lines(HTMLParser):
         """Close a paragraph or list item that the new element ends without an end tag."""
         ends = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}.get(tag, ())
         while len(self.open) > 1 and self.open[-1][0] in ("p", *ends):
-            self.open.pop()
+            self.leave()
+
+    def leave(self) -> str:
+        """Leave the innermost element, and a link that began in it; returns its tag."""
+        tag = self.open.pop()[0]
+        self.unclosed[tag] -= 1
+        self.in_link = self.in_link and len(self.open) >= self.link_depth
+        return tag
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)  # a slash doesn't close an element in HTML
@@ -131,10 +147,9 @@ class _Lines(HTMLParser):
             self.in_link = self.in_link and tag != "a"
             return
         self.end_line()
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] == tag:
-                del self.open[k:]
-                break
+        if self.unclosed[tag]:
+            while self.leave() != tag:
+                pass
 
     def handle_data(self, data):
         self.text.append(data)
@@ -159,6 +174,22 @@ class _Lines(HTMLParser):
                 found.add(k)
         return found
 
+    def menus(self, content: np.ndarray, dense: np.ndarray) -> set[int]:
+        """Groups that are mostly links, lie mostly among thin lines and have no dense line of other text, and all inside them."""
+        sums = np.zeros((len(self.parent), 4), np.int64)  # characters in links less others, thin lines less dense ones, dense lines of text, lines
+        for k in np.flatnonzero(content):
+            text, _, _, element, linked = self.lines[k]
+            links = 2 * linked - len(text)
+            sums[element] += (links, -1 if dense[k] else 1, dense[k] and links <= 0, 1)
+        for k in range(len(sums) - 1, 0, -1):
+            sums[self.parent[k]] += sums[k]
+        menu = (sums[:, 0] > 0) & (sums[:, 1] >= 0) & (sums[:, 2] == 0) & (sums[:, 3] > 0)
+        found = set()
+        for k in range(1, len(sums)):
+            if self.parent[k] in found or menu[k] and self.names[k] in _GROUPS:
+                found.add(k)
+        return found
+
 
 def _smooth(values: np.ndarray, width: float = 1.0) -> np.ndarray:
     reach = np.arange(-3, 4)
@@ -171,12 +202,16 @@ def main_text(html: str | None) -> str:
     """The article of a page, one block a line; empty if there is none or ``html`` is null.
 
     White space inside a block becomes one space.  All blocks of the article stay,
-    however short.
+    however short.  A tag that the page's end cuts off is no text.
     """
     if not html:
         return ""
     page = _Lines()
-    page.feed(html)
+    for begin, end in (("<!--", "-->"), ("<![", "]]>")):  # without an end, they end with the next tag
+        last = html.rfind(end) + 1
+        html = html[:last] + html[last:].replace(begin, "<!")
+    end = html.rfind(">") + 1
+    page.feed(html[:end] + _TAG_BEGINS.split(html[end:], maxsplit=1)[0])
     page.close()
     page.end_line()
     lines = page.lines
@@ -184,11 +219,15 @@ def main_text(html: str | None) -> str:
     content = np.array([x[2] and x[3] not in dropped for x in lines], bool)
     if not content.any():
         return ""
-    size = np.array([len(x[0]) for x in lines], float)
+    size = np.array([max(0, len(x[0]) - x[4]) for x in lines], float)
     ratio = _smooth(np.where(content, size, 0) / np.array([max(1, x[1]) for x in lines]))
     dense = content & (ratio >= ratio.std())
     if not dense.any():
         dense = content
+    if "article" not in page.names:
+        menus = page.menus(content, dense)
+        content = content & np.array([x[3] not in menus for x in lines])
+        dense = dense & content
 
     # Marked lines in each element: those above the threshold, and headings, paragraphs and sentences, however short.
     # Without an article element, the article is the smallest element that holds them all.

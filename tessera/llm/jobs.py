@@ -44,7 +44,7 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality_rules.passes(F.col("failures"), "base-1")).alias("base_failed"),
-        quality_rules.passes(F.col("failures"), "full-1").alias("kept"),
+        quality_rules.passes(F.col("failures"), "full-2").alias("kept"),
         "n_lines", "failures",
     )
 

@@ -3,15 +3,15 @@
 Each language has a tree of byte contexts of up to three bytes.  A byte that a
 context has seen gets its share of the counts; for another byte the context
 pays for an escape and the next shorter context decides.  The statistics are
-frozen after training, so the code length of every byte in every context is
-known beforehand and stored in one table; a text costs two lookups a byte.  The
+frozen after training, so the code length of every byte seen after a context is
+known beforehand and stored; most bytes of a text cost one lookup.  The
 language that codes a text in the fewest bits is its language.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from tessera.llm.ragged import sums, text_bytes, text_pieces
 _FOLD = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint32)  # A-Z as a-z
 UNKNOWN = "und"
 _LEAST_TEXTS = 5
+_UNSEEN_BITS = 8.0  # a byte that no text in training had costs as much as under an even distribution
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray, base: int) -> np.ndarray:
@@ -40,68 +41,97 @@ def _grams(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray, base: int)
     return gram
 
 
+class _Keys:
+    """Sorted numbers with a hash table of their places; where two share a slot, a binary search finds the other."""
+
+    def __init__(self, values: np.ndarray):
+        self.values = values
+        self.shift = np.uint64(64 - (4 * len(values)).bit_length())
+        self.places = np.zeros(1 << (4 * len(values)).bit_length(), np.int32)
+        self.places[self._slots(values)] = np.arange(len(values))
+
+    def _slots(self, numbers: np.ndarray) -> np.ndarray:
+        return (numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each wanted number, and whether it is there."""
+        at = self.places[self._slots(wanted)]
+        there = self.values[at] == wanted
+        rest = np.flatnonzero(~there)
+        at[rest] = np.minimum(np.searchsorted(self.values, wanted[rest]), len(self.values) - 1)
+        there[rest] = self.values[at[rest]] == wanted[rest]
+        return at, there
+
+
+@dataclass(frozen=True)
+class _Order:
+    """Contexts of one length: what the bytes seen after them cost in each language, and what an escape costs."""
+
+    grams: _Keys  # numbers of a context with the byte after it
+    bits: np.ndarray  # by gram and language, escapes included where only other languages have seen it
+    contexts: _Keys  # numbers of the contexts
+    escapes: np.ndarray  # by context and language
+
+
 @dataclass(frozen=True)
 class ContextModel:
-    """Bits of every symbol in every context for each language."""
+    """All contexts seen in training, and the bits of the bytes after them for each language."""
 
     languages: tuple[str, ...]
     symbols: np.ndarray  # symbol of each byte, 0 for bytes never seen
     size: int  # number of symbols
-    node: np.ndarray  # row of the longest known context of three symbols
-    bits: np.ndarray  # by row * size + symbol, and language
+    orders: tuple[_Order, ...]  # from no context to the longest
+
+    def code(self, gram: np.ndarray) -> np.ndarray:
+        """Bits of the last byte of each gram after the bytes before it, for each language."""
+        bits = np.zeros((len(gram), len(self.languages)), np.float32)
+        left = np.arange(len(gram))
+        for length in reversed(range(len(self.orders))):
+            order, now = self.orders[length], gram[left] % self.size ** (length + 1)
+            at, seen = order.grams.find(now)
+            if length == len(self.orders) - 1:  # the longest contexts, which most bytes have
+                bits = order.bits.take(at, axis=0)
+                bits[~seen] = 0
+            else:
+                bits[left[seen]] += order.bits[at[seen]]
+            left, now = left[~seen], now[~seen]
+            at, known = order.contexts.find(now // self.size)
+            bits[left[known]] += order.escapes[at[known]]
+        bits[left] += _UNSEEN_BITS
+        return bits
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """Code length of each text in bits for each language."""
         rows = []
-        for piece in text_pieces(texts, 2 << 20):
+        for piece in text_pieces(texts, 1 << 20):
             data, offsets = text_bytes(piece)
-            gram = _grams(data, offsets, self.symbols, self.size)
-            at = self.node[gram // self.size] * self.size + gram % self.size
-            rows.append(np.stack([sums(column[at], offsets) for column in self.bits], axis=1))
+            bits = self.code(_grams(data, offsets, self.symbols, self.size))
+            rows.append(np.stack([sums(np.ascontiguousarray(column), offsets) for column in bits.T], axis=1))
         return np.concatenate(rows) if rows else np.zeros((0, len(self.languages)))
 
 
-def build_model(languages: tuple[str, ...], language: np.ndarray, gram: np.ndarray, count: np.ndarray, max_contexts: int = 12_000) -> ContextModel:
-    """Model from the counts of four-byte grams (first byte highest) of each language.
-
-    The ``max_contexts`` most frequent contexts of three bytes get a row of their
-    own; behind the others stand their shorter contexts.
-    """
-    parts = np.stack([gram >> 24 & 255, gram >> 16 & 255, gram >> 8 & 255, gram & 255])
+def build_model(languages: tuple[str, ...], language: np.ndarray, gram: np.ndarray, count: np.ndarray) -> ContextModel:
+    """Model from the counts of four-byte grams (first byte highest) of each language."""
+    parts = [gram >> shift & 255 for shift in (24, 16, 8, 0)]
     seen = np.unique(parts[3])
     symbols = np.zeros(256, np.int64)
     symbols[seen] = np.arange(1, len(seen) + 1)
     symbols = symbols[_FOLD]
     size, n = len(seen) + 1, len(languages)
-    parts = symbols[parts]
-    # Unseen bytes share symbol 0; each costs as much as under an even distribution.
-    shorter = np.full((1, size, n), 8.0)
-    node = np.zeros(1, np.int64)
-    for order in range(4):
-        context = sum(parts[2 - k] * size**k for k in range(order)) if order else np.zeros(len(gram), np.int64)
-        kept, row = np.unique(context, return_inverse=True)
-        if order == 3 and len(kept) > max_contexts:
-            total = np.bincount(row, count)
-            top = np.sort(np.argsort(-total, kind="stable")[:max_contexts])
-            place = np.full(len(kept), -1)
-            place[top] = np.arange(len(top))
-            kept, row = kept[top], place[row]
-        used = row >= 0
-        counts = np.bincount((row[used] * size + parts[3][used]) * n + language[used], count[used], len(kept) * size * n).reshape(len(kept), size, n)
-        total, kinds = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
-        behind = shorter[node[kept % size ** max(order - 1, 0)]]
+    whole = sum(symbols[part] * size ** (3 - k) for k, part in enumerate(parts))
+    model = ContextModel(languages, symbols, size, ())
+    for length in range(4):
+        grams, row = np.unique(whole % size ** (length + 1), return_inverse=True)
+        counts = np.bincount(row * n + language, count, len(grams) * n).reshape(-1, n)
+        contexts, first, place = np.unique(grams // size, return_index=True, return_inverse=True)
+        total, kinds = np.add.reduceat(counts, first), np.add.reduceat((counts > 0).astype(float), first)
         with np.errstate(divide="ignore", invalid="ignore"):
-            own = -np.log2(counts / (total + kinds))
-            escape = np.where(total > 0, -np.log2(kinds / (total + kinds)), 0)
-        rows = np.where(counts > 0, own, behind + escape)
-        longest = np.tile(node, size) if order else np.zeros(1, np.int64)  # the shorter context, whatever stands before it
-        if order:
-            longest[kept] = len(shorter) + np.arange(len(kept))
-            shorter = np.concatenate([shorter, rows])
-        else:
-            shorter = rows
-        node = longest
-    return ContextModel(languages, symbols, size, node.astype(np.int32), np.ascontiguousarray(shorter.reshape(-1, n).T, np.float32))
+            own = -np.log2(counts / (total + kinds)[place])
+            escapes = np.where(total > 0, -np.log2(kinds / (total + kinds)), 0)
+        bits = np.where(counts > 0, own, model.code(grams) + escapes[place])
+        order = _Order(_Keys(grams), bits.astype(np.float32), _Keys(contexts), escapes.astype(np.float32))
+        model = replace(model, orders=(*model.orders, order))
+    return model
 
 
 def fit(documents: DataFrame, max_bytes: int = 8_000_000) -> ContextModel:
@@ -117,7 +147,7 @@ def fit(documents: DataFrame, max_bytes: int = 8_000_000) -> ContextModel:
     sizes = {r.lang: r.n for r in kinds.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = tuple(sorted(sizes))
     if not languages:
-        return ContextModel((), np.zeros(256, np.int64), 1, np.zeros(1, np.int32), np.zeros((0, 1), np.float32))
+        return ContextModel((), np.zeros(256, np.int64), 1, ())
     first = kinds.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place"))).where(F.col("rank") <= _LEAST_TEXTS)
     least = {r.lang: r.place for r in first.groupBy("lang").agg(F.max("place").alias("place")).collect()}
     last = {k: 2**63 - 1 if n <= max_bytes else max(least[k], int(max_bytes / n * 2**64) - 2**63) for k, n in sizes.items()}

@@ -114,7 +114,8 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), volume: fl
 
     # A row's place in its source's sequence: first among the rows of a bucket, then the buckets.
     buckets = max(1, -(-documents.count() // _PER_BUCKET))
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(buckets)))
+    spread = F.xxhash64("id", F.when(F.col("id").isNull(), F.col("text")), F.lit(seed))  # rows without an id by their texts
+    rows = rows.withColumn("bucket", F.pmod(spread, F.lit(buckets)))
     totals = rows.groupBy("source_no", "bucket").agg(F.sum("size").alias("bucket_size"))
     before = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("base", F.coalesce(F.sum("bucket_size").over(before("source_no").orderBy("bucket")), F.lit(0))).drop("bucket_size")

@@ -24,12 +24,16 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "symbols": lambda m: 10 * m.n_symbols > m.n_words,
     "word_length": lambda m: (m.word_chars < 2 * m.n_words) | (m.word_chars > 20 * m.n_words),
     "duplicate_lines": lambda m: 2 * m.n_dup_lines > m.n_lines,
+    "spaced_word_length": lambda m: (m.word_chars < 2 * m.n_words) | (m.word_chars - m.n_unspaced > 20 * m.n_words),
 }
 #: Rules of each policy by its version.  Versions stay as they are; a change gets a new one.
 POLICIES: dict[str, tuple[str, ...]] = {
     "base-1": ("few_words", "repeated_passages"),
     "full-1": ("few_words", "repeated_passages", "symbols", "word_length", "duplicate_lines"),
+    "full-2": ("few_words", "repeated_passages", "symbols", "spaced_word_length", "duplicate_lines"),
 }
+#: Characters of scripts that put no spaces between words.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -65,8 +69,9 @@ def ledger(text: Column | str) -> Column:
 
     Fields, all long: n_words, word_chars (characters in words), n_symbols,
     n_lines (with a word), n_dup_lines (equal to an earlier line), n_repeat_words
-    (in five-word windows that occur twice or more) and failures (bit k: rule k
-    of ``RULES`` fails).  Null counts as an empty text, which has no words.
+    (in five-word windows that occur twice or more), n_unspaced (where words average
+    over 20 characters: those of scripts without spaces between words, else 0) and
+    failures (bit k: rule k of ``RULES`` fails).  Null counts as an empty text, which has no words.
     """
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
@@ -84,11 +89,15 @@ def ledger(text: Column | str) -> Column:
             (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         ))
 
+    def with_unspaced(m: Column) -> Column:
+        others = F.length(F.regexp_replace(text, _UNSPACED, ""))
+        return m.withField("n_unspaced", F.when(m.word_chars > 20 * m.n_words, F.length(text) - others).otherwise(0).cast("long"))
+
     def judged(m: Column) -> Column:
         bits = [F.when(fails(m), F.lit(1 << k)).otherwise(F.lit(0)) for k, fails in enumerate(RULES.values())]
         return m.withField("failures", sum(bits[1:], bits[0]).cast("long"))
 
-    return bound(bound(F.array_remove(F.split(text, _SPACES), ""), measured), judged)
+    return bound(bound(bound(F.array_remove(F.split(text, _SPACES), ""), measured), with_unspaced), judged)
 
 
 def passes(failures: Column, policy: str) -> Column:

@@ -91,12 +91,13 @@ def _packed(vectors: DataFrame, name: str, rows: int, count: int) -> tuple[DataF
     return vectors.groupBy(block).agg(F.collect_list("vec_id").alias(f"{name}_ids"), F.flatten(F.collect_list("embedding")).alias(f"{name}_vectors")), blocks
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int, max_sample: int = 20_000, block_rows: int = 4096) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int, max_sample: int = 20_000, block_rows: int = 16_384) -> DataFrame:
     """The ``k`` nearest found vectors of each query, by cosine, the query's own row left out.
 
     Both tables have vec_id and embedding.  Codes are learned on about
     ``max_sample`` distinct vectors chosen by a hash; every vector is indexed.  Blocks of
-    queries meet blocks of vectors.  A query with fewer than ``k`` vectors within
+    queries meet blocks of vectors, both of about ``block_rows`` rows, so the vectors are
+    copied once for each block of queries.  A query with fewer than ``k`` vectors within
     the radius is compared with all.  Vectors that are null, zero, of another
     length than most, or that hold null or non-finite components take no part; nor
     do rows without vec_id.  Returns query_id, rank from 1, vec_id and score; ties
@@ -128,7 +129,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, max_sample: int = 20
 
     def found(asked: DataFrame, radius: int | None) -> DataFrame:
         base, n_base = _packed(vectors, "base", block_rows, count)
-        blocks, n_query = _packed(asked, "query", 1024, asked.count())
+        blocks, n_query = _packed(asked, "query", block_rows, asked.count())
         pairs = base.withColumn("query", F.explode(F.sequence(F.lit(0), F.lit(n_query - 1)))).join(
             blocks.withColumn("base", F.explode(F.sequence(F.lit(0), F.lit(n_base - 1)))), ["base", "query"]
         )

@@ -1,7 +1,9 @@
 """WARC archives in which equal payloads are stored once.
 
-Writing: headers are grouped by payload digest; of each group one record is the
-response with the payload, and the others are revisit records that refer to it.
+Writing: headers, without payloads, are grouped by payload digest; of each group one
+record is the response with the payload, and the others are revisit records that
+refer to it.  What was found joins the pages by their ids, so a payload with many
+copies doesn't gather them in one task.
 Reading: revisit records are joined to their responses again.
 """
 
@@ -23,6 +25,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType
 
 from tessera.llm.storage import new_file, open_file
+from tessera.session import checkpoint
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _READ = 1 << 20
@@ -76,12 +79,16 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     when the result is first used, so materialise it once.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = pages.select("page_id", "url", "html").withColumn("digest", payload_digest("html"))
-    size = F.coalesce(F.octet_length("html"), F.lit(0))
-    headers = rows.where((size >= min_bytes) & F.col("page_id").isNotNull()).select("digest", "page_id", "url")
-    first = headers.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("first"))
-    first = first.select("digest", F.col("first.page_id").alias("first_id"), F.col("first.url").alias("first_url"))
-    judged = rows.join(first, "digest", "left").withColumn("first_id", F.when((size >= min_bytes) & F.col("page_id").isNotNull(), F.col("first_id")))
+    rows = pages.select("page_id", "url", "html").withColumn("content", F.xxhash64("html"))
+    shared = (F.coalesce(F.octet_length("html"), F.lit(0)) >= min_bytes) & F.col("page_id").isNotNull()
+    headers = checkpoint(rows.select("page_id", "url", "content", payload_digest("html").alias("digest"), shared.alias("shared")))
+    first = headers.where("shared").groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("first"))
+    kinds = headers.groupBy("page_id", "content", "digest", "shared").agg(F.lit(1).alias("one"))
+    found = kinds.join(first.hint("merge"), "digest", "left").select(
+        F.col("page_id").alias("id"), F.col("content").alias("of"), "digest",
+        F.when(F.col("shared"), F.col("first.page_id")).alias("first_id"), F.col("first.url").alias("first_url"),
+    )
+    judged = rows.join(found.hint("merge"), F.col("page_id").eqNullSafe(F.col("id")) & (F.col("content") == F.col("of"))).drop("id", "of", "content")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uri, count = f"{folder}/part-{TaskContext.get().partitionId():06d}.warc.gz", 0

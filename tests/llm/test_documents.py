@@ -29,6 +29,20 @@ def test_rules_measure_as_defined(documents, no_documents, spark, small_root):
     assert no_documents.where(quality_rules.passes(quality_rules.ledger("text")["failures"], "full-1")).count() == 0
 
 
+def test_word_length_spares_scripts_without_spaces(spark):
+    # Made-up texts of twelve runs of characters each.
+    texts = {
+        "zh": " ".join("\u7684\u4e00\u662f\u4e0d\u4e86\u5728\u4eba\u6709\u6211\u4ed6" * 3 + chr(0x4E00 + i) for i in range(12)),
+        "th": " ".join("\u0e01\u0e32\u0e23" * 10 + chr(0x0E01 + i) for i in range(12)),
+        "long": " ".join("abcdefghij" * 3 + chr(97 + i) for i in range(12)),
+        "short": " ".join(chr(97 + i) for i in range(12)),
+        "en": " ".join(f"word{chr(97 + i)}" for i in range(12)),
+    }
+    table = spark.createDataFrame(list(texts.items()), "name string, text string").select("name", quality_rules.ledger("text")["failures"].alias("f"))
+    kept = {policy: {r.name for r in table.where(quality_rules.passes(F.col("f"), policy)).collect()} for policy in ("full-1", "full-2")}
+    assert kept == {"full-1": {"en"}, "full-2": {"en", "zh", "th"}}
+
+
 def test_ablations_count_what_a_rule_alone_rejects(spark):
     table = spark.createDataFrame([(0,), (1,), (1,), (3,), (4,)], "failures long")
     found = {r.rule: (r.n_failed, r.n_failed_alone, r.n_kept_without) for r in quality_rules.ablations(table, "full-1").collect()}
@@ -147,6 +161,37 @@ def test_code_lengths_follow_escapes():
     assert np.isclose(model.lengths(pa.array(["a"]))[0, 0], -np.log2(1 / 2))
 
 
+def test_code_lengths_against_a_walk_through_the_contexts():
+    texts = {"x": ["banana bandana", "an ant"], "y": ["abba babble", "\u00fcber", "banal"]}
+    counts = collections.defaultdict(collections.Counter)  # by language and context
+    grams = collections.Counter()
+    for k, name in enumerate(texts):
+        for data in (t.encode() for t in texts[name]):
+            for i, byte in enumerate(data):
+                before = (b"\0\0\0" + data)[i : i + 3]
+                grams[k, int.from_bytes(before + data[i : i + 1])] += 1
+                for length in range(4):
+                    counts[name, before[3 - length :]][byte] += 1
+    table = np.array([(*key, n) for key, n in grams.items()])
+    model = language_id.build_model(("x", "y"), *table.T)
+
+    def bits(name, before, byte):
+        seen = counts[name, before]
+        total, kinds = sum(seen.values()), len(seen)
+        if seen[byte]:
+            return -np.log2(seen[byte] / (total + len([b for b in seen if seen[b]])))
+        kinds = len([b for b in seen if seen[b]])
+        escape = -np.log2(kinds / (total + kinds)) if total else 0
+        return escape + (bits(name, before[1:], byte) if before else 8)
+
+    probes = ["banana", "ab\u00fc", "zebra", "b"]
+    found = model.lengths(pa.array(probes))
+    for row, text in zip(found, probes):
+        data = text.encode()
+        for value, name in zip(row, texts):
+            assert np.isclose(value, sum(bits(name, (b"\0\0\0" + data)[i : i + 3], byte) for i, byte in enumerate(data)), rtol=1e-4)
+
+
 def test_stages_keep_columns(spark, root):
     import corpus_pipeline
 

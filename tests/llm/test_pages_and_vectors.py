@@ -1,3 +1,7 @@
+import base64
+import hashlib
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -39,6 +43,36 @@ def test_main_text_keeps_sections_named_like_menus():
         assert html_text.main_text(f"<body><{around}>{page}</{around}></body>").split("\n") == text
 
 
+def test_main_text_leaves_out_menus_without_telling_names():
+    # Made-up page.
+    names = ("Home", "News", "World", "Sport", "Culture", "Science", "Travel", "About us")
+    links = "".join(f'<li><a href="/{x}">{x} and more</a></li>' for x in names)
+    story = " ".join(["A long sentence of the story that goes on for a while."] * 40)
+    for attributes in ("", ' class="x1"', ' class="menu"'):
+        for menu in (f"<div{attributes}><ul>{links}</ul></div>", f"<div{attributes}><h3>More</h3>{links}</div>"):
+            for page in (f"{menu}<h1>Title</h1><p>{story}</p><p>Short end</p>", f"<h1>Title</h1><p>{story}</p><p>Short end</p>{menu}"):
+                assert html_text.main_text(f"<body>{page}</body>") == f"Title\n{story}\nShort end"
+    # Links between dense lines belong to the story.
+    page = f'<h1>Title</h1><p>{story}</p><div><a href="x">The whole report</a></div><p>{story}</p>'
+    assert html_text.main_text(f"<body>{page}</body>") == f"Title\n{story}\nThe whole report\n{story}"
+
+
+def test_main_text_of_damaged_and_deep_pages():
+    # Made-up pages of 400,000 characters; each takes minutes if time grows with the square of the length.
+    begin = time.monotonic()
+    for part in ("<a ", '<a x="', "<a x='y' ", "<!-- x> ", "<![CDATA[ >", "<div>", "<div></p>", "<ul><li>", "<title>"):
+        text = html_text.main_text("<p>A story.</p>" + part * (400_000 // len(part)))
+        assert text == "A story."
+    assert time.monotonic() - begin < 60
+
+
+def test_main_texts_of_a_table_with_odd_rows(spark):
+    pages = spark.createDataFrame([(1, None, "<p>One</p>"), (1, None, "<p>One</p>"), (None, "u", None), (2, "u", "")], "page_id long, url string, html string").withColumn("text", F.lit("odd"))
+    found = pages.select("page_id", html_text.extract("html").alias("main")).collect()
+    assert sorted((r.page_id or 0, r.main) for r in found) == [(0, ""), (1, "One"), (1, "One"), (2, "")]
+    assert pages.limit(0).select(html_text.extract("html")).count() == 0
+
+
 def test_archives_store_equal_payloads_once(spark):
     rows = [(1, "http://a/ b\r\nX: y", "same"), (2, None, "same"), (3, "http://c", "other é"), (4, "http://d", None), (5, "http://e", ""), (None, "http://f", "same"), (7, "http://g", "x\r\n\r\ny" * 9999)]
     pages = spark.createDataFrame([(*r, "odd") for r in rows], "page_id long, url string, html string, digest string")
@@ -47,7 +81,7 @@ def test_archives_store_equal_payloads_once(spark):
         found = {r.page_id: r for r in warc.read_archives(files).collect()}
         assert {k: r.refers_to for k, r in found.items()} == expected
         assert all(r.record_type == ("response" if r.refers_to is None else "revisit") for r in found.values())
-        assert all(found[i].payload_bytes == len((html or "").encode()) and found[i].payload_digest == warc._base32_sha1((html or "").encode()) for i, _, html in rows)
+        assert all(found[i].payload_bytes == len((html or "").encode()) and found[i].payload_digest == base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode() for i, _, html in rows)
     empty = checkpoint(warc.write_archives(pages.limit(0), new_run_dir(spark, "archives")))
     assert warc.read_archives(empty).count() == 0
 
