@@ -24,7 +24,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return docs.where(quality_rules.passes(quality_rules.ledger("text")["failures"], "full-1"))
+    return docs.where(quality_rules.passes(quality_rules.ledger("text")["failures"], "full-2"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
