@@ -178,16 +178,16 @@ def test_code_lengths_against_a_walk_through_the_contexts():
     def bits(name, before, byte):
         seen = counts[name, before]
         total, kinds = sum(seen.values()), len(seen)
-        if seen[byte]:
-            return -np.log2(seen[byte] / (total + len([b for b in seen if seen[b]])))
-        kinds = len([b for b in seen if seen[b]])
+        if byte in seen:
+            return -np.log2(seen[byte] / (total + kinds))
         escape = -np.log2(kinds / (total + kinds)) if total else 0
         return escape + (bits(name, before[1:], byte) if before else 8)
 
+    known = set("".join(sum(texts.values(), [])).encode())
     probes = ["banana", "ab\u00fc", "zebra", "b"]
     found = model.lengths(pa.array(probes))
     for row, text in zip(found, probes):
-        data = text.encode()
+        data = bytes(b if b in known else 0 for b in text.encode())  # bytes never seen stand for the start of a text
         for value, name in zip(row, texts):
             assert np.isclose(value, sum(bits(name, (b"\0\0\0" + data)[i : i + 3], byte) for i, byte in enumerate(data)), rtol=1e-4)
 
