@@ -2,7 +2,8 @@
 
 Each job reads its table as an unbounded file stream with the declared
 schema, runs until the available input is consumed and returns the current
-result table.  Re-running a job with the same ``path`` resumes from its
+result table.  All files that have arrived since the last run make one
+micro-batch, so the time of a run follows their rows, not their number.  Re-running a job with the same ``path`` resumes from its
 checkpoint and ends in the same table as one uninterrupted run.
 """
 
@@ -25,9 +26,11 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def _stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A file stream of one table: its folder of part files, or its single file within ``root``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(root, name)
     if _is_dir(spark, path):
         return reader.parquet(path)

@@ -8,7 +8,7 @@ from tessera.plans.sales import clean_sales, validate_daily_sales
 from tessera.session import shared_dir
 from tessera.sources.monthly_store import MonthlySalesStore, monthly_totals
 from tessera.sources.tables import read_table
-from tessera.streaming.jobs import stream_gate_retention, stream_monthly_shop_units
+from tessera.streaming.jobs import stream_gate_retention, stream_monthly_shop_units, stream_station_daily_rentals
 
 
 def _rows(df):
@@ -88,3 +88,13 @@ def test_stream_counts_invalid_rows(spark, odd_root, tmp_path):
     invalid = validate_daily_sales(read_table(spark, odd_root, "daily_sales"))[1]
     counted = spark.read.parquet(f"{tmp_path}/invalid_counts").groupBy("reason").sum("records").collect()
     assert counted and dict(map(tuple, counted)) == dict(map(tuple, invalid.groupBy("reason").count().collect()))
+
+
+@pytest.mark.parametrize("job, table", [(stream_gate_retention, "player_tests")])
+def test_files_that_have_arrived_make_one_batch(spark, small_root, tmp_path, job, table):
+    rows = read_table(spark, small_root, table).repartition(40)
+    rows.write.parquet(f"{tmp_path}/tables/{table}.parquet")
+    found = job(spark, f"{tmp_path}/tables", f"{tmp_path}/stream")
+    assert [f for f in os.listdir(f"{tmp_path}/stream/checkpoint/commits") if f.isdigit()] == ["0"]
+    whole = job(spark, small_root, f"{tmp_path}/whole")
+    assert sorted(map(str, found.collect())) == sorted(map(str, whole.collect()))
