@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import block_first_day, calendar_parts
 from tessera.operators.aggregate import crosstab_margins
-from tessera.operators.boosting import BoostedRegressor, cross_validated_errors
+from tessera.operators.boosting import BoostedRegressor, _grown_trees, cross_validated_errors
 from tessera.operators.features import equal_width_bands, fill_from_groups, group_medians
 from tessera.operators.panel import complete_panel
 from tessera.operators.profile import correlation_matrix, describe_numeric, histogram, kde
@@ -135,6 +135,13 @@ def test_refitted_trees_are_those_that_were_tuned(spark):
     assert np.mean(errors) == pytest.approx(cross_validated_errors(data, [3], [12], 3)[3, 12], rel=1e-9)
 
 
+def test_trees_grow_in_many_tasks_whatever_the_files(spark):
+    rows = spark.range(40_000).coalesce(1).selectExpr("array(cast(id % 7 as double)) as x", "cast(id % 7 as double) as label", "id % 2 as fold")
+    _, blocks, _ = next(_grown_trees(rows, 40_000, [np.arange(6.0)], [(1, -1)], np.array([3.0]), 1, 0.1))
+    sizes = blocks.map(lambda block: len(block[1])).collect()
+    assert sum(sizes) == 40_000 and len(sizes) == min(4, spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize("max_rows", [1000, 0])
 def test_rows_join_a_table_per_key(spark, max_rows):
     rows = spark.createDataFrame([("hot", float(i)) for i in range(500)] + [("b", 1.0), ("c", 2.0), (None, 3.0)], "k string, x double")
