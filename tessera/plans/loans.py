@@ -19,7 +19,7 @@ from tessera.operators.evaluation import hash_unit
 from tessera.operators.features import random_fourier
 from tessera.operators.models import assemble, forest_classifier, linear_svm, mlp
 from tessera.operators.profile import box_stats, missing_report
-from tessera.session import checkpoint, new_run_dir
+from tessera.session import checkpoint, new_run_dir, training_rows
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import read_table
 from tessera.sources.validation import split_valid
@@ -266,7 +266,7 @@ def _split(features: DataFrame) -> DataFrame:
 
 def _prepared(spark: SparkSession, root: str) -> DataFrame:
     df = assemble(_split(loan_model_features(spark, root)), FEATURES).withColumn("label", F.col("target").cast("double"))
-    return checkpoint(df)
+    return training_rows(df, "Loan_ID")
 
 
 def _holdout_accuracy(model, holdout: DataFrame) -> float:
@@ -363,7 +363,7 @@ def loan_status_classifier_job(spark: SparkSession, root: str, out: str | None =
     typed = write_table(typed, f"{out}/typed")
     missing_report({"loan_payments": raw}).write.parquet(f"{out}/missing_report")
     print(f"loans contradicting their status: {contradicting_loans(typed).count()}")
-    data = checkpoint(assemble(_split(model_features(typed)), FEATURES).withColumn("label", F.col("target").cast("double")))
+    data = training_rows(assemble(_split(model_features(typed)), FEATURES).withColumn("label", F.col("target").cast("double")), "Loan_ID")
     forest = _forest_sweep(data)
     svm = _svm_sweep(data)
     spark.createDataFrame(forest, "trees int, mean_accuracy double, sd_accuracy double").write.parquet(f"{out}/forest_sweep")

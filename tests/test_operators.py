@@ -16,7 +16,7 @@ from tessera.operators.profile import correlation_matrix, describe_numeric, hist
 from tessera.operators.relational import drop_extreme, join_per_key, nearest_period
 from tessera.operators.stats import levene
 from tessera.operators.evaluation import consecutive_folds
-from tessera.session import checkpoint
+from tessera.session import checkpoint, training_rows
 
 
 def test_describe_quartiles(spark):
@@ -142,6 +142,13 @@ def test_trees_grow_in_many_tasks_whatever_the_files(spark):
     assert sum(sizes) == 40_000 and len(sizes) == min(4, spark.sparkContext.defaultParallelism)
 
 
+def test_training_rows_are_dealt_to_all_tasks(spark):
+    rows = spark.range(1000).withColumn("x", F.rand(1)).coalesce(1)
+    dealt = training_rows(rows, "id")
+    assert dealt.rdd.getNumPartitions() == training_rows(rows.repartition(50), "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert dealt.exceptAll(rows).isEmpty() and dealt.count() == 1000
+
+
 @pytest.mark.parametrize("max_rows", [1000, 0])
 def test_rows_join_a_table_per_key(spark, max_rows):
     rows = spark.createDataFrame([("hot", float(i)) for i in range(500)] + [("b", 1.0), ("c", 2.0), (None, 3.0)], "k string, x double")
