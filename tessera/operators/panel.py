@@ -21,13 +21,15 @@ def complete_panel(totals: DataFrame, keys: Sequence[str], period: str, last: in
     periods.  Listed ``fill_zero`` columns become 0 in added periods; ``keep``
     columns stay NULL there; ``observed`` marks the periods with records.
     """
-    first = totals.groupBy(*keys).agg(F.min(period).alias("_first")).where(F.col("_first") <= last)
-    grid = first.select(*keys, F.explode(F.sequence(F.col("_first"), F.lit(last))).alias(period))
-    joined = grid.join(totals.select(*keys, period, *fill_zero, *keep).withColumn("observed", F.lit(True)),
-                       list(keys) + [period], "left")
-    return joined.select(*keys, F.col(period).cast("int").alias(period),
-                         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in fill_zero],
-                         *keep, F.coalesce(F.col("observed"), F.lit(False)).alias("observed"))
+    months = F.col(period)
+    following = F.coalesce(F.lead(months).over(Window.partitionBy(*keys).orderBy(period)), F.lit(last + 1))
+    # Each observed period brings the empty ones up to the next, so nothing is joined.
+    gap = F.greatest(F.least(following, F.lit(last + 1)) - months - 1, F.lit(0))
+    rows = totals.where(months <= last).select(*keys, period, *fill_zero, *keep, gap.alias("_gap")).select("*", F.explode(F.sequence(F.lit(0), F.col("_gap"))).alias("_step"))
+    observed = F.col("_step") == 0
+    return rows.select(*keys, (months + F.col("_step")).cast("int").alias(period),
+                       *[F.when(observed, F.coalesce(F.col(c), F.lit(0.0))).otherwise(0.0).alias(c) for c in fill_zero],
+                       *[F.when(observed, F.col(c)).alias(c) for c in keep], observed.alias("observed"))
 
 
 def carry_forward(df: DataFrame, keys: Sequence[str], period: str, value: str, out: str) -> DataFrame:

@@ -149,6 +149,13 @@ def test_training_rows_are_dealt_to_all_tasks(spark):
     assert dealt.exceptAll(rows).isEmpty() and dealt.count() == 1000
 
 
+def test_panel_fills_gaps_between_periods(spark):
+    totals = spark.createDataFrame([(1, 1, 2.0, 5.0), (1, 4, 1.0, 6.0), (1, 7, 3.0, 1.0)], "k int, m int, u double, p double")
+    panel = complete_panel(totals, ["k"], "m", 5, ["u"], ["p"])
+    assert "Join" not in panel._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in panel.collect()) == [(1, 1, 2.0, 5.0, True), (1, 2, 0.0, None, False), (1, 3, 0.0, None, False), (1, 4, 1.0, 6.0, True), (1, 5, 0.0, None, False)]
+
+
 @pytest.mark.parametrize("max_rows", [1000, 0])
 def test_rows_join_a_table_per_key(spark, max_rows):
     rows = spark.createDataFrame([("hot", float(i)) for i in range(500)] + [("b", 1.0), ("c", 2.0), (None, 3.0)], "k string, x double")
