@@ -55,7 +55,8 @@ def validate_daily_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     count must be present (negative counts are returns).  Valid rows equal in
     all six parsed columns are one record.
     """
-    parsed = raw.withColumn("sale_date", parse_date("date", "dd.MM.yyyy", "yyyy-MM-dd"))
+    # As the only element of a generated list, the date is parsed once for each row, not again in every check.
+    parsed = raw.select("*", F.explode(F.array(parse_date("date", "dd.MM.yyyy", "yyyy-MM-dd"))).alias("sale_date"))
     checks = [
         ("unparseable date", F.col("sale_date").isNotNull()),
         ("month number disagrees with date", F.col("date_block_num") == date_block("sale_date")),
