@@ -37,7 +37,7 @@ def _stream(spark: SparkSession, root: str, name: str, files_per_batch: int | No
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(root)
 
 
-def stream_monthly_shop_units(spark: SparkSession, root: str, path: str | None = None, files_per_batch: int = 32) -> DataFrame:
+def stream_monthly_shop_units(spark: SparkSession, root: str, path: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Units and counted records per shop and month, kept current from a stream of daily sales.
 
     Each micro-batch is validated (invalid rows go to a per-batch quarantine
@@ -45,17 +45,19 @@ def stream_monthly_shop_units(spark: SparkSession, root: str, path: str | None =
     store, which counts a record once across the whole stream however late it
     arrives and rewrites only the parts that the batch touches.  A replayed batch
     rewrites its own partitions and adds no record twice.  ``files_per_batch``
-    bounds a micro-batch.
+    bounds a micro-batch; each further batch reads the stored records of its months again.
     """
     path = path or new_run_dir(spark, "stream_monthly_shop_units")
     store = MonthlySalesStore(spark, f"{path}/store")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         clean, quarantined = validate_daily_sales(batch)
+        quarantined = quarantined.persist()
         counts = quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
         for name, side in (("quarantine", quarantined), ("invalid_counts", counts)):
             (side.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{path}/{name}"))
+        quarantined.unpersist()
         store.merge(clean)
 
     run_batches(_stream(spark, root, "daily_sales", files_per_batch), handle, f"{path}/checkpoint")

@@ -90,7 +90,7 @@ def test_stream_counts_invalid_rows(spark, odd_root, tmp_path):
     assert counted and dict(map(tuple, counted)) == dict(map(tuple, invalid.groupBy("reason").count().collect()))
 
 
-@pytest.mark.parametrize("job, table", [(stream_gate_retention, "player_tests"), (stream_station_daily_rentals, "hourly_rentals")])
+@pytest.mark.parametrize("job, table", [(stream_gate_retention, "player_tests"), (stream_station_daily_rentals, "hourly_rentals"), (stream_monthly_shop_units, "daily_sales")])
 def test_files_that_have_arrived_make_one_batch(spark, small_root, tmp_path, job, table):
     rows = read_table(spark, small_root, table).repartition(40)
     rows.write.parquet(f"{tmp_path}/tables/{table}.parquet")
