@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import block_first_day, calendar_parts
 from tessera.operators.aggregate import crosstab_margins
+from tessera.operators import boosting
 from tessera.operators.boosting import BoostedRegressor, _grown_trees, cross_validated_errors
 from tessera.operators.features import equal_width_bands, fill_from_groups, group_medians
 from tessera.operators.panel import complete_panel
@@ -135,6 +136,24 @@ def test_refitted_trees_are_those_that_were_tuned(spark):
     assert np.mean(errors) == pytest.approx(cross_validated_errors(data, [3], [12], 3)[3, 12], rel=1e-9)
 
 
+def test_deep_trees_of_few_rows_take_few_jobs(spark, monkeypatch):
+    rows = checkpoint(spark.range(6000).selectExpr("array(cast(id % 61 as double), cast(id % 50 as double)) as x", "cast(pmod(xxhash64(id), 1000) as double) as label", "0L as fold"))
+    edges, bins = [np.arange(60.0), np.arange(49.0)], np.stack([np.arange(3000) % 61, np.arange(3000) % 50]).astype(np.uint8)
+
+    def grow(group):
+        spark.sparkContext.setJobGroup(group, group)
+        trees = [trees[0] for _, _, trees in _grown_trees(rows, 6000, edges, [(8, -1)], np.array([500.0]), 2, 0.1)]
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return trees, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    by_node, jobs = grow("by node")
+    monkeypatch.setattr(boosting, "_SENT_ROWS", 0)
+    by_level, more_jobs = grow("by level")
+    assert jobs <= 8 and more_jobs >= 16 and by_node[0].depth == 8
+    for a, b in zip(by_node, by_level):
+        assert np.allclose(a.value[a.nodes(bins)], b.value[b.nodes(bins)])
+
+
 def test_trees_grow_in_many_tasks_whatever_the_files(spark):
     rows = spark.range(40_000).coalesce(1).selectExpr("array(cast(id % 7 as double)) as x", "cast(id % 7 as double) as label", "id % 2 as fold")
     _, blocks, _ = next(_grown_trees(rows, 40_000, [np.arange(6.0)], [(1, -1)], np.array([3.0]), 1, 0.1))
