@@ -11,13 +11,13 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import block_first_day, block_month, block_year, date_block, parse_date
 from tessera.operators.panel import carry_forward, complete_panel, dense_codes
 from tessera.operators.relational import key_audit, nearest_period, restrict_to_keys
+from tessera.operators.ridge import fit_ridge_with_groups
 from tessera.session import checkpoint, new_run_dir
 from tessera.sources.monthly_store import MonthlySalesStore, monthly_totals
 from tessera.sources.sinks import write_predictions, write_table
@@ -396,7 +396,7 @@ def sequence_vectors(windows: DataFrame, req: DataFrame, codes: DataFrame, st: D
 def _vector_inputs(spark: SparkSession, root: str):
     req, totals, req_totals = _requested_totals(spark, root)
     windows = sequence_windows(req, req_totals)
-    codes = label_codes(req)
+    codes = checkpoint(label_codes(req))
     st = checkpoint(standardizer(totals))
     return req, windows, codes, st
 
@@ -434,13 +434,13 @@ def window_features(windows: DataFrame, req: DataFrame, codes: DataFrame, st: Da
     one_hot = OneHotEncoder(inputCols=coded, outputCols=[f"{c}_v" for c in coded]).fit(none)
     parts = [c for k in steps for c in ("shop_v", "item_v", f"month{k}_v", "empty", f"price{k}", f"units{k}")]
     return VectorAssembler(inputCols=parts, outputCol="features").transform(one_hot.transform(wide)).select(
-        "ID", "anchor", "features", "label", "target", "last_units", "mu_c", "sd_c")
+        "ID", "anchor", "item", "features", "label", "target", "last_units", "mu_c", "sd_c")
 
 
-def fit_forecaster(train: DataFrame, reg: float = 1e-3):
-    lr = LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
-                          maxIter=200, solver="l-bfgs", standardization=False)
-    return lr.fit(train.filter(F.col("label").isNotNull()))
+def fit_forecaster(train: DataFrame, codes: DataFrame):
+    """Ridge regression of the label on the window vectors of ``window_features``."""
+    return fit_ridge_with_groups(
+        train.filter(F.col("label").isNotNull()), "item", codes.filter(F.col("kind") == "shop").count(), WINDOW_STEPS, len(WINDOW_MONTHS) + 3)
 
 
 def predicted_units(model, feats: DataFrame) -> DataFrame:
@@ -453,7 +453,7 @@ def sequence_forecast_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit a ridge-penalised linear model on the window vectors of anchors 6 and 18, report rmse per anchor."""
     req, windows, codes, st = _vector_inputs(spark, root)
     feats = checkpoint(window_features(windows.filter(F.col("anchor").isin(6, 18)), req, codes, st))
-    model = fit_forecaster(feats)
+    model = fit_forecaster(feats, codes)
     scored = predicted_units(model, feats)
     return scored.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"),
@@ -507,8 +507,9 @@ def next_month_forecast(clean: DataFrame, req: DataFrame) -> DataFrame:
     totals = checkpoint(monthly_totals(restrict_to_keys(clean, req, ["shop_id", "item_id"])))
     pairs = req.select("shop_id", "item_id").distinct()
     windows = sequence_windows(req, totals.join(pairs, ["shop_id", "item_id"], "left_semi"))
-    feats = checkpoint(window_features(windows, req, label_codes(req), checkpoint(standardizer(totals))))
-    model = fit_forecaster(feats.filter(F.col("anchor").isin(6, 18)))
+    codes = checkpoint(label_codes(req))
+    feats = checkpoint(window_features(windows, req, codes, checkpoint(standardizer(totals))))
+    model = fit_forecaster(feats.filter(F.col("anchor").isin(6, 18)), codes)
     preds = predicted_units(model, feats.filter(F.col("anchor") == 30)).select("ID", F.col("pred_units").alias("item_cnt_month"))
     return req.select("ID").join(preds, "ID", "left").select("ID", F.coalesce(F.col("item_cnt_month"), F.lit(0.0)).alias("item_cnt_month"))
 

@@ -1,8 +1,12 @@
 """Window vectors and the plan made from forecasts."""
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from tessera.operators.ridge import fit_ridge_with_groups
 from tessera.plans import sales
 
 
@@ -40,3 +44,22 @@ def test_plan_covers_every_requested_pair(spark, odd_root):
     pairs = spark.read.parquet(f"{odd_root}/forecast_requests.parquet").select("shop_id", "item_id").distinct()
     assert plan.agg(F.sum("pairs")).first()[0] == pairs.count()
     assert plan.where("NOT forecast_units >= 0 OR forecast_units = double('infinity')").isEmpty()
+
+
+def test_ridge_with_groups_is_the_ridge_regression_of_all_features(spark):
+    draw, rows = np.random.default_rng(5), []
+    for _ in range(400):
+        shop, item, x = int(draw.integers(3)), int(draw.integers(20)), draw.normal(size=4)
+        features = {k * 25 + i: v for k in range(2) for i, v in ((shop, 1.0), (3 + item, 1.0), (23, x[2 * k]), (24, x[2 * k + 1]))}
+        rows.append((float(item), Vectors.sparse(50, features), float(item % 4 + shop + x @ [1, 2, 0, -1] + draw.normal())))
+    data = spark.createDataFrame(rows, ["item", "features", "label"])
+    sent = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("ridge", "ridge")
+    model = fit_ridge_with_groups(data, "item", 3, 2, 2, reg=0.1)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(sent.getJobIdsForGroup("ridge")) < 12  # however many steps an iterative fit would take
+    whole = LinearRegression(regParam=0.1, standardization=False, solver="normal").fit(data)
+    found = model.transform(whole.transform(data).withColumnRenamed("prediction", "expected")).select("prediction", "expected").toPandas()
+    assert len(found) == 400 and np.allclose(found.prediction, found.expected, atol=2e-3)
+    unseen = spark.createDataFrame([(99.0, Vectors.sparse(50, {}))], ["item", "features"])
+    assert model.transform(unseen).first().prediction == pytest.approx(model.intercept)
