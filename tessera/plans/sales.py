@@ -504,7 +504,8 @@ def next_month_forecast(clean: DataFrame, req: DataFrame) -> DataFrame:
     The model learns from the windows of earlier months of the requested shops
     and items; a request without any prediction gets 0.
     """
-    totals = checkpoint(monthly_totals(restrict_to_keys(clean, req, ["shop_id", "item_id"])))
+    # A month's total has the keys of its records, so the far fewer totals are restricted, not the records.
+    totals = checkpoint(restrict_to_keys(monthly_totals(clean), req, ["shop_id", "item_id"]))
     pairs = req.select("shop_id", "item_id").distinct()
     windows = sequence_windows(req, totals.join(pairs, ["shop_id", "item_id"], "left_semi"))
     codes = checkpoint(label_codes(req))

@@ -63,3 +63,15 @@ def test_ridge_with_groups_is_the_ridge_regression_of_all_features(spark):
     assert len(found) == 400 and np.allclose(found.prediction, found.expected, atol=2e-3)
     unseen = spark.createDataFrame([(99.0, Vectors.sparse(50, {}))], ["item", "features"])
     assert model.transform(unseen).first().prediction == pytest.approx(model.intercept)
+
+
+def test_forecast_restricts_totals_not_records(spark, small_root, monkeypatch):
+    seen, restrict = [], sales.restrict_to_keys
+    monkeypatch.setattr(sales, "restrict_to_keys", lambda df, other, keys: seen.append(df) or restrict(df, other, keys))
+    clean, req = sales.clean_sales(spark, small_root), spark.read.parquet(f"{small_root}/forecast_requests.parquet")
+    assert sales.next_month_forecast(clean, req).count() == req.count()
+    key = ["shop_id", "item_id", "date_block_num"]
+    assert len(seen) == 1 and seen[0].count() == clean.select(key).distinct().count() < clean.count()
+    kept, own = restrict(seen[0], req, key[:2]), sales.monthly_totals(restrict(clean, req, key[:2]))
+    both = own.join(kept.select(*key, F.col("item_cnt_month").alias("u"), F.col("price_mean").alias("p")), key, "full")
+    assert both.where("not coalesce(abs(u - item_cnt_month) + abs(p - price_mean) < 1e-6, false)").isEmpty()
