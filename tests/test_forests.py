@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.forests import ForestPlan, accuracies, binned_rows, grow_forests
+from tessera.plans import diagnoses
 
 
 @pytest.fixture(scope="module")
@@ -32,3 +33,13 @@ def test_nodes_keep_a_minimum_of_rows_and_one_class_has_one_leaf(cases):
     assert (pure.value == 1).all() and (pure.cut == 32).all() and not pure.importances.any()
     assert (coarse.cut == 32).all() and ((0 < coarse.value) & (coarse.value < 1)).all()
     assert np.isnan(accuracies(rows, [pure], [9])[0])
+
+
+def test_eliminations_share_their_jobs(spark, small_root):
+    """The number of jobs follows the number of features, not that of forests."""
+    rows = diagnoses._selection_rows(diagnoses._labelled(spark, small_root))
+    spark.sparkContext.setJobGroup("elimination", "elimination")
+    runs = diagnoses.eliminate(rows, [diagnoses._without(f) for f in diagnoses.FOLDS], [3] * 5, diagnoses.FOLDS, stop=27)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("elimination")) <= 4 * (diagnoses.FOREST_DEPTH + 1)
+    assert all(len(order) == 3 and sorted(scores) == [27, 28, 29, 30] and min(scores.values()) > 0.8 for order, scores in runs)
