@@ -17,6 +17,7 @@ from tessera.functions.columns import cross_key, days_between, parse_local_time
 from tessera.operators.aggregate import crosstab_margins, with_margin_shares
 from tessera.operators.evaluation import hash_unit
 from tessera.operators.features import random_fourier
+from tessera.operators.forests import ForestPlan, accuracies, binned_rows, grow_forests
 from tessera.operators.models import assemble, forest_classifier, linear_svm, mlp
 from tessera.operators.profile import box_stats, missing_report
 from tessera.session import checkpoint, new_run_dir
@@ -274,20 +275,15 @@ def _holdout_accuracy(model, holdout: DataFrame) -> float:
     return float(row[0]) if row and row[0] is not None else float("nan")
 
 
-def _forest_sweep(data: DataFrame, threads: int = THREADS) -> list[tuple[int, float, float]]:
-    train, hold = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "holdout")
-    jobs = [(t, s) for t in FOREST_SIZES for s in range(5)]
-
-    def run(job):
-        t, s = job
-        est = forest_classifier(trees=t, seed=s, depth=FOREST_DEPTH, min_leaf=FOREST_MIN_LEAF)
-        return t, _holdout_accuracy(est.fit(train), hold)
-
-    with ThreadPoolExecutor(threads) as pool:
-        scores = list(pool.map(run, jobs))
+def _forest_sweep(data: DataFrame) -> list[tuple[int, float, float]]:
+    """Mean and spread of the holdout accuracy of five forests of each size, all grown together."""
+    rows = binned_rows(data, FEATURES, "Loan_ID", F.when(F.col("split") == "train", 0).otherwise(1))
+    plans = [ForestPlan(range(len(FEATURES)), [0], t, s) for t in FOREST_SIZES for s in range(5)]
+    scores = accuracies(rows, grow_forests(rows, plans, FOREST_DEPTH, FOREST_MIN_LEAF), [1] * len(plans))
+    rows.unpersist()
     out = []
     for t in FOREST_SIZES:
-        acc = [a for tt, a in scores if tt == t]
+        acc = [a for p, a in zip(plans, scores) if p.trees == t]
         mean = sum(acc) / len(acc)
         out.append((t, mean, math.sqrt(sum((a - mean) ** 2 for a in acc) / len(acc))))
     return out
