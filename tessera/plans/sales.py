@@ -295,8 +295,11 @@ def nearest_prices(req: DataFrame, req_totals: DataFrame, anchors) -> DataFrame:
 
 def nearest_month_price(spark: SparkSession, root: str) -> DataFrame:
     """Per request and anchor month (6, 18, 30, 34): the pair's mean price in its nearest month with sales."""
-    req, _, req_totals = _requested_totals(spark, root)
-    return nearest_prices(req, req_totals, [6, 18, 30, 34])
+    req, sales = read_table(spark, root, "forecast_requests"), read_table(spark, root, "daily_sales")
+    # Only requested pairs have a part in the result.  Joined on the pair, their records need no further
+    # shuffle to be deduplicated and totalled.
+    requested = sales.join(req.select("shop_id", "item_id").distinct(), ["shop_id", "item_id"], "left_semi")
+    return nearest_prices(req, monthly_totals(validate_daily_sales(requested)[0]), [6, 18, 30, 34])
 
 
 NEAREST_MONTH_PRICE_SQL = f"""

@@ -75,3 +75,11 @@ def test_forecast_restricts_totals_not_records(spark, small_root, monkeypatch):
     kept, own = restrict(seen[0], req, key[:2]), sales.monthly_totals(restrict(clean, req, key[:2]))
     both = own.join(kept.select(*key, F.col("item_cnt_month").alias("u"), F.col("price_mean").alias("p")), key, "full")
     assert both.where("not coalesce(abs(u - item_cnt_month) + abs(p - price_mean) < 1e-6, false)").isEmpty()
+
+
+def test_nearest_prices_total_only_records_of_requested_pairs(spark, small_root, monkeypatch):
+    seen, validate = [], sales.validate_daily_sales
+    monkeypatch.setattr(sales, "validate_daily_sales", lambda raw: seen.append(raw) or validate(raw))
+    sales.nearest_month_price(spark, small_root)
+    raw, req = (spark.read.parquet(f"{small_root}/{t}.parquet") for t in ("daily_sales", "forecast_requests"))
+    assert len(seen) == 1 and seen[0].count() == raw.join(req, ["shop_id", "item_id"], "left_semi").count() < raw.count()
