@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import block_first_day, block_month, block_year, date_block, parse_date
 from tessera.operators.panel import carry_forward, complete_panel, dense_codes
-from tessera.operators.relational import key_audit, nearest_period, restrict_to_keys
+from tessera.operators.relational import join_per_key, key_audit, nearest_period, restrict_to_keys
 from tessera.operators.ridge import fit_ridge_with_groups
 from tessera.session import checkpoint, new_run_dir
-from tessera.sources.monthly_store import MonthlySalesStore, monthly_totals
+from tessera.sources.monthly_store import KEY, MonthlySalesStore, monthly_totals
 from tessera.sources.sinks import write_predictions, write_table
 from tessera.sources.tables import read_table
 from tessera.sources.validation import finite, split_valid
@@ -72,7 +72,12 @@ def validate_daily_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def clean_sales(spark: SparkSession, root: str) -> DataFrame:
-    return validate_daily_sales(read_table(spark, root, "daily_sales"))[0]
+    """The clean records of the daily sales, dealt by shop, item and month.
+
+    Dealt before anything is compared, each task deduplicates only its own share, and monthly totals need no
+    further shuffle.  Otherwise each task would first look for repeats among all rows of its part of the file.
+    """
+    return validate_daily_sales(read_table(spark, root, "daily_sales").repartition(*KEY))[0]
 
 
 INGEST_DAILY_SALES_SQL = CLEAN_SALES_SQL
@@ -315,36 +320,43 @@ FROM a LEFT JOIN c ON a.ID = c.ID AND a.anchor = c.anchor AND c.rn = 1
 """
 
 
-def sequence_windows(req: DataFrame, req_totals: DataFrame, anchors=ANCHORS, steps: int = WINDOW_STEPS,
-                     target_anchors=(6, 18)) -> DataFrame:
-    """Four-month histories per request and anchor, with the next month's units as target."""
-    anchor_arr = F.array(*[F.lit(int(a)) for a in anchors])
-    grid = (req.select("ID", "shop_id", "item_id", F.explode(anchor_arr).alias("anchor"))
-            .select("*", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("step"))
-            .withColumn("date_block_num", (F.col("anchor") + F.col("step")).cast("int")))
-    t = req_totals.select("shop_id", "item_id", "date_block_num", "item_cnt_month", "price_mean")
-    seed = nearest_prices(req, req_totals, anchors).select("ID", "anchor", F.col("price").alias("_seed"))
-    target = t.select("shop_id", "item_id", (F.col("date_block_num") - steps).alias("_tb"),
-                      F.col("item_cnt_month").alias("_target"))
-    joined = (grid.join(t, ["shop_id", "item_id", "date_block_num"], "left")
-              .join(seed, ["ID", "anchor"], "left")
-              .join(target, (grid.shop_id == target.shop_id) & (grid.item_id == target.item_id)
-                    & (F.col("anchor") == F.col("_tb")), "left")
-              .drop(target.shop_id).drop(target.item_id))
-    w = Window.partitionBy("ID", "anchor").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    price = F.coalesce(F.last("price_mean", ignorenulls=True).over(w), F.col("_seed"))
-    is_target = F.col("anchor").isin(*[int(a) for a in target_anchors])
-    return joined.select(
-        "ID", F.col("anchor").cast("int").alias("anchor"), F.col("step").cast("int").alias("step"),
-        "date_block_num", block_month("date_block_num").alias("month"), block_year("date_block_num").alias("year"),
-        F.coalesce("item_cnt_month", F.lit(0.0)).alias("units"), price.alias("price"),
-        F.when(is_target, F.coalesce("_target", F.lit(0.0))).alias("target"))
+def sales_histories(totals: DataFrame) -> DataFrame:
+    """One row per shop and item: its units and mean price by month, as a map."""
+    month = F.struct("date_block_num", F.struct(F.col("item_cnt_month").alias("units"), F.col("price_mean").alias("price")))
+    return totals.groupBy("shop_id", "item_id").agg(F.map_from_entries(F.collect_list(month)).alias("months"))
+
+
+def request_windows(req: DataFrame, histories: DataFrame, anchors=ANCHORS, target_anchors=(6, 18)) -> DataFrame:
+    """One row per request and anchor: ``steps``, an array with the units and price of each month, and the next month's units as target.
+
+    Requests meet the history of their pair once; all else comes from that row.
+    """
+    anchor, months = F.col("anchor"), F.col("months")
+    rows = req.select("ID", "shop_id", "item_id").join(histories, ["shop_id", "item_id"], "left").select(
+        "*", F.explode(F.array(*[F.lit(int(a)) for a in anchors])).alias("anchor"))
+    # The nearest month with sales; the earlier one wins ties.
+    nearest = F.array_min(F.transform(F.map_keys(months), lambda m: F.struct(F.abs(m - anchor).alias("distance"), m.alias("month"))))["month"]
+    rows = rows.withColumns({"_price": F.try_element_at(months, nearest)["price"],
+                             **{f"_{k}": F.try_element_at(months, anchor + k) for k in range(WINDOW_STEPS + 1)}})
+    units = lambda k: F.coalesce(F.col(f"_{k}.units"), F.lit(0.0))
+    price = lambda k: F.coalesce(*(F.col(f"_{i}.price") for i in range(k, -1, -1)), "_price")
+    return rows.select(
+        "ID", "shop_id", "item_id", "anchor", F.array(*(F.struct(units(k).alias("units"), price(k).alias("price")) for k in range(WINDOW_STEPS))).alias("steps"),
+        F.when(anchor.isin(*[int(a) for a in target_anchors]), units(WINDOW_STEPS)).alias("target"))
+
+
+def sequence_windows(req: DataFrame, histories: DataFrame) -> DataFrame:
+    """Four-month histories per request and anchor, one row per month, with the next month's units as target."""
+    block = (F.col("anchor") + F.col("step")).cast("int")
+    return request_windows(req, histories).select("ID", "anchor", "target", F.posexplode("steps").alias("step", "_s")).select(
+        "ID", "anchor", "step", block.alias("date_block_num"), block_month(block).alias("month"), block_year(block).alias("year"),
+        "_s.units", "_s.price", "target")
 
 
 def sales_sequence_windows(spark: SparkSession, root: str) -> DataFrame:
     """Windows of four months for anchors 6, 18 and 30 per forecast request."""
     req, _, req_totals = _requested_totals(spark, root)
-    return sequence_windows(req, req_totals)
+    return sequence_windows(req, sales_histories(req_totals))
 
 
 def label_codes(req: DataFrame) -> DataFrame:
@@ -398,19 +410,18 @@ def sequence_vectors(windows: DataFrame, req: DataFrame, codes: DataFrame, st: D
 
 def _vector_inputs(spark: SparkSession, root: str):
     req, totals, req_totals = _requested_totals(spark, root)
-    windows = sequence_windows(req, req_totals)
     codes = checkpoint(label_codes(req))
     st = checkpoint(standardizer(totals))
-    return req, windows, codes, st
+    return req, sales_histories(req_totals), codes, st
 
 
 def sales_sequence_vectors(spark: SparkSession, root: str) -> DataFrame:
     """One-hot shop, item and month plus standardized price and units per window step."""
-    req, windows, codes, st = _vector_inputs(spark, root)
-    return sequence_vectors(windows, req, codes, st)
+    req, histories, codes, st = _vector_inputs(spark, root)
+    return sequence_vectors(sequence_windows(req, histories), req, codes, st)
 
 
-def window_features(windows: DataFrame, req: DataFrame, codes: DataFrame, st: DataFrame) -> DataFrame:
+def window_features(histories: DataFrame, req: DataFrame, codes: DataFrame, st: DataFrame, anchors=ANCHORS) -> DataFrame:
     """One sparse feature vector per (ID, anchor): the entries of ``sequence_vectors`` of all four steps side by side.
 
     A step takes as many places as there are shops and items, and seven more:
@@ -420,14 +431,16 @@ def window_features(windows: DataFrame, req: DataFrame, codes: DataFrame, st: Da
     from tessera.operators.aggregate import attach_scalar
 
     steps = range(WINDOW_STEPS)
-    at = lambda k, c: F.first(F.when(F.col("step") == k, c), ignorenulls=True)
-    month = F.when(F.col("month").isin(WINDOW_MONTHS), F.col("month") - WINDOW_MONTHS[0]).otherwise(len(WINDOW_MONTHS))
-    price, units = _zscore(F.col("price"), "mu_p", "sd_p"), _zscore(F.col("units"), "mu_c", "sd_c")
-    wide = attach_scalar(windows, st).groupBy("ID", "anchor", "mu_c", "sd_c").agg(
-        at(WINDOW_STEPS - 1, F.col("target")).alias("target"), at(WINDOW_STEPS - 1, F.col("units")).alias("last_units"),
-        *(F.coalesce(at(k, c), F.lit(0.0)).alias(f"{name}{k}") for k in steps for name, c in (("month", month.cast("double")), ("price", price), ("units", units))))
+    months = {a: [(a + k) % 12 + 1 for k in steps] for a in anchors}
+    month = lambda k: F.element_at(F.create_map(*(F.lit(v) for a, m in months.items() for v in (
+        a, float(WINDOW_MONTHS.index(m[k]) if m[k] in WINDOW_MONTHS else len(WINDOW_MONTHS))))), F.col("anchor"))
+    scaled = lambda k, c, mu, sd: F.coalesce(_zscore(F.col("steps")[k][c], mu, sd), F.lit(0.0))
+    wide = attach_scalar(request_windows(req, histories, anchors), st).select(
+        "ID", "shop_id", "item_id", "anchor", "mu_c", "sd_c", "target", F.col("steps")[WINDOW_STEPS - 1]["units"].alias("last_units"),
+        *(c.alias(f"{name}{k}") for k in steps for name, c in (
+            ("month", month(k)), ("price", scaled(k, "price", "mu_p", "sd_p")), ("units", scaled(k, "units", "mu_c", "sd_c")))))
     code = lambda kind: codes.filter(F.col("kind") == kind).select(F.col("value").alias(f"{kind}_id"), F.col("code").cast("double").alias(kind))
-    wide = wide.join(req.select("ID", "shop_id", "item_id"), "ID").join(code("shop"), "shop_id").join(code("item"), "item_id")
+    wide = join_per_key(join_per_key(wide, code("shop"), ["shop_id"]), code("item"), ["item_id"])
     wide = wide.withColumns({"label": _zscore(F.col("target"), "mu_c", "sd_c"), "empty": F.lit(0.0)})
 
     # The highest category of each column stands for none and gets no place.
@@ -454,8 +467,8 @@ def predicted_units(model, feats: DataFrame) -> DataFrame:
 
 def sequence_forecast_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit a ridge-penalised linear model on the window vectors of anchors 6 and 18, report rmse per anchor."""
-    req, windows, codes, st = _vector_inputs(spark, root)
-    feats = checkpoint(window_features(windows.filter(F.col("anchor").isin(6, 18)), req, codes, st))
+    req, histories, codes, st = _vector_inputs(spark, root)
+    feats = checkpoint(window_features(histories, req, codes, st, anchors=(6, 18)))
     model = fit_forecaster(feats, codes)
     scored = predicted_units(model, feats)
     return scored.groupBy("anchor").agg(
@@ -510,9 +523,9 @@ def next_month_forecast(clean: DataFrame, req: DataFrame) -> DataFrame:
     # A month's total has the keys of its records, so the far fewer totals are restricted, not the records.
     totals = checkpoint(restrict_to_keys(monthly_totals(clean), req, ["shop_id", "item_id"]))
     pairs = req.select("shop_id", "item_id").distinct()
-    windows = sequence_windows(req, totals.join(pairs, ["shop_id", "item_id"], "left_semi"))
+    histories = sales_histories(totals.join(pairs, ["shop_id", "item_id"], "left_semi"))
     codes = checkpoint(label_codes(req))
-    feats = checkpoint(window_features(windows, req, codes, checkpoint(standardizer(totals))))
+    feats = checkpoint(window_features(histories, req, codes, checkpoint(standardizer(totals))))
     model = fit_forecaster(feats.filter(F.col("anchor").isin(6, 18)), codes)
     preds = predicted_units(model, feats.filter(F.col("anchor") == 30)).select("ID", F.col("pred_units").alias("item_cnt_month"))
     return req.select("ID").join(preds, "ID", "left").select("ID", F.coalesce(F.col("item_cnt_month"), F.lit(0.0)).alias("item_cnt_month"))
@@ -525,10 +538,9 @@ def monthly_sales_submission(spark: SparkSession, root: str, out: str | None = N
     written beside the forecast, so a gap in the catalogue or shop list shows up.
     """
     out = out or new_run_dir(spark, "sales_submission")
-    clean, quarantined = validate_daily_sales(read_table(spark, root, "daily_sales"))
-    quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    validate_daily_sales(read_table(spark, root, "daily_sales"))[1].write.mode("errorifexists").parquet(f"{out}/quarantine")
     sales_key_audit(spark, root).write.mode("errorifexists").parquet(f"{out}/key_audit")
-    forecast = next_month_forecast(clean, read_table(spark, root, "forecast_requests"))
+    forecast = next_month_forecast(clean_sales(spark, root), read_table(spark, root, "forecast_requests"))
     return write_predictions(forecast, ["ID", "item_cnt_month"], f"{out}/submission")
 
 
@@ -553,9 +565,8 @@ def plan_by_category(forecast: DataFrame, req: DataFrame, clean: DataFrame, item
 def next_month_sales_plan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """End to end: raw sales to a written plan of next month's units per shop and item category."""
     out = out or new_run_dir(spark, "sales_plan")
-    clean, quarantined = validate_daily_sales(read_table(spark, root, "daily_sales"))
-    quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    clean = checkpoint(clean)
+    validate_daily_sales(read_table(spark, root, "daily_sales"))[1].write.mode("errorifexists").parquet(f"{out}/quarantine")
+    clean = checkpoint(clean_sales(spark, root))
     req, items, groups, shops = (read_table(spark, root, t) for t in ("forecast_requests", "catalog_items", "item_groups", "shop_list"))
     plan_by_category(next_month_forecast(clean, req), req, clean, items, groups, shops).write.mode("errorifexists").parquet(f"{out}/plan")
     return spark.read.parquet(f"{out}/plan")

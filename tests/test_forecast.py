@@ -83,3 +83,21 @@ def test_nearest_prices_total_only_records_of_requested_pairs(spark, small_root,
     sales.nearest_month_price(spark, small_root)
     raw, req = (spark.read.parquet(f"{small_root}/{t}.parquet") for t in ("daily_sales", "forecast_requests"))
     assert len(seen) == 1 and seen[0].count() == raw.join(req, ["shop_id", "item_id"], "left_semi").count() < raw.count()
+
+
+def test_windows_take_prices_from_earlier_steps_or_the_nearest_month(spark):
+    totals = spark.createDataFrame([(5, 10, 3, 1.0, 30.0), (5, 10, 7, 2.0, 70.0), (5, 10, 10, 4.0, 99.0), (5, 10, 15, 9.0, 15.0), (5, 10, 21, 8.0, 21.0)],
+                                   "shop_id long, item_id long, date_block_num int, item_cnt_month double, price_mean double")
+    req = spark.createDataFrame([(1, 5, 10), (2, 5, 99)], "ID long, shop_id long, item_id long")
+    rows = {(r.ID, r.anchor): ([tuple(s) for s in r.steps], r.target) for r in sales.request_windows(req, sales.sales_histories(totals)).collect()}
+    assert rows[1, 6] == ([(0.0, 70.0), (2.0, 70.0), (0.0, 70.0), (0.0, 70.0)], 4.0)
+    assert rows[1, 18] == ([(0.0, 15.0), (0.0, 15.0), (0.0, 15.0), (8.0, 21.0)], 0.0)  # months 15 and 21 are equally near
+    assert rows[1, 30] == ([(0.0, 21.0)] * 4, None) and rows[2, 6] == ([(0.0, None)] * 4, 0.0) and len(rows) == 6
+
+
+def test_sales_are_dealt_once_and_requests_meet_their_history_once(spark, small_root):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert plan(sales.monthly_sales(spark, small_root)).count("Exchange hashpartitioning") == 1
+    req, histories, *_ = sales._vector_inputs(spark, small_root)
+    windows = plan(sales.sequence_windows(req, histories))
+    assert "Window" not in windows and windows.count("Join") - plan(histories).count("Join") == 1
