@@ -94,12 +94,18 @@ def _draws(row: np.ndarray, seed: np.uint32) -> np.ndarray:
     return _DRAWS.take(mixed >> np.uint32(16))
 
 
-def _reached(x: np.ndarray, at: np.ndarray, feature: np.ndarray, cut: np.ndarray, levels: int) -> np.ndarray:
-    """The node, numbered within its level, that each row of ``at`` has reached after some levels of a tree."""
-    flat, start, node = x.ravel(), feature * x.shape[1], np.zeros(len(at), np.int64)
+def _reached(x: np.ndarray, feature: np.ndarray, cut: np.ndarray, levels: int) -> np.ndarray:
+    """The node, numbered within its level, that each row of ``x`` has reached after some levels of a tree.
+
+    Each node is compared with all rows: in shallow trees, that takes less time than looking up each row's own node.
+    """
+    node = np.zeros(x.shape[1], np.min_scalar_type(2**levels))
     for level in range(levels):
-        nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
-        right = flat.take(start[nodes].take(node) + at) > cut[nodes].take(node)
+        right = np.zeros(x.shape[1], bool)
+        for k in range(2**level):
+            split = 2**level - 1 + k
+            if cut[split] < _BINS:
+                right |= (x[feature[split]] > cut[split]) & (node == k)
         node += node
         node += right
     return node
@@ -143,19 +149,18 @@ def grow_forests(rows: RDD, plans: Sequence[ForestPlan], depth: int, min_leaf: i
         def sums(blocks, level=level, tried=tried, going=going):
             found = {}
             for x, y, part, row in blocks:
-                own = [np.flatnonzero(learn[np.minimum(part, len(learn) - 1)]) for learn in learns]
-                flat = x.ravel()
+                own = [learn[np.minimum(part, len(learn) - 1)] for learn in learns]
+                # Trees of several forests may share a seed, and then their draws.
+                draws = {seed: _draws(row, seed) for seed in {seeds[t] for t in tried}}
+                flat, label = x.ravel(), y * _BINS
                 for t, features in tried.items():
-                    at = own[owner[t]]
-                    draws = _draws(row.take(at), seeds[t])
-                    drawn = np.flatnonzero(draws)
-                    at, draws = at.take(drawn), draws.take(drawn)
-                    node = _reached(x, at, feature[t], cut[t], level)
-                    if not going[t].all():
-                        left = np.flatnonzero(going[t].take(node))
-                        at, draws, node = at.take(left), draws.take(left), node.take(left)
-                    draws, cell = draws.astype(float), (2 * node + y.take(at)) * _BINS
-                    counts = np.stack([np.bincount(cell + flat.take(start.take(node) + at), draws, len(features) * 2 * _BINS) for start in (features * len(y)).T])
+                    drawn, node = draws[seeds[t]], _reached(x, feature[t], cut[t], level)
+                    at = np.flatnonzero(own[owner[t]] & (drawn > 0) & (going[t].all() or going[t][node]))
+                    # All places are in range; "clip" only spares numpy's slower check.
+                    node = node.take(at, mode="clip").astype(np.int64)
+                    weight, cell = drawn.take(at, mode="clip").astype(float), 2 * _BINS * node + label.take(at, mode="clip")
+                    counts = np.stack([np.bincount(cell + flat.take(start.take(node, mode="clip") + at, mode="clip"), weight, len(features) * 2 * _BINS)
+                                       for start in (features * len(y)).T])
                     found[t] = found[t] + counts if t in found else counts
             return iter(found.items())
 
@@ -195,11 +200,12 @@ def accuracies(rows: RDD, forests: Sequence[Forest], parts: Sequence[int]) -> li
     def hits(blocks):
         found = np.zeros((len(forests), 2))
         for x, y, part, _ in blocks:
-            for m, forest in enumerate(forests):
-                at = np.flatnonzero(part == parts[m])
+            own = {p: np.flatnonzero(part == p) for p in set(parts)}
+            held = {p: x[:, at] for p, at in own.items()}
+            for m, (forest, p) in enumerate(zip(forests, parts)):
                 levels = forest.value.shape[1].bit_length() - 1
-                votes = sum(v[_reached(x, at, f, c, levels)] for f, c, v in zip(forest.feature, forest.cut, forest.value))
-                found[m] += ((votes > len(forest.value) / 2) == y[at]).sum(), len(at)
+                votes = sum(v[_reached(held[p], f, c, levels)] for f, c, v in zip(forest.feature, forest.cut, forest.value))
+                found[m] += ((votes > len(forest.value) / 2) == y[own[p]]).sum(), len(own[p])
         return [found]
 
     return [float(right / n) if n else float("nan") for right, n in rows.mapPartitions(hits).reduce(np.add)]

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import forests as growing
 from tessera.operators.forests import ForestPlan, accuracies, binned_rows, grow_forests
 from tessera.plans import diagnoses
 
@@ -43,3 +44,30 @@ def test_eliminations_share_their_jobs(spark, small_root):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("elimination")) <= 4 * (diagnoses.FOREST_DEPTH + 1)
     assert all(len(order) == 3 and sorted(scores) == [27, 28, 29, 30] and min(scores.values()) > 0.8 for order, scores in runs)
+
+
+class _Here:
+    """Blocks of rows whose functions run in this process, so that calls can be counted."""
+
+    def __init__(self, items):
+        self.items = list(items)
+        self.map = lambda f: _Here(map(f, self.items))
+        self.mapPartitions = lambda f: _Here(f(iter(self.items)))
+        self.reduceByKey = lambda f, n: self
+        self.collect, self.getNumPartitions = lambda: self.items, lambda: 1
+
+
+def test_forests_with_the_same_seed_share_their_draws(monkeypatch):
+    draw, drawn, draws = np.random.default_rng(2), [], growing._draws
+    monkeypatch.setattr(growing, "_draws", lambda row, seed: drawn.append(seed) or draws(row, seed))
+    x = draw.integers(0, 32, (4, 500), dtype=np.uint8)
+    block = (x, (x[0] > x[1]).astype(int), np.arange(500) % 3, np.arange(500, dtype=np.uint32))
+    both = grow_forests(_Here([block]), [ForestPlan(range(4), learn, 5, 7) for learn in ([0, 1], [1, 2])], depth=3)
+    assert len(drawn) == 3 * 5 and (both[0].value != both[1].value).any()
+    # Following each row down a tree by itself leads to the same leaves.
+    feature, cut, node = both[0].feature[0], both[0].cut[0], np.zeros(500, int)
+    for i in range(500):
+        for level in range(3):
+            at = 2**level - 1 + node[i]
+            node[i] = 2 * node[i] + (x[feature[at], i] > cut[at])
+    assert (growing._reached(x, feature, cut, 3) == node).all()
