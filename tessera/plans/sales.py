@@ -47,13 +47,12 @@ WHERE sale_date IS NOT NULL
 """
 
 
-def validate_daily_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean records, quarantined raw rows with a reason).
+def split_daily_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid rows with parsed dates, quarantined raw rows with a reason).
 
     Dates are trimmed and parsed as dd.MM.yyyy or yyyy-MM-dd to a real day;
     the month number must agree with the day; keys, a positive price and a
-    count must be present (negative counts are returns).  Valid rows equal in
-    all six parsed columns are one record.
+    count must be present (negative counts are returns).
     """
     # As the only element of a generated list, the date is parsed once for each row, not again in every check.
     parsed = raw.select("*", F.explode(F.array(parse_date("date", "dd.MM.yyyy", "yyyy-MM-dd"))).alias("sale_date"))
@@ -67,8 +66,13 @@ def validate_daily_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         ("missing count", finite(F.col("item_cnt_day"))),
     ]
     valid, quarantined = split_valid(parsed, checks)
-    clean = valid.select(*CLEAN_COLUMNS).dropDuplicates(CLEAN_COLUMNS)
-    return clean, quarantined.select(*RAW_COLUMNS, "reason")
+    return valid.select(*CLEAN_COLUMNS), quarantined.select(*RAW_COLUMNS, "reason")
+
+
+def validate_daily_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``split_daily_sales``, valid rows equal in all six parsed columns as one record."""
+    valid, quarantined = split_daily_sales(raw)
+    return valid.dropDuplicates(CLEAN_COLUMNS), quarantined
 
 
 def clean_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -204,13 +208,13 @@ def upsert_monthly_sales(spark: SparkSession, root: str, batches: int = 3, path:
     and the first one is merged a second time, which leaves the table unchanged.
     """
     store = MonthlySalesStore(spark, path or new_run_dir(spark, "monthly_sales"))
-    # Validate and deduplicate once; every load below reads the materialised records.
-    clean = checkpoint(clean_sales(spark, root))
+    # Validate once; every load below reads the materialised rows.  Equal rows are in the same load, where the merge counts them once.
+    valid = checkpoint(split_daily_sales(read_table(spark, root, "daily_sales"))[0])
     on_time = F.floor(F.col("date_block_num") * batches / (LAST_BLOCK + 1))
     late = (F.pmod(F.xxhash64(*CLEAN_COLUMNS), F.lit(100)) == 0).cast("int")
     load = F.least(on_time + late, F.lit(batches - 1))
     for b in [*reversed(range(batches)), batches - 1]:
-        store.merge(clean.filter(load == b))
+        store.merge(valid.filter(load == b))
     return store.totals()
 
 

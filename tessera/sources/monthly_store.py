@@ -90,18 +90,20 @@ class MonthlySalesStore:
         """
         # The batch is read several times.  It is a deterministic function of its input,
         # so a cached copy lost with an executor is recomputed to the same rows.
-        distinct = batch.select(*RECORD_COLUMNS).dropDuplicates(RECORD_COLUMNS).persist()
+        loaded = batch.select(*RECORD_COLUMNS).persist()
         if not _exists(self.spark, f"{self.layout_path}/_SUCCESS"):
             if self.buckets is None:
-                busiest = distinct.groupBy("date_block_num").count().agg(F.max("count")).first()[0]
+                busiest = loaded.groupBy("date_block_num").count().agg(F.max("count")).first()[0]
                 self.buckets = 1 + (busiest or 0) // 1_000_000
             self.spark.range(1).select(F.lit(self.buckets).alias("buckets")).coalesce(1).write.mode("overwrite").parquet(self.layout_path)
-        batch = distinct.withColumn("bucket", F.pmod(F.xxhash64("shop_id", "item_id"), F.lit(self.buckets)).cast("int"))
+        batch = loaded.withColumn("bucket", F.pmod(F.xxhash64("shop_id", "item_id"), F.lit(self.buckets)).cast("int"))
         parts = [tuple(r) for r in batch.select(*PART).distinct().collect()]
         stored = self._read(self.records_path, RECORDS, parts)
-        same = [batch[c].eqNullSafe(stored[c]) for c in [*RECORD_COLUMNS, "bucket"]]
-        self._write(batch.join(stored, same, "left_anti"), self.records_path, "append")
-        distinct.unpersist()
+        # Grouped with the stored records, repeats in the batch and records already stored are found in one shuffle, without sorting.
+        both = batch.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
+        new = both.groupBy(*RECORD_COLUMNS, "bucket").agg(F.bool_and("_new").alias("_new")).filter("_new").drop("_new")
+        self._write(new, self.records_path, "append")
+        loaded.unpersist()
         return self._refresh(parts)
 
     def _refresh(self, parts: list[tuple[int, int]]) -> list[tuple[int, int]]:

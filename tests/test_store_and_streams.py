@@ -44,6 +44,16 @@ def test_merge_writes_only_the_parts_it_touches(spark, small_root, tmp_path):
     assert _rows(store.totals()) == _rows(monthly_totals(clean.unionByName(late)))
 
 
+def test_merge_compares_records_in_one_shuffle(spark, small_root, tmp_path, monkeypatch):
+    clean = clean_sales(spark, small_root)
+    store, written, write = MonthlySalesStore(spark, str(tmp_path)), [], MonthlySalesStore._write
+    store.merge(clean.where("shop_id % 2 = 0"))
+    monkeypatch.setattr(MonthlySalesStore, "_write", lambda self, rows, path, mode: written.append(rows) or write(self, rows, path, mode))
+    store.merge(clean.unionByName(clean))  # holds every record twice, and half of them are stored
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and _rows(store.totals()) == _rows(monthly_totals(clean))
+
+
 def test_merge_heals_totals_that_were_never_written(spark, small_root, tmp_path, monkeypatch):
     clean = clean_sales(spark, small_root)
     store = MonthlySalesStore(spark, str(tmp_path))
