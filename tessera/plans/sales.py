@@ -1,9 +1,8 @@
 """Monthly shop x item sales: ingestion, merged monthly totals, panel and forecast.
 
-The daily sales table is the largest input.  Everything here is a scan, a
-partial aggregation to (shop, item, month) granularity, and windows over one
-shop-item pair or one forecast request at a time, so a hot shop or item only
-adds rows to partial aggregates, never to a single task's window.
+The daily sales table is the largest input.  It is scanned, dealt by shop, item
+and month, and reduced to monthly totals.  Later steps see one shop-item pair or
+one forecast request at a time, so a hot shop or item is spread over many tasks.
 """
 
 from __future__ import annotations
